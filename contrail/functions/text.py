@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 def space_tokens(value: Column) -> Column:
     """Array of tokens of a line (see module rules)."""
-    # rtrim removes only U+0020, which drops exactly the trailing empty tokens.
-    # Spark splits "" into an empty array, while the rule gives one empty token.
-    return (F.when(value == "", F.array(F.lit("")))
+    # rtrim removes only U+0020, which drops exactly the trailing empty tokens; a
+    # line of only spaces trims to "" and would split into one empty token.
+    only_spaces = value.rlike("^ +$")
+    return (F.when(only_spaces, F.array().cast("array<string>"))
             .otherwise(F.split(F.rtrim(value), " ", -1)))
