@@ -2,12 +2,13 @@
 
 Jobs that cut lineage, stage replay files or keep streaming checkpoints write under
 the folder the cluster names in ``spark.checkpoint.dir``. That folder must be on
-shared storage (HDFS, S3, ...); the library never falls back to a machine-local
-temporary folder.
+shared storage (HDFS, S3, ...). Only in local mode, where one machine is the whole
+cluster, does an absent setting fall back to a new temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,18 +43,24 @@ def build_session(master: str | None = None, app_name: str = "contrail",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent: a job must not guess a local folder.
+    When the setting is absent and Spark runs in local mode (one machine, so a
+    local folder is shared by every task), a new temporary folder is created and
+    set. On a cluster an absent setting is an error: a job must not guess a
+    machine-local folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    conf = spark.sparkContext.getConf()
+    root = conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            root = current.rsplit("/", 1)[0]
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example hdfs:///checkpoints or s3a://bucket/checkpoints)")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example hdfs:///checkpoints or s3a://bucket/checkpoints)")
+        root = tempfile.mkdtemp(prefix="contrail-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -93,9 +93,18 @@ class SnapshotTable:
         return self.spark.read.parquet(self.path(version))
 
 
+def drain(batch: DataFrame) -> None:
+    """Process a micro-batch without writing it anywhere. A stateful query commits
+    its state only for partitions that were run, so a batch that is not published
+    again must still be drained."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class BatchPublisher:
-    """A ``foreachBatch`` function that publishes each micro-batch, transformed,
-    as the snapshot whose version is the batch id."""
+    """A ``foreachBatch`` function that publishes each micro-batch, transformed, as
+    the snapshot version ``batch_id + 1`` (version 0 is the empty table created
+    before the first batch). A batch id that is already published, or older than
+    the newest snapshot, is drained and not written again."""
 
     def __init__(self, table: SnapshotTable, transform=None, cluster_by=None):
         self.table = table
@@ -103,10 +112,10 @@ class BatchPublisher:
         self.cluster_by = cluster_by
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.is_complete(batch_id):
-            return
+        version = batch_id + 1
         latest = self.table.latest_version()
-        if latest is not None and latest > batch_id:
+        if latest is not None and latest >= version:
+            drain(batch)
             return
         out = self.transform(batch) if self.transform else batch
-        self.table.publish(out, version=batch_id, cluster_by=self.cluster_by)
+        self.table.publish(out, version=version, cluster_by=self.cluster_by)

@@ -47,7 +47,7 @@ def test_batch_publisher_ignores_repeated_and_stale_batches(spark, scratch_dir):
     publish(b1.withColumn("n", F.lit(99)), 1)   # the same batch id again
     publish(b0, 0)                              # an older batch delivered late
     assert spark_rows(table.read()) == [("A", 2)]
-    assert table.versions() == [0, 1]
+    assert table.versions() == [1, 2]
 
 
 def test_lookup_one_origin_and_unknown(spark, sf01):
