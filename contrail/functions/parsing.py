@@ -1,20 +1,38 @@
 """Column expressions that turn one raw line into typed fields.
 
-Everything here is a built-in Spark expression, so parsing stays inside whole-stage
-code generation. A field is extracted only if a later step selects it: Catalyst
-prunes the unused ``regexp_extract`` calls.
+A line is matched once: :func:`group_array` rewrites a matching line into its
+capture groups joined by a separator and splits them into an array, so a format
+with 13 groups costs one regular-expression pass instead of one per group (and per
+derived column). The separator ``"\\n\\u2028"`` cannot occur inside any group of
+these formats: Java's ``.`` and ``\\S`` both exclude ``\\n``, and the only
+group that admits whitespace (``\\s`` in the log time) admits ASCII whitespace
+only, never U+2028.
+
+The typed fields are built from that array by the ``*_fields`` functions, each
+taking an accessor ``g(i)`` for group ``i`` (1-based). Everything is a built-in
+Spark expression, so parsing stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from contrail.functions import patterns
 
+SEPARATOR = "\n\u2028"
+
+Groups = Callable[[int], Column]
 
-def _group(value: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(value, pattern, idx)
+
+def group_array(value: Column, pattern: str, n_groups: int) -> Column:
+    """The ``n_groups`` capture groups of ``pattern`` in ``value`` as an array, or
+    null when the line does not match."""
+    replacement = SEPARATOR.join(f"${i}" for i in range(1, n_groups + 1))
+    joined = F.regexp_replace(value, pattern + r"[\s\S]*", replacement)
+    return F.when(value.rlike(pattern), F.split(joined, SEPARATOR, -1))
 
 
 def _as_int(text: Column) -> Column:
@@ -50,69 +68,66 @@ def contains_token(value: Column, token: str) -> Column:
     return F.coalesce(value.contains(token), F.lit(False))
 
 
-def airport_pair_fields(value: Column) -> dict[str, Column]:
-    p = patterns.AIRPORT_PAIR
-    return {
-        "matched": F.coalesce(value.rlike(p), F.lit(False)),
-        "origin": _group(value, p, 1),
-        "dest": _group(value, p, 2),
-    }
+def airport_pair_fields(g: Groups) -> dict[str, Column]:
+    return {"origin": g(1), "dest": g(2)}
 
 
-def ontime_fields(value: Column, strict_carrier: bool = False) -> dict[str, Column]:
-    p = patterns.ONTIME_STRICT_CARRIER if strict_carrier else patterns.ONTIME
+def ontime_fields(g: Groups) -> dict[str, Column]:
     return {
-        "matched": F.coalesce(value.rlike(p), F.lit(False)),
-        "year": _as_int(_group(value, p, 1)),
-        "month": _as_int(_group(value, p, 2)),
-        "day_of_month": _as_int(_group(value, p, 3)),
-        "flight_date": F.try_to_date(_group(value, p, 4), "yyyy-MM-dd"),
-        "carrier": _group(value, p, 5),
-        "origin": _group(value, p, 6),
-        "dest": _group(value, p, 7),
-        "dep_delay": _as_double(_group(value, p, 8)),
-        "arr_delay": _as_double(_group(value, p, 9)),
+        "year": _as_int(g(1)),
+        "month": _as_int(g(2)),
+        "day_of_month": _as_int(g(3)),
+        "flight_date": F.try_to_date(g(4), "yyyy-MM-dd"),
+        "carrier": g(5),
+        "origin": g(6),
+        "dest": g(7),
+        "dep_delay": _as_double(g(8)),
+        "arr_delay": _as_double(g(9)),
     }
 
 
-def schedule_fields(value: Column) -> dict[str, Column]:
-    p = patterns.SCHEDULE
-    flight_date = calendar_date(_as_int(_group(value, p, 1)), _as_int(_group(value, p, 2)),
-                                _as_int(_group(value, p, 3)))
-    dep_text = _group(value, p, 8)
-    arr_text = _group(value, p, 10)
-    dep_minute = hhmm_to_minute(dep_text)
-    arr_minute = hhmm_to_minute(arr_text)
-    matched = F.coalesce(value.rlike(p), F.lit(False))
-    # A four-digit arrival time must be a real clock time; any other length is
-    # kept as an unknown arrival minute.
-    valid = (matched & flight_date.isNotNull() & dep_minute.isNotNull()
-             & ((F.length(arr_text) != 4) | arr_minute.isNotNull()))
+def schedule_fields(g: Groups) -> dict[str, Column]:
+    flight_date = calendar_date(_as_int(g(1)), _as_int(g(2)), _as_int(g(3)))
+    dep_minute = hhmm_to_minute(g(8))
+    arr_minute = hhmm_to_minute(g(10))
+    # The date must be real and the departure a clock time; a four-digit arrival
+    # time must be a clock time too, any other length is an unknown arrival minute.
+    valid = (flight_date.isNotNull() & dep_minute.isNotNull()
+             & ((F.length(g(10)) != 4) | arr_minute.isNotNull()))
     return {
-        "matched": valid,
+        "valid": valid,
         "flight_date": flight_date,
-        "carrier": _group(value, p, 5),
-        "origin": _group(value, p, 6),
-        "dest": _group(value, p, 7),
+        "carrier": g(5),
+        "origin": g(6),
+        "dest": g(7),
         "dep_minute": dep_minute,
-        "dep_delay": _truncated_minutes(_group(value, p, 9)),
+        "dep_delay": _truncated_minutes(g(9)),
         "arr_minute": arr_minute,
-        "arr_delay": _truncated_minutes(_group(value, p, 11)),
+        "arr_delay": _truncated_minutes(g(11)),
     }
 
 
-def access_log_fields(value: Column) -> dict[str, Column]:
-    p = patterns.ACCESS_LOG
-    content_size = _group(value, p, 9).try_cast("bigint")
+def access_log_fields(g: Groups) -> dict[str, Column]:
+    content_size = g(9).try_cast("bigint")
     return {
-        "matched": F.coalesce(value.rlike(p), F.lit(False)) & content_size.isNotNull(),
-        "ip_address": _group(value, p, 1),
-        "client_identd": _group(value, p, 2),
-        "user_id": _group(value, p, 3),
-        "date_time": _group(value, p, 4),
-        "method": _group(value, p, 5),
-        "endpoint": _group(value, p, 6),
-        "protocol": _group(value, p, 7),
-        "response_code": _as_int(_group(value, p, 8)),
+        "valid": content_size.isNotNull(),
+        "ip_address": g(1),
+        "client_identd": g(2),
+        "user_id": g(3),
+        "date_time": g(4),
+        "method": g(5),
+        "endpoint": g(6),
+        "protocol": g(7),
+        "response_code": _as_int(g(8)),
         "content_size": content_size,
     }
+
+
+# (pattern, number of groups, field builder) per line format.
+FORMATS = {
+    "airport_pairs": (patterns.AIRPORT_PAIR, 2, airport_pair_fields),
+    "ontime": (patterns.ONTIME, 9, ontime_fields),
+    "ontime_strict_carrier": (patterns.ONTIME_STRICT_CARRIER, 9, ontime_fields),
+    "schedule": (patterns.SCHEDULE, 13, schedule_fields),
+    "access_log": (patterns.ACCESS_LOG, 9, access_log_fields),
+}

@@ -27,28 +27,34 @@ HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
 
 @dataclass(frozen=True)
 class LineFormat:
-    """How one feed's lines are recognised and typed."""
+    """How one feed's lines are recognised and typed (see
+    :data:`contrail.functions.parsing.FORMATS`)."""
 
     name: str
     id_col: str
-    fields: Callable[[Column], dict[str, Column]]
     columns: tuple[str, ...]
     header_token: str | None
 
+    @property
+    def pattern(self) -> str:
+        return parsing.FORMATS[self.name][0]
 
-AIRPORT_PAIRS = LineFormat("airport_pairs", "msg_id", parsing.airport_pair_fields,
-                           ("origin", "dest"), None)
-ONTIME = LineFormat("ontime", "msg_id", parsing.ontime_fields,
+    def parse(self, value: Column) -> tuple[Column, Callable[[Column], dict[str, Column]]]:
+        """The group array of a line and the builder of typed fields from it."""
+        pattern, n_groups, build = parsing.FORMATS[self.name]
+        return parsing.group_array(value, pattern, n_groups), build
+
+
+AIRPORT_PAIRS = LineFormat("airport_pairs", "msg_id", ("origin", "dest"), None)
+ONTIME = LineFormat("ontime", "msg_id",
                     ("year", "month", "day_of_month", "flight_date", "carrier", "origin",
                      "dest", "dep_delay", "arr_delay"), HEADER_TOKEN)
-ONTIME_STRICT_CARRIER = LineFormat(
-    "ontime_strict_carrier", "msg_id",
-    lambda v: parsing.ontime_fields(v, strict_carrier=True),
-    ("carrier", "arr_delay"), HEADER_TOKEN)
-SCHEDULE = LineFormat("schedule", "msg_id", parsing.schedule_fields,
+ONTIME_STRICT_CARRIER = LineFormat("ontime_strict_carrier", "msg_id", ("carrier", "arr_delay"),
+                                   HEADER_TOKEN)
+SCHEDULE = LineFormat("schedule", "msg_id",
                       ("flight_date", "carrier", "origin", "dest", "dep_minute",
                        "dep_delay", "arr_minute", "arr_delay"), HEADER_TOKEN)
-ACCESS_LOG = LineFormat("access_log", "line_id", parsing.access_log_fields,
+ACCESS_LOG = LineFormat("access_log", "line_id",
                         ("ip_address", "client_identd", "user_id", "date_time", "method",
                          "endpoint", "protocol", "response_code", "content_size"), None)
 
@@ -65,17 +71,25 @@ def classify(lines: DataFrame, fmt: LineFormat, header_token: str | None = "defa
              keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per input row: id, raw value, status, reason and the typed fields
     (meaningful only when status is ``accepted``). ``keep`` carries extra input
-    columns through (for example a timestamp for streaming)."""
+    columns through (for example a timestamp for streaming).
+
+    The group array comes out of a one-row generator: filters on the status can
+    then not be pushed below it, so the line is matched once and not again for
+    every filter and derived column that Catalyst would otherwise inline."""
     token = fmt.header_token if header_token == "default" else header_token
     value = F.col("value")
-    fields = fmt.fields(value)
+    groups, build = fmt.parse(value)
+    with_groups = lines.select(F.col(fmt.id_col), value, *[F.col(c) for c in keep],
+                               F.explode(F.array(groups)).alias("_groups"))
+    fields = build(lambda i: F.col("_groups")[i - 1])
+    matched = F.col("_groups").isNotNull() & fields.get("valid", F.lit(True))
     is_header = parsing.contains_token(value, token) if token else F.lit(False)
     status = (F.when(is_header, F.lit(HEADER))
-              .when(fields["matched"], F.lit(ACCEPTED))
+              .when(matched, F.lit(ACCEPTED))
               .otherwise(F.lit(REJECTED)))
-    reason = F.when(~is_header & ~fields["matched"],
+    reason = F.when(status == REJECTED,
                     F.when(value.isNull(), F.lit("null")).otherwise(F.lit("malformed")))
-    return lines.select(
+    return with_groups.select(
         F.col(fmt.id_col), value, *[F.col(c) for c in keep],
         status.alias("status"), reason.alias("reason"),
         *[fields[c].alias(c) for c in fmt.columns])

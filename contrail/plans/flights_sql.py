@@ -196,3 +196,45 @@ UNION ALL
 SELECT 'top_carriers_route', origin || ':' || dest, carrier, CAST(rank AS INTEGER), n, avg_delay
 FROM c WHERE rank <= 10
 """
+
+
+def _validation_sql() -> str:
+    from contrail.plans.journeys_sql import LEGS_CTE
+    from contrail.plans.weblogs_sql import REQUESTS_CTE
+    legs = LEGS_CTE.replace("WITH parts AS", "WITH sched_parts AS").replace(
+        "FROM parts", "FROM sched_parts")
+    reqs = REQUESTS_CTE.replace("WITH parsed AS", ", parsed AS")
+    return legs + reqs + f"""
+, ontime_ok AS (
+  SELECT msg_id FROM flight_feed
+  WHERE value IS NOT NULL AND NOT contains(value, 'UniqueCarrier')
+    AND regexp_matches(value, {_ONTIME})
+), pairs_ok AS (
+  SELECT msg_id FROM airport_pair_feed WHERE value IS NOT NULL AND regexp_matches(value, {_PAIR})
+)
+SELECT 'flight_feed' AS feed, count(*) AS rows,
+       count(*) FILTER (WHERE contains(value, 'UniqueCarrier')) AS headers,
+       (SELECT count(*) FROM ontime_ok) AS accepted,
+       count(*) - count(*) FILTER (WHERE contains(value, 'UniqueCarrier'))
+         - (SELECT count(*) FROM ontime_ok) AS rejected,
+       count(*) - count(DISTINCT msg_id) AS repeated
+FROM flight_feed
+UNION ALL
+SELECT 'schedule_feed', count(*), count(*) FILTER (WHERE contains(value, 'UniqueCarrier')),
+       (SELECT count(*) FROM legs),
+       count(*) - count(*) FILTER (WHERE contains(value, 'UniqueCarrier')) - (SELECT count(*) FROM legs),
+       count(*) - count(DISTINCT msg_id)
+FROM schedule_feed
+UNION ALL
+SELECT 'airport_pair_feed', count(*), 0, (SELECT count(*) FROM pairs_ok),
+       count(*) - (SELECT count(*) FROM pairs_ok), count(*) - count(DISTINCT msg_id)
+FROM airport_pair_feed
+UNION ALL
+SELECT 'access_log_lines', count(*), 0, (SELECT count(*) FROM requests),
+       count(*) - (SELECT count(*) FROM requests), count(*) - count(DISTINCT line_id)
+FROM access_log_lines
+"""
+
+
+# Headers, accepted, rejected and repeated captures per raw feed.
+VALIDATION_SUMMARY = _validation_sql()

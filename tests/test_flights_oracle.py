@@ -40,3 +40,11 @@ def test_matches_reference_sql(spark, sf01, duck_sf01, query, reference):
     expected = duck_rows(duck_sf01, reference)
     assert_same_rows(spark_rows(df), expected)
     assert len(df.columns) == len(duck_sf01.execute(reference).description)
+
+
+def test_validation_summary(spark, sf01, duck_sf01):
+    rows = spark_rows(q.validation_summary(spark, sf01))
+    assert_same_rows(rows, duck_rows(duck_sf01, sql.VALIDATION_SUMMARY))
+    for feed, total, headers, accepted, rejected, repeated in rows:
+        assert headers + accepted + rejected == total
+        assert repeated >= 0
