@@ -42,7 +42,7 @@ SELECT DISTINCT origin, carrier, avg_delay FROM (
 
 REPLACE_BOARD_PER_ORIGIN = _NEW_ROWS + """
 SELECT origin, carrier, avg_delay FROM board_snapshot
-WHERE origin NOT IN (SELECT origin FROM new_rows)
+WHERE origin IS NULL OR origin NOT IN (SELECT origin FROM new_rows)
 UNION ALL
 SELECT DISTINCT origin, carrier, avg_delay FROM new_rows
 """
