@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.config import checkpoint_root
+
 RANK = "rank"
 
 
@@ -49,9 +51,16 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list,
     ``monotonically_increasing_id`` (task id in the upper bits, row index in the
     lower 33 bits). A small table of row counts per (task, group) gives each task's
     offset within the group; its size is bounded by groups plus tasks, not by rows.
+
+    The numbered rows are written once with a reliable ``checkpoint()`` (under
+    ``spark.checkpoint.dir``): both the counts and the final rows read the same
+    numbering, whatever partition coalescing or task retries happen later.
     """
-    sorted_rows = (df.sort(*_cols(group), *_cols(order))
-                   .withColumn("_rid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    numbered = (df.sort(*_cols(group), *_cols(order))
+                .withColumn("_rid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    sorted_rows = (numbered
                    .withColumn("_task", F.shiftright(F.col("_rid"), 33))
                    .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))))
     per_task = (sorted_rows.groupBy("_task", *group)

@@ -1,31 +1,14 @@
 """Reference SQL for the flight queries, written for DuckDB over the feed tables
 registered as views under their own names. The tests run each statement and
-compare its rows with the Spark query of the same name.
-
-DuckDB's regular expressions are RE2, whose ``\\s`` and ``.`` differ slightly from
-Java's; :func:`re2` rewrites the line formats with explicit classes so both
-engines accept exactly the same lines.
+compare its rows with the Spark query of the same name. The line formats are the
+library's own, rewritten for RE2 by :func:`contrail.plans.sql_formats.re2`.
 """
 
 from __future__ import annotations
 
 from contrail.functions import patterns
-
-# Java's \s is [ \t\n\x0B\f\r]; its '.' excludes \n, \r, U+0085, U+2028, U+2029.
-_JAVA_SPACE = r"[ \t\n\x0B\f\r]"
-_JAVA_NON_SPACE = r"[^ \t\n\x0B\f\r]"
-_JAVA_ANY = r"[^\n\r\x{85}\x{2028}\x{2029}]"
-
-
-def re2(java_pattern: str) -> str:
-    """The same line format as an RE2 pattern."""
-    return (java_pattern.replace("(.+)", f"({_JAVA_ANY}+)")
-            .replace(r"\S", _JAVA_NON_SPACE).replace(r"\s", _JAVA_SPACE))
-
-
-def _sql_str(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
-
+from contrail.plans.sql_formats import re2
+from contrail.plans.sql_formats import sql_str as _sql_str
 
 _PAIR = _sql_str(re2(patterns.AIRPORT_PAIR))
 _ONTIME = _sql_str(re2(patterns.ONTIME))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contrail.functions import patterns
-from contrail.plans.flights_sql import re2
+from contrail.plans.sql_formats import re2
 
 _P = "'" + re2(patterns.SCHEDULE).replace("'", "''") + "'"
 
