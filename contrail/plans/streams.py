@@ -23,7 +23,8 @@ from contrail.operators import journeys as jr
 from contrail.operators import weblogs as wl
 from contrail.operators import words as wd
 from contrail.sinks import serving as sv
-from contrail.sinks.snapshots import BatchPublisher, SnapshotTable, drain
+from contrail.operators import sketches as sk
+from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, SnapshotTable, drain
 from contrail.sources.replay import land_in_order, replay_stream
 from contrail.sources.tables import read_table
 from contrail.streaming import boards as pb
@@ -148,6 +149,38 @@ def seeded_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_seeded_word_counts(spark, tables_dir)
 
 
+def stream_running_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time arrivals per destination, the arrivals side of the running counts."""
+    run = run_folder(spark, "stream_running_arrivals")
+    pairs = _accepted(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+                      ing.AIRPORT_PAIRS)
+    return _publish_running(spark, run, fl.arrivals_by_airport(pairs)).read()
+
+
+def stream_endpoint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time requests per endpoint for endpoint sets too large to re-emit every
+    batch: the aggregate runs in update mode, so a micro-batch carries only the
+    endpoints it touched, and each is merged into the previous snapshot."""
+    run = run_folder(spark, "stream_endpoint_counts")
+    reqs = _accepted(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+                     ing.ACCESS_LOG)
+    table = SnapshotTable(spark, f"{run}/endpoint_counts")
+    run_foreach_batch(wl.endpoint_counts(reqs), f"{run}/checkpoints/endpoint_counts",
+                      MergingPublisher(table, key=["endpoint"]), output_mode="update")
+    return table.read()
+
+
+def stream_approx_busiest_airports(spark: SparkSession, tables_dir: str,
+                                   k: int = fl.DEFAULT_K) -> DataFrame:
+    """The 10 busiest origins estimated from a frequent-items sketch kept as the
+    stream's only state row: state stays bounded however many airports appear."""
+    run = run_folder(spark, "stream_approx_busiest_airports")
+    pairs = _accepted(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+                      ing.AIRPORT_PAIRS)
+    return _publish_running(spark, run, sk.sketch_state(pairs, "origin"),
+                            lambda state: sk.top_from_state(state, "origin", k)).read()
+
+
 # -- board jobs ---------------------------------------------------------------
 
 BOARDS = {
@@ -379,6 +412,43 @@ def stream_journeys_watermarked(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(out).select(*jr.JOURNEY_COLUMNS)
 
 
+def route_schedule_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The route_schedule job as a stream: journeys found by the stream-stream join
+    are folded, batch by batch, into one journey per (route, delay) (a minimum, so
+    the fold does not depend on the batch cuts), and the serving table is published
+    after each batch. Schedule rejects are appended to ``rejects``."""
+    run = run_folder(spark, "route_schedule_stream_job")
+    replay = Replay(spark, tables_dir, "schedule_feed", run).land()
+    classified = ing.classify(replay.stream(), ing.SCHEDULE)
+    run_to_files(ing.rejected_rows(classified, ing.SCHEDULE), f"{run}/checkpoints/rejects",
+                 f"{run}/rejects")
+    r = jr.DOCUMENTED
+    pairs = jr.first_legs(_legs_stream(replay), r).join(
+        jr.second_legs(_legs_stream(replay), r), on=["hub", "date2"], how="inner")
+    journeys = jr.score(pairs.select(*jr.CONNECTION_COLUMNS), r)
+    best = SnapshotTable(spark, f"{run}/best_per_route_delay")
+    serving = SnapshotTable(spark, f"{run}/route_schedule")
+    serving.ensure(sv.SCHEMAS["route_schedule"])
+
+    def fold(previous, batch):
+        schedule = jr.route_schedule(batch)
+        if previous is None:
+            return schedule
+        return jr.route_schedule(previous.unionByName(schedule))
+
+    folder = MergingPublisher(best, merge=fold)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        folder(batch, batch_id)
+        latest = best.latest_version()
+        if latest is not None and not serving.is_complete(latest):
+            serving.publish(sv.route_schedule_rows(best.read(latest)), version=latest,
+                            cluster_by=sv.CLUSTERING["route_schedule"])
+
+    run_foreach_batch(journeys, f"{run}/checkpoints/journeys", handle, output_mode="append")
+    return serving.read().orderBy(*sv.CLUSTERING["route_schedule"])
+
+
 # -- per-batch leaderboard -----------------------------------------------------
 
 def stream_leaderboard_as_coded(spark: SparkSession, tables_dir: str,

@@ -119,3 +119,36 @@ class BatchPublisher:
             return
         out = self.transform(batch) if self.transform else batch
         self.table.publish(out, version=version, cluster_by=self.cluster_by)
+
+
+class MergingPublisher:
+    """A ``foreachBatch`` function for update-mode streams: each micro-batch holds
+    only the keys that changed, and the new snapshot is the previous one with those
+    keys replaced. The state store then emits changed keys only, which matters when
+    the keys number in the millions. ``merge(previous, batch)`` may replace the
+    default key replacement (for example with a mergeable minimum)."""
+
+    def __init__(self, table: SnapshotTable, key: list[str] | None = None, merge=None,
+                 transform=None):
+        self.table = table
+        self.key = key
+        self.merge = merge
+        self.transform = transform
+
+    def _replace(self, previous: DataFrame, batch: DataFrame) -> DataFrame:
+        kept = previous.join(batch.select(*self.key), on=self.key, how="left_anti")
+        return kept.select(*batch.columns).unionByName(batch)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        latest = self.table.latest_version()
+        if latest is not None and latest >= version:
+            drain(batch)
+            return
+        rows = self.transform(batch) if self.transform else batch
+        if latest is None:
+            merged = self.merge(None, rows) if self.merge else rows
+        else:
+            previous = self.table.read(latest)
+            merged = self.merge(previous, rows) if self.merge else self._replace(previous, rows)
+        self.table.publish(merged, version=version)

@@ -16,7 +16,6 @@ CASES = [
     (q.publish_origin_destination, sql.PUBLISH_ORIGIN_DESTINATION),
     (q.publish_top_carriers_route, sql.PUBLISH_TOP_CARRIERS_ROUTE),
     (q.publish_route_schedule, sql.PUBLISH_ROUTE_SCHEDULE),
-    (q.route_schedule_job, sql.PUBLISH_ROUTE_SCHEDULE),
     (q.upsert_results, sql.UPSERT_RESULTS),
     (q.replace_board_per_origin, sql.REPLACE_BOARD_PER_ORIGIN),
     (q.lookup_leaderboard, sql.LOOKUP_LEADERBOARD),

@@ -64,3 +64,21 @@ def test_as_coded_leaderboard_equals_batch_entries(spark, sf01):
     expected = pb.board_of_entries(pb.batch_entries(ontime))
     assert_same_rows(spark_rows(st.stream_leaderboard_as_coded(spark, sf01)),
                      spark_rows(expected))
+
+
+ADDED = [
+    (st.stream_running_arrivals, fq.arrivals_by_airport),
+    (st.stream_endpoint_counts, wq.endpoint_counts),
+    (st.route_schedule_stream_job, sq.publish_route_schedule),
+]
+
+
+@pytest.mark.parametrize("stream_query,batch_query", ADDED, ids=[p[0].__name__ for p in ADDED])
+def test_added_stream_equals_batch(spark, sf01, stream_query, batch_query):
+    assert_same_rows(spark_rows(stream_query(spark, sf01)), spark_rows(batch_query(spark, sf01)))
+
+
+def test_stream_sketch_busiest_airports(spark, sf01):
+    got = [(r.rank, r.origin) for r in st.stream_approx_busiest_airports(spark, sf01).collect()]
+    exact = [(r.rank, r.origin) for r in fq.top_origin_airports(spark, sf01).collect()]
+    assert sorted(got)[:3] == sorted(exact)[:3]
