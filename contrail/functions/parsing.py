@@ -1,9 +1,9 @@
 """Column expressions that turn one raw line into typed fields.
 
-A line is matched once: :func:`group_array` rewrites a matching line into its
-capture groups joined by a separator and splits them into an array, so a format
-with 13 groups costs one regular-expression pass instead of one per group (and per
-derived column). The separator ``"\\n\\u2028"`` cannot occur inside any group of
+A line is matched once: :func:`joined_groups` rewrites a matching line into its
+capture groups joined by a separator and :func:`group_array` splits them into an
+array, so a format with 13 groups costs one regular-expression pass instead of one
+per group (and per derived column). The separator ``"\\n\\u2028"`` cannot occur inside any group of
 these formats: Java's ``.`` and ``\\S`` both exclude ``\\n``, and the only
 group that admits whitespace (``\\s`` in the log time) admits ASCII whitespace
 only, never U+2028.
@@ -27,12 +27,21 @@ SEPARATOR = "\n\u2028"
 Groups = Callable[[int], Column]
 
 
-def group_array(value: Column, pattern: str, n_groups: int) -> Column:
-    """The ``n_groups`` capture groups of ``pattern`` in ``value`` as an array, or
-    null when the line does not match."""
-    replacement = SEPARATOR.join(f"${i}" for i in range(1, n_groups + 1))
-    joined = F.regexp_replace(value, pattern + r"[\s\S]*", replacement)
-    return F.when(value.rlike(pattern), F.split(joined, SEPARATOR, -1))
+def joined_groups(value: Column, pattern: str, n_groups: int) -> Column:
+    """A matching line rewritten as its ``n_groups`` groups, each preceded by the
+    separator; any other line unchanged."""
+    replacement = "".join(f"{SEPARATOR}${i}" for i in range(1, n_groups + 1))
+    return F.regexp_replace(value, pattern + r"[\s\S]*", replacement)
+
+
+def group_array(value: Column, joined: Column) -> Column:
+    """The groups of :func:`joined_groups` as an array, or null when the line did
+    not match. A rewritten line starts with the separator; an unmatched line that
+    already started with it cannot have matched, since every format begins with a
+    non-whitespace character."""
+    matched = joined.startswith(SEPARATOR) & ~value.startswith(SEPARATOR)
+    rest = joined.substr(F.lit(len(SEPARATOR) + 1), F.length(joined))
+    return F.when(matched, F.split(rest, SEPARATOR, -1))
 
 
 def _as_int(text: Column) -> Column:
@@ -59,8 +68,7 @@ def hhmm_to_minute(text: Column) -> Column:
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date of year, month and day; null when it is not a real calendar date."""
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.try_to_date(text, "yyyy-MM-dd")
+    return F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date")
 
 
 def contains_token(value: Column, token: str) -> Column:
@@ -77,7 +85,8 @@ def ontime_fields(g: Groups) -> dict[str, Column]:
         "year": _as_int(g(1)),
         "month": _as_int(g(2)),
         "day_of_month": _as_int(g(3)),
-        "flight_date": F.try_to_date(g(4), "yyyy-MM-dd"),
+        # dddd-dd-dd by the format; the cast is null for an impossible date.
+        "flight_date": g(4).try_cast("date"),
         "carrier": g(5),
         "origin": g(6),
         "dest": g(7),

@@ -39,10 +39,13 @@ class LineFormat:
     def pattern(self) -> str:
         return parsing.FORMATS[self.name][0]
 
-    def parse(self, value: Column) -> tuple[Column, Callable[[Column], dict[str, Column]]]:
-        """The group array of a line and the builder of typed fields from it."""
-        pattern, n_groups, build = parsing.FORMATS[self.name]
-        return parsing.group_array(value, pattern, n_groups), build
+    def joined(self, value: Column) -> Column:
+        pattern, n_groups, _ = parsing.FORMATS[self.name]
+        return parsing.joined_groups(value, pattern, n_groups)
+
+    @property
+    def build(self) -> Callable[[Column], dict[str, Column]]:
+        return parsing.FORMATS[self.name][2]
 
 
 AIRPORT_PAIRS = LineFormat("airport_pairs", "msg_id", ("origin", "dest"), None)
@@ -73,15 +76,18 @@ def classify(lines: DataFrame, fmt: LineFormat, header_token: str | None = "defa
     (meaningful only when status is ``accepted``). ``keep`` carries extra input
     columns through (for example a timestamp for streaming).
 
-    The group array comes out of a one-row generator: filters on the status can
-    then not be pushed below it, so the line is matched once and not again for
-    every filter and derived column that Catalyst would otherwise inline."""
+    The line is rewritten once in its own projection, and the group array comes
+    out of a one-row generator over it: filters on the status cannot be pushed
+    below the generator, so the regular expression runs once per line and not
+    again for every filter and derived column that Catalyst would otherwise inline."""
     token = fmt.header_token if header_token == "default" else header_token
     value = F.col("value")
-    groups, build = fmt.parse(value)
-    with_groups = lines.select(F.col(fmt.id_col), value, *[F.col(c) for c in keep],
-                               F.explode(F.array(groups)).alias("_groups"))
-    fields = build(lambda i: F.col("_groups")[i - 1])
+    rewritten = lines.select(F.col(fmt.id_col), value, *[F.col(c) for c in keep],
+                             fmt.joined(value).alias("_joined"))
+    groups = parsing.group_array(value, F.col("_joined"))
+    with_groups = rewritten.select(F.col(fmt.id_col), value, *[F.col(c) for c in keep],
+                                   F.explode(F.array(groups)).alias("_groups"))
+    fields = fmt.build(lambda i: F.col("_groups")[i - 1])
     matched = F.col("_groups").isNotNull() & fields.get("valid", F.lit(True))
     is_header = parsing.contains_token(value, token) if token else F.lit(False)
     status = (F.when(is_header, F.lit(HEADER))

@@ -49,7 +49,7 @@ def test_lookup_pushes_origin_into_scan(spark, sf01):
 def test_every_line_is_matched_once(spark, sf01):
     p = plan(fq.ontime(spark, sf01))
     assert p.count("regexp_replace") == 1
-    assert p.count("RLIKE") == 1
+    assert p.count("RLIKE") == 0
 
 
 def test_word_count_pre_aggregates(spark, sf01):
