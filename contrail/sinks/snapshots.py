@@ -1,24 +1,29 @@
 """Tables published as numbered, immutable snapshots.
 
-A table is a folder; each publication writes a new subfolder ``v=<version>`` with
-Spark's distributed parquet writer, and Spark's committer marks it complete with a
-``_SUCCESS`` file only when every task has committed. Readers open the newest
-complete version, so a reader never sees a half-written table, and publishing a
-version that is already complete is a no-op. A streaming sink that uses the batch
-id as the version is therefore idempotent: a batch delivered twice, after a crash
-or a restart, leaves the table unchanged, and a late re-delivery of an older batch
-cannot replace a newer snapshot.
-
-Folders are listed through the Hadoop FileSystem API, so the same code works on
+A table is a folder; each publication writes a new subfolder
+``v=<version>/attempt=<id>`` with Spark's distributed parquet writer, and Spark's
+committer marks it complete with a ``_SUCCESS`` file only when every task has
+committed. Readers open the newest version that has a complete attempt, so a reader
+never sees a half-written table, and publishing a version that is already complete
+is a no-op. A streaming sink that uses the batch id as the version is therefore
+idempotent: a batch delivered twice, after a crash or a restart, leaves the table
+unchanged, and a late re-delivery of an older batch cannot replace a newer
+snapshot. An attempt that died before committing is left where it is and ignored;
+nothing is ever deleted.
+
+Folders are found with one Hadoop ``globStatus`` call, so the same code works on
 HDFS, S3 or a local disk.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _PREFIX = "v="
+_ATTEMPT = "attempt="
 _WIDTH = 12
 
 
@@ -28,31 +33,33 @@ class SnapshotTable:
         self.root = root.rstrip("/")
 
     # -- storage helpers -----------------------------------------------------
-    def _fs_path(self, path: str):
+    def _glob(self, pattern: str) -> list[str]:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+        path = jvm.org.apache.hadoop.fs.Path(pattern)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(path)
+        return [] if found is None else [str(st.getPath().toString()) for st in found]
 
     def path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:0{_WIDTH}d}"
 
+    def _complete_attempts(self, version_glob: str) -> dict[int, str]:
+        """Version -> folder of its first complete attempt."""
+        out: dict[int, str] = {}
+        for marker in sorted(self._glob(f"{self.root}/{version_glob}/{_ATTEMPT}*/_SUCCESS")):
+            attempt = marker.rsplit("/", 1)[0]
+            version_name = attempt.rsplit("/", 2)[-2]
+            digits = version_name[len(_PREFIX):]
+            if version_name.startswith(_PREFIX) and digits.isdigit():
+                out.setdefault(int(digits), attempt)
+        return out
+
     def is_complete(self, version: int) -> bool:
-        fs, p = self._fs_path(f"{self.path(version)}/_SUCCESS")
-        return bool(fs.exists(p))
+        return bool(self._complete_attempts(f"{_PREFIX}{version:0{_WIDTH}d}"))
 
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
-        fs, root = self._fs_path(self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                version = int(name[len(_PREFIX):])
-                if self.is_complete(version):
-                    out.append(version)
-        return sorted(out)
+        return sorted(self._complete_attempts(f"{_PREFIX}*"))
 
     def latest_version(self) -> int | None:
         v = self.versions()
@@ -75,8 +82,8 @@ class SnapshotTable:
         out = df
         if cluster_by:
             out = df.repartitionByRange(cluster_by[0]).sortWithinPartitions(*cluster_by)
-        # overwrite clears the debris of an attempt that died before committing.
-        out.write.mode("overwrite").parquet(self.path(version))
+        attempt = f"{self.path(version)}/{_ATTEMPT}{uuid.uuid4().hex}"
+        out.write.mode("errorifexists").parquet(attempt)
         return version
 
     def ensure(self, schema: StructType) -> None:
@@ -86,11 +93,12 @@ class SnapshotTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest complete snapshot, or the given version."""
-        if version is None:
-            version = self.latest_version()
-            if version is None:
-                raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        return self.spark.read.parquet(self.path(version))
+        pattern = f"{_PREFIX}*" if version is None else f"{_PREFIX}{version:0{_WIDTH}d}"
+        attempts = self._complete_attempts(pattern)
+        if not attempts:
+            raise FileNotFoundError(f"no complete snapshot under {self.root}")
+        chosen = max(attempts) if version is None else version
+        return self.spark.read.parquet(attempts[chosen])
 
 
 def drain(batch: DataFrame) -> None:

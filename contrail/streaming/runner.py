@@ -52,3 +52,12 @@ def run_to_files(stream: DataFrame, checkpoint: str, path: str,
     if name:
         writer = writer.queryName(name)
     return _finish(_trigger(writer, processing_time).start(), wait)
+
+
+def run_to_console(stream: DataFrame, checkpoint: str, output_mode: str = "update",
+                   rows: int = 10, processing_time: str | None = None, wait: bool = True):
+    """Print up to ``rows`` rows of every micro-batch, for watching a job."""
+    writer = (stream.writeStream.format("console").outputMode(output_mode)
+              .option("numRows", rows).option("truncate", False)
+              .option("checkpointLocation", checkpoint))
+    return _finish(_trigger(writer, processing_time).start(), wait)

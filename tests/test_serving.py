@@ -77,3 +77,18 @@ def test_replace_groups_only_touches_new_origins(spark):
                                 "origin string, carrier string, avg_delay float")
     merged = sorted(spark_rows(sv.replace_groups(old, new, ["origin"])))
     assert merged == [("Y", "CC", 2.0), ("Z", "BB", 3.0)]
+
+
+def test_uncommitted_attempt_is_ignored(spark, scratch_dir):
+    table = SnapshotTable(spark, f"{scratch_dir}/t")
+    good = spark.createDataFrame([("A", 1)], "k string, n int")
+    table.publish(good, version=1)
+    # an attempt of version 2 that died before committing: data but no _SUCCESS
+    spark.createDataFrame([("A", 9)], "k string, n int").write.parquet(
+        f"{table.path(2)}/attempt=crashed")
+    import os
+    os.remove(f"{table.path(2)}/attempt=crashed/_SUCCESS")
+    assert table.versions() == [1]
+    assert spark_rows(table.read()) == [("A", 1)]
+    table.publish(spark.createDataFrame([("A", 2)], "k string, n int"), version=2)
+    assert spark_rows(table.read()) == [("A", 2)]
