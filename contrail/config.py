@@ -40,6 +40,26 @@ def build_session(master: str | None = None, app_name: str = "contrail",
     return builder.getOrCreate()
 
 
+def scale_settings(input_bytes: int, total_cores: int,
+                   partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for reading about ``input_bytes`` on ``total_cores``.
+
+    Input splits and shuffle partitions are sized to ``partition_bytes`` so a task's
+    data fits in executor memory; the initial shuffle width is generous (at least
+    three waves of tasks) and adaptive execution coalesces small partitions and
+    splits skewed ones at run time.
+    """
+    shuffle = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
