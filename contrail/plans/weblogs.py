@@ -45,5 +45,6 @@ def top_endpoints(spark: SparkSession, tables_dir: str, k: int = wl.DEFAULT_K) -
 
 def top_endpoints_as_coded(spark: SparkSession, tables_dir: str,
                            k: int = wl.DEFAULT_K) -> DataFrame:
-    """The k least requested endpoints, which is what the original report returns."""
+    """The k least requested endpoints, the form of the top-endpoints report that
+    earlier published reports used (kept for comparison with them)."""
     return wl.top_endpoints(wl.endpoint_counts(requests(spark, tables_dir)), k, most=False)
