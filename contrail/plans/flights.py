@@ -14,16 +14,16 @@ from contrail.operators import flights as fl
 from contrail.operators import ingest as ing
 from contrail.sources.feeds import dedupe_feed_records as _dedupe
 from contrail.sources.feeds import decode_feed_records as _decode
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_feed, read_table
 
 
 def flight_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "flight_feed")
+    return read_feed(spark, tables_dir, "flight_feed")
 
 
 def airport_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted route lines of the route feed: ``msg_id, origin, dest``."""
-    return ing.ingest_airport_pairs(read_table(spark, tables_dir, "airport_pair_feed")).accepted
+    return ing.ingest_airport_pairs(read_feed(spark, tables_dir, "airport_pair_feed")).accepted
 
 
 def ontime(spark: SparkSession, tables_dir: str, strict_carrier: bool = False) -> DataFrame:
@@ -65,13 +65,13 @@ def decode_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headers, accepted, rejected and repeated captures per raw feed."""
     parts = [
-        ing.validation_counts(read_table(spark, tables_dir, "flight_feed"), ing.ONTIME,
+        ing.validation_counts(read_feed(spark, tables_dir, "flight_feed"), ing.ONTIME,
                               "flight_feed"),
-        ing.validation_counts(read_table(spark, tables_dir, "schedule_feed"), ing.SCHEDULE,
+        ing.validation_counts(read_feed(spark, tables_dir, "schedule_feed"), ing.SCHEDULE,
                               "schedule_feed"),
-        ing.validation_counts(read_table(spark, tables_dir, "airport_pair_feed"),
+        ing.validation_counts(read_feed(spark, tables_dir, "airport_pair_feed"),
                               ing.AIRPORT_PAIRS, "airport_pair_feed"),
-        ing.validation_counts(read_table(spark, tables_dir, "access_log_lines"),
+        ing.validation_counts(read_feed(spark, tables_dir, "access_log_lines"),
                               ing.ACCESS_LOG, "access_log_lines"),
     ]
     out = parts[0]

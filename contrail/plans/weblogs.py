@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import ingest as ing
 from contrail.operators import weblogs as wl
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_feed, read_table
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted access log lines as typed request rows."""
-    return ing.ingest_access_log(read_table(spark, tables_dir, "access_log_lines")).accepted
+    return ing.ingest_access_log(read_feed(spark, tables_dir, "access_log_lines")).accepted
 
 
 def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:

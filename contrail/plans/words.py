@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import words as wd
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_feed, read_table
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wd.tokenize_lines(read_table(spark, tables_dir, "text_lines"))
+    return wd.tokenize_lines(read_feed(spark, tables_dir, "text_lines"))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wd.word_counts(read_table(spark, tables_dir, "text_lines"))
+    return wd.word_counts(read_feed(spark, tables_dir, "text_lines"))
 
 
 def seeded_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wd.seeded_word_counts(read_table(spark, tables_dir, "text_lines"),
+    return wd.seeded_word_counts(read_feed(spark, tables_dir, "text_lines"),
                                  read_table(spark, tables_dir, "seed_words"))
