@@ -41,13 +41,14 @@ class Replay:
     as a stream; :meth:`land` may be called in parts to stop and resume."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, table: str, run: str,
-                 slices: int = DEFAULT_SLICES, files_per_trigger: int | None = 1):
+                 slices: int = DEFAULT_SLICES, files_per_trigger: int | None = None):
         self.spark = spark
         self.df = read_table(spark, tables_dir, table)
         self.order_col = ORDER_COLUMN[table]
         self.landing = f"{run}/landing/{table}"
         self.slices = slices
-        self.files_per_trigger = files_per_trigger
+        # About one landed slice per micro-batch unless told otherwise.
+        self.files_per_trigger = files_per_trigger or spark.sparkContext.defaultParallelism
         self.bounds: list[int] = []
 
     def land(self, first: int = 0, last: int | None = None) -> "Replay":

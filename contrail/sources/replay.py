@@ -4,11 +4,12 @@ Live input arrives from Kafka (:mod:`contrail.sources.feeds`) or as files landin
 a folder. To run the streaming jobs over a table that already exists, for a
 backfill or a test, :func:`land_in_order` copies it into a landing folder as
 consecutive slices of an ordering column (capture time), each slice written after
-the previous one. Spark's file source reads files oldest first, so
+the previous one and spread over the cluster's default parallelism (about that
+many files per slice). Spark's file source reads files oldest first, so
 :func:`replay_stream` delivers the slices in time order, in as many micro-batches
-as ``files_per_trigger`` asks for. Progress (which files were read) lives in the
-query's checkpoint, so a stopped replay resumes without repeating or skipping a
-line.
+as ``files_per_trigger`` asks for (by default about one slice per batch). Progress
+(which files were read) lives in the query's checkpoint, so a stopped replay
+resumes without repeating or skipping a line.
 
 Slice bounds are approximate quantiles of the ordering column, computed by one
 aggregate (``approxQuantile``) whose result is ``slices - 1`` numbers. Each slice is
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail.sources.tables import spread
+
 
 def slice_bounds(df: DataFrame, order_col: str, slices: int) -> list[int]:
     """Approximate ``slices``-quantiles of ``order_col`` as epoch microseconds."""
@@ -49,7 +52,7 @@ def land_in_order(df: DataFrame, order_col: str, landing_dir: str, slices: int =
             cond = cond & (t < F.timestamp_micros(F.lit(hi)))
         if i == 0:
             cond = cond | t.isNull()
-        df.where(cond).write.mode("append").parquet(landing_dir)
+        spread(df.where(cond)).write.mode("append").parquet(landing_dir)
     return bounds
 
 
