@@ -79,6 +79,22 @@ def test_added_stream_equals_batch(spark, sf01, stream_query, batch_query):
 
 
 def test_stream_sketch_busiest_airports(spark, sf01):
-    got = [(r.rank, r.origin) for r in st.stream_approx_busiest_airports(spark, sf01).collect()]
-    exact = [(r.rank, r.origin) for r in fq.top_origin_airports(spark, sf01).collect()]
-    assert sorted(got)[:3] == sorted(exact)[:3]
+    pairs = fq.airport_pairs(spark, sf01)
+    exact = {r[0]: r[1] for r in pairs.groupBy("origin").count().collect()}
+    n = sum(exact.values())
+    c10 = sorted(exact.values(), reverse=True)[9]
+    got = [tuple(r) for r in st.stream_approx_busiest_airports(spark, sf01).collect()]
+    assert [r[0] for r in got] == list(range(1, 11))
+    for _, origin, est in got:
+        assert abs(est - exact[origin]) <= 0.001 * n
+        assert exact[origin] >= c10 - 0.002 * n
+
+
+def test_replay_runs_several_batches(spark, sf01, scratch_dir):
+    from contrail.operators import flights as fl
+    from contrail.operators import ingest as ing
+    replay = st.Replay(spark, sf01, "airport_pair_feed", scratch_dir).land()
+    pairs = ing.accepted_rows(ing.classify(replay.stream(), ing.AIRPORT_PAIRS), ing.AIRPORT_PAIRS)
+    table = st._publish_running(spark, scratch_dir, fl.departures_by_airport(pairs))
+    assert len(table.versions()) >= 3
+    assert_same_rows(spark_rows(table.read()), spark_rows(fq.departures_by_airport(spark, sf01)))
