@@ -45,6 +45,18 @@ def route_carrier_delay(ontime: DataFrame) -> DataFrame:
     return delay_stats(ontime, ["origin", "dest", "carrier"], "arr_delay")
 
 
+def delay_percentiles(ontime: DataFrame, keys: list[str], measure: str = "arr_delay",
+                      accuracy: int = 10000) -> DataFrame:
+    """``keys..., n, p50, p90`` of a delay column: the median and 90th percentile,
+    each within ``n / accuracy`` ranks of the exact one. ``percentile_approx`` keeps
+    a bounded, mergeable summary per group, so a carrier with a third of all
+    flights costs one summary per task, not a sort of its rows."""
+    q = F.percentile_approx(measure, [0.5, 0.9], accuracy)
+    return (ontime.where(F.col(measure).isNotNull()).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select(*keys, "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
 def top_airports(counts: DataFrame, airport_col: str, k: int = DEFAULT_K) -> DataFrame:
     """The k airports with the highest ``n``, ties by ascending code."""
     ranked = top_k(counts, [F.col("n").desc(), F.col(airport_col).asc()], k)

@@ -106,6 +106,12 @@ def route_carrier_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fl.route_carrier_delay(ontime(spark, tables_dir))
 
 
+def delay_percentiles_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier, the median and 90th percentile of arrival delay: the spread
+    of delays that a mean hides."""
+    return fl.delay_percentiles(ontime(spark, tables_dir), ["carrier"])
+
+
 # -- rankings ----------------------------------------------------------------
 
 def top_origin_airports(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K) -> DataFrame:

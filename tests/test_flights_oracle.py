@@ -48,3 +48,21 @@ def test_validation_summary(spark, sf01, duck_sf01):
     for feed, total, headers, accepted, rejected, repeated in rows:
         assert headers + accepted + rejected == total
         assert repeated >= 0
+
+
+def test_delay_percentiles_within_rank_error(spark, sf01):
+    rows = q.ontime(spark, sf01).select("carrier", "arr_delay").collect()
+    by_carrier: dict[str, list[float]] = {}
+    for carrier, delay in rows:
+        by_carrier.setdefault(carrier, []).append(delay)
+    got = q.delay_percentiles_by_carrier(spark, sf01).collect()
+    assert {r.carrier for r in got} == set(by_carrier)
+    for r in got:
+        values = sorted(by_carrier[r.carrier])
+        n = len(values)
+        assert r.n == n
+        slack = n / 10000 + 1
+        for p, est in ((0.5, r.p50), (0.9, r.p90)):
+            below = sum(v < est for v in values)
+            at_most = sum(v <= est for v in values)
+            assert below - slack <= p * n <= at_most + slack
