@@ -63,3 +63,14 @@ def replay_stream(spark: SparkSession, landing_dir: str, schema: StructType,
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(landing_dir)
+
+
+def text_file_stream(spark: SparkSession, folder: str,
+                     files_per_trigger: int | None = None) -> DataFrame:
+    """Newline-delimited text files landing in ``folder`` as a stream of lines
+    (one ``value`` column), the replayable form of a socket line source: files
+    are read oldest first and progress is kept in the query's checkpoint."""
+    reader = spark.readStream.format("text")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.load(folder)

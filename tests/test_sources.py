@@ -48,3 +48,26 @@ def test_watermarked_journeys_are_a_subset(spark, sf01):
     for row in bounded:
         remaining.remove(row)
     assert len(bounded) > 0.5 * len(full)
+
+
+def test_text_file_stream_word_counts(spark, scratch_dir):
+    import os
+    from contrail.operators import words as wd
+    from contrail.sinks.snapshots import BatchPublisher, SnapshotTable
+    from contrail.sources.replay import text_file_stream
+    from contrail.streaming.runner import run_foreach_batch
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    # Made-up text lines, landed as two files.
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("hello spark\n\n")
+    with open(os.path.join(folder, "b.txt"), "w") as f:
+        f.write(" spark  streams\n")
+    seed = spark.createDataFrame([("hello", 1), ("world", 1)], "word string, n bigint")
+    table = SnapshotTable(spark, os.path.join(scratch_dir, "counts"))
+    run_foreach_batch(wd.word_counts(text_file_stream(spark, folder, files_per_trigger=1)),
+                      os.path.join(scratch_dir, "ckpt"),
+                      BatchPublisher(table, lambda c: wd.add_seed(c, seed)), output_mode="complete")
+    got = {r.word: r.n for r in table.read().collect()}
+    assert got == {"hello": 2, "world": 1, "spark": 2, "streams": 1, "": 3}
+    assert len(table.versions()) == 2
