@@ -128,22 +128,43 @@ def stream_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_frequent_ips(spark: SparkSession, tables_dir: str,
                         threshold: int = wl.FREQUENT_THRESHOLD) -> DataFrame:
-    """Addresses with more than ``threshold`` requests so far."""
+    """Addresses with more than ``threshold`` requests so far. The per-address
+    counts run in update mode: a batch carries only the addresses it touched, and
+    those now above the threshold join the published set (counts only grow, so an
+    address never leaves it)."""
     run = run_folder(spark, "stream_frequent_ips")
     reqs = _accepted(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
                      ing.ACCESS_LOG)
-    return _publish_running(spark, run, wl.requests_by_ip(reqs),
-                            lambda c: wl.frequent_ips(c, threshold)).read()
+    table = SnapshotTable(spark, f"{run}/frequent_ips")
+    table.ensure(reqs.select("ip_address").schema)
+    publish = MergingPublisher(table, key=["ip_address"],
+                               transform=lambda updates: wl.frequent_ips(updates, threshold))
+    run_foreach_batch(wl.requests_by_ip(reqs), f"{run}/checkpoints/frequent_ips", publish,
+                      output_mode="update")
+    return table.read()
 
 
 def stream_seeded_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running word counts plus the seed counts; seed words appear from the first
-    batch on. The seed is a static table joined into each published snapshot."""
+    """Running word counts plus the seed counts. The published table starts as the
+    seed itself, so seed words are present before and after every batch; the
+    counts run in update mode, and each batch replaces only the words it touched
+    with their running count plus seed."""
     run = run_folder(spark, "stream_seeded_word_counts")
-    seed = read_table(spark, tables_dir, "seed_words")
+    seed = read_table(spark, tables_dir, "seed_words").select(
+        "word", F.col("n").cast("bigint").alias("n"))
+    table = SnapshotTable(spark, f"{run}/word_counts")
+    table.publish(seed, version=0)
     lines = Replay(spark, tables_dir, "text_lines", run).land().stream()
-    return _publish_running(spark, run, wd.word_counts(lines),
-                            lambda counts: wd.add_seed(counts, seed)).read()
+
+    def with_seed(updates: DataFrame) -> DataFrame:
+        seeded = updates.join(seed.withColumnRenamed("n", "seed_n"), on="word", how="left")
+        return seeded.select("word", (F.col("n") + F.coalesce("seed_n", F.lit(0)))
+                             .cast("bigint").alias("n"))
+
+    run_foreach_batch(wd.word_counts(lines), f"{run}/checkpoints/word_counts",
+                      MergingPublisher(table, key=["word"], transform=with_seed),
+                      output_mode="update")
+    return table.read()
 
 
 def seeded_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
