@@ -203,6 +203,25 @@ def stream_approx_busiest_airports(spark: SparkSession, tables_dir: str,
                             lambda state: sk.top_from_state(state, "origin", k)).read()
 
 
+def stream_approx_top_endpoints(spark: SparkSession, tables_dir: str,
+                                k: int = wl.DEFAULT_K) -> DataFrame:
+    """The 10 most requested endpoints estimated from a frequent-items sketch kept
+    as the stream's only state row, however many distinct endpoints appear."""
+    run = run_folder(spark, "stream_approx_top_endpoints")
+    reqs = _accepted(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+                     ing.ACCESS_LOG)
+    return _publish_running(spark, run, sk.sketch_state(reqs, "endpoint"),
+                            lambda state: sk.top_from_state(state, "endpoint", k)).read()
+
+
+def stream_response_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time requests per status code, published in full after every batch."""
+    run = run_folder(spark, "stream_response_code_counts")
+    reqs = _accepted(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+                     ing.ACCESS_LOG)
+    return _publish_running(spark, run, wl.response_code_counts(reqs)).read()
+
+
 # -- board jobs ---------------------------------------------------------------
 
 BOARDS = {

@@ -98,3 +98,13 @@ def test_replay_runs_several_batches(spark, sf01, scratch_dir):
     table = st._publish_running(spark, scratch_dir, fl.departures_by_airport(pairs))
     assert len(table.versions()) >= 3
     assert_same_rows(spark_rows(table.read()), spark_rows(fq.departures_by_airport(spark, sf01)))
+
+
+def test_stream_response_codes_and_sketch_endpoints(spark, sf01):
+    assert_same_rows(spark_rows(st.stream_response_code_counts(spark, sf01)),
+                     spark_rows(wq.response_code_counts(spark, sf01)))
+    reqs = wq.requests(spark, sf01)
+    exact = {r[0]: r[1] for r in reqs.groupBy("endpoint").count().collect()}
+    n = sum(exact.values())
+    for _, endpoint, est in [tuple(r) for r in st.stream_approx_top_endpoints(spark, sf01).collect()]:
+        assert abs(est - exact[endpoint]) <= 0.001 * n
