@@ -111,3 +111,14 @@ ROUTE_SCHEDULE_JOB = SCORED_CTE + """
 SELECT route, CAST(delay AS FLOAT) AS delay, carrier1, carrier2,
        strftime(date1, '%Y-%m-%d') AS date1, strftime(date2, '%Y-%m-%d') AS date2
 FROM (""" + _ROUTE_SCHEDULE + ")"
+
+HUB_CONNECTION_CAPACITY = LEGS_CTE + """
+, starts AS (SELECT dest AS hub, flight_date + INTERVAL 2 DAY AS day, count(*) AS first_legs
+             FROM legs WHERE dep_minute < 720 GROUP BY ALL),
+  ends AS (SELECT origin AS hub, flight_date AS day, count(*) AS second_legs
+           FROM legs WHERE dep_minute >= 721 GROUP BY ALL)
+SELECT coalesce(s.hub, e.hub) AS hub, CAST(coalesce(s.day, e.day) AS DATE) AS day,
+       coalesce(first_legs, 0) AS first_legs, coalesce(second_legs, 0) AS second_legs,
+       coalesce(first_legs, 0) * coalesce(second_legs, 0) AS pairs
+FROM starts s FULL OUTER JOIN ends e ON s.hub = e.hub AND CAST(s.day AS DATE) = e.day
+"""
