@@ -14,7 +14,7 @@ from contrail.operators import flights as fl
 from contrail.operators import ingest as ing
 from contrail.sources.feeds import dedupe_feed_records as _dedupe
 from contrail.sources.feeds import decode_feed_records as _decode
-from contrail.sources.tables import read_feed, read_table
+from contrail.sources.tables import read_feed
 
 
 def flight_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

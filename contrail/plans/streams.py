@@ -1,4 +1,8 @@
-"""Streaming queries and jobs. Each takes ``(spark, tables_dir)``.
+"""Streaming sources and running aggregates. Each query takes ``(spark, tables_dir)``.
+
+Streaming jobs with serving tables are in :mod:`contrail.plans.stream_jobs`, and
+streaming journeys and the per-interval leaderboard in
+:mod:`contrail.plans.stream_journeys`.
 
 The input table is replayed as a stream (:mod:`contrail.sources.replay`) into the
 same operators the batch queries use; state lives in the query checkpoint and the
@@ -19,15 +23,12 @@ from pyspark.sql import functions as F
 from contrail.config import run_folder
 from contrail.operators import flights as fl
 from contrail.operators import ingest as ing
-from contrail.operators import journeys as jr
 from contrail.operators import weblogs as wl
 from contrail.operators import words as wd
-from contrail.sinks import serving as sv
 from contrail.operators import sketches as sk
-from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, SnapshotTable, drain
+from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, SnapshotTable
 from contrail.sources.replay import land_in_order, replay_stream
 from contrail.sources.tables import read_table
-from contrail.streaming import boards as pb
 from contrail.streaming.runner import run_foreach_batch, run_to_files
 
 DEFAULT_SLICES = 4
@@ -68,7 +69,7 @@ def _publish_running(spark: SparkSession, run: str, running: DataFrame, transfor
     return table
 
 
-def _accepted(stream: DataFrame, fmt: ing.LineFormat, keep=()) -> DataFrame:
+def accepted_stream(stream: DataFrame, fmt: ing.LineFormat, keep=()) -> DataFrame:
     return ing.accepted_rows(ing.classify(stream, fmt, keep=keep), fmt, keep=keep)
 
 
@@ -89,7 +90,7 @@ def text_line_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time departures per origin, published in full after every batch."""
     run = run_folder(spark, "stream_running_counts")
-    pairs = _accepted(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+    pairs = accepted_stream(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
                       ing.AIRPORT_PAIRS)
     return _publish_running(spark, run, fl.departures_by_airport(pairs)).read()
 
@@ -97,7 +98,7 @@ def stream_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_top_k(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K) -> DataFrame:
     """The 10 busiest origins, re-ranked from all-time counts after every batch."""
     run = run_folder(spark, "stream_top_k")
-    pairs = _accepted(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+    pairs = accepted_stream(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
                       ing.AIRPORT_PAIRS)
     return _publish_running(spark, run, fl.departures_by_airport(pairs),
                             lambda counts: fl.top_airports(counts, "origin", k)).read()
@@ -106,14 +107,14 @@ def stream_top_k(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K) ->
 def stream_running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time arrival delay sum, count and mean per carrier."""
     run = run_folder(spark, "stream_running_mean")
-    ontime = _accepted(Replay(spark, tables_dir, "flight_feed", run).land().stream(), ing.ONTIME)
+    ontime = accepted_stream(Replay(spark, tables_dir, "flight_feed", run).land().stream(), ing.ONTIME)
     return _publish_running(spark, run, fl.carrier_arrival_delay(ontime)).read()
 
 
 def stream_leaderboard(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K) -> DataFrame:
     """Carriers per origin re-ranked on all-time means after every batch."""
     run = run_folder(spark, "stream_leaderboard")
-    ontime = _accepted(Replay(spark, tables_dir, "flight_feed", run).land().stream(), ing.ONTIME)
+    ontime = accepted_stream(Replay(spark, tables_dir, "flight_feed", run).land().stream(), ing.ONTIME)
     return _publish_running(spark, run, fl.origin_carrier_delay(ontime),
                             lambda s: fl.delay_board(s, ["origin"], "carrier", k)).read()
 
@@ -121,7 +122,7 @@ def stream_leaderboard(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT
 def stream_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time response size figures; no row while nothing is accepted."""
     run = run_folder(spark, "stream_size_stats")
-    reqs = _accepted(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
                      ing.ACCESS_LOG)
     return _publish_running(spark, run, wl.size_figures(reqs), wl.with_integer_mean).read()
 
@@ -133,7 +134,7 @@ def stream_frequent_ips(spark: SparkSession, tables_dir: str,
     those now above the threshold join the published set (counts only grow, so an
     address never leaves it)."""
     run = run_folder(spark, "stream_frequent_ips")
-    reqs = _accepted(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
                      ing.ACCESS_LOG)
     table = SnapshotTable(spark, f"{run}/frequent_ips")
     table.ensure(reqs.select("ip_address").schema)
@@ -174,7 +175,7 @@ def seeded_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_running_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time arrivals per destination, the arrivals side of the running counts."""
     run = run_folder(spark, "stream_running_arrivals")
-    pairs = _accepted(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+    pairs = accepted_stream(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
                       ing.AIRPORT_PAIRS)
     return _publish_running(spark, run, fl.arrivals_by_airport(pairs)).read()
 
@@ -184,7 +185,7 @@ def stream_endpoint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch: the aggregate runs in update mode, so a micro-batch carries only the
     endpoints it touched, and each is merged into the previous snapshot."""
     run = run_folder(spark, "stream_endpoint_counts")
-    reqs = _accepted(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
                      ing.ACCESS_LOG)
     table = SnapshotTable(spark, f"{run}/endpoint_counts")
     run_foreach_batch(wl.endpoint_counts(reqs), f"{run}/checkpoints/endpoint_counts",
@@ -197,7 +198,7 @@ def stream_approx_busiest_airports(spark: SparkSession, tables_dir: str,
     """The 10 busiest origins estimated from a frequent-items sketch kept as the
     stream's only state row: state stays bounded however many airports appear."""
     run = run_folder(spark, "stream_approx_busiest_airports")
-    pairs = _accepted(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+    pairs = accepted_stream(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
                       ing.AIRPORT_PAIRS)
     return _publish_running(spark, run, sk.sketch_state(pairs, "origin"),
                             lambda state: sk.top_from_state(state, "origin", k)).read()
@@ -208,7 +209,7 @@ def stream_approx_top_endpoints(spark: SparkSession, tables_dir: str,
     """The 10 most requested endpoints estimated from a frequent-items sketch kept
     as the stream's only state row, however many distinct endpoints appear."""
     run = run_folder(spark, "stream_approx_top_endpoints")
-    reqs = _accepted(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
                      ing.ACCESS_LOG)
     return _publish_running(spark, run, sk.sketch_state(reqs, "endpoint"),
                             lambda state: sk.top_from_state(state, "endpoint", k)).read()
@@ -217,288 +218,10 @@ def stream_approx_top_endpoints(spark: SparkSession, tables_dir: str,
 def stream_response_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time requests per status code, published in full after every batch."""
     run = run_folder(spark, "stream_response_code_counts")
-    reqs = _accepted(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
                      ing.ACCESS_LOG)
     return _publish_running(spark, run, wl.response_code_counts(reqs)).read()
 
 
-# -- board jobs ---------------------------------------------------------------
-
-BOARDS = {
-    # board: (delay statistics, group columns, member column, serving rows)
-    "origin_airline": (fl.origin_carrier_delay, ["origin"], "carrier", sv.origin_airline_rows),
-    "origin_destination": (fl.origin_dest_delay, ["origin"], "dest", sv.origin_destination_rows),
-    "top_carriers_route": (fl.route_carrier_delay, ["origin", "dest"], "carrier",
-                           sv.top_carriers_route_rows),
-}
-
-
-class BoardJob:
-    """Stream an on-time feed into one serving board.
-
-    Two queries read the feed: one appends rejected lines (with msg_id and raw
-    value) to ``rejects``, the other keeps (group, member) sums and counts in its
-    state store and, after every batch, ranks them and publishes the board as the
-    snapshot of that batch id. Stopping and starting again with the same run folder
-    resumes both from their checkpoints."""
-
-    def __init__(self, spark: SparkSession, replay: Replay, run: str, board: str, k: int = 10):
-        self.spark = spark
-        self.replay = replay
-        self.run = run
-        self.board = board
-        self.k = k
-        self.table = SnapshotTable(spark, f"{run}/{board}")
-        self.table.ensure(sv.SCHEMAS[board])
-
-    def publisher(self) -> BatchPublisher:
-        _, group, member, rows = BOARDS[self.board]
-        return BatchPublisher(self.table,
-                              lambda s: rows(fl.delay_board(s, group, member, self.k)),
-                              cluster_by=sv.CLUSTERING[self.board])
-
-    def run_once(self) -> None:
-        classified = ing.classify(self.replay.stream(), ing.ONTIME)
-        run_to_files(ing.rejected_rows(classified, ing.ONTIME), f"{self.run}/checkpoints/rejects",
-                     f"{self.run}/rejects")
-        stats_fn = BOARDS[self.board][0]
-        stats = stats_fn(ing.accepted_rows(ing.classify(self.replay.stream(), ing.ONTIME),
-                                           ing.ONTIME))
-        run_foreach_batch(stats, f"{self.run}/checkpoints/{self.board}", self.publisher(),
-                          output_mode="complete")
-
-    def read(self) -> DataFrame:
-        return self.table.read().orderBy(*sv.CLUSTERING[self.board])
-
-
-def _board_job(spark: SparkSession, tables_dir: str, board: str) -> DataFrame:
-    run = run_folder(spark, f"{board}_board_job")
-    job = BoardJob(spark, Replay(spark, tables_dir, "flight_feed", run).land(), run, board)
-    job.run_once()
-    return job.read()
-
-
-def origin_carrier_board_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _board_job(spark, tables_dir, "origin_airline")
-
-
-def origin_destination_board_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _board_job(spark, tables_dir, "origin_destination")
-
-
-def route_carrier_board_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _board_job(spark, tables_dir, "top_carriers_route")
-
-
-def restart_board_job_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The carriers-per-origin board job stopped after half the feed and started
-    again on the same checkpoints once the rest has landed."""
-    run = run_folder(spark, "restart_board_job")
-    replay = Replay(spark, tables_dir, "flight_feed", run)
-    half = replay.slices // 2
-    replay.land(0, half)
-    BoardJob(spark, replay, run, "origin_airline").run_once()
-    replay.land(half, None)
-    job = BoardJob(spark, replay, run, "origin_airline")
-    job.run_once()
-    return job.read()
-
-
-def idempotent_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The board job, after which its last batch and its first batch are delivered
-    to the sink again, as after a crash: the published board must not change."""
-    run = run_folder(spark, "idempotent_batch_replay")
-    job = BoardJob(spark, Replay(spark, tables_dir, "flight_feed", run).land(), run,
-                   "origin_airline")
-    job.run_once()
-    last_batch = job.table.latest_version() - 1
-    # A stale state: the statistics of the first landed slice only.
-    replay = job.replay
-    first_bound = replay.bounds[0] if replay.bounds else None
-    early = replay.df
-    if first_bound is not None:
-        early = early.where(F.col(replay.order_col) < F.timestamp_micros(F.lit(first_bound)))
-    stale_state = fl.origin_carrier_delay(ing.ingest_ontime(early).accepted)
-    publish = job.publisher()
-    publish(stale_state, last_batch)
-    publish(stale_state, 0)
-    return job.read()
-
-
-# -- access log report ----------------------------------------------------
-
-def access_log_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running size figures, requests per status code, frequent clients (first 100
-    in ascending order) and the 10 most requested endpoints from one read of the
-    log stream: every request contributes one row per statistic kind to a single
-    streaming aggregate, and each batch's snapshot is split into the four reports.
-    Rejected lines are appended to ``rejects``."""
-    run = run_folder(spark, "access_log_report_job")
-    replay = Replay(spark, tables_dir, "access_log_lines", run).land()
-    classified = ing.classify(replay.stream(), ing.ACCESS_LOG)
-    run_to_files(ing.rejected_rows(classified, ing.ACCESS_LOG), f"{run}/checkpoints/rejects",
-                 f"{run}/rejects")
-    reqs = ing.accepted_rows(ing.classify(replay.stream(), ing.ACCESS_LOG), ing.ACCESS_LOG)
-    kinds = F.array(
-        F.struct(F.lit("size").alias("kind"), F.lit(None).cast("string").alias("key")),
-        F.struct(F.lit("code").alias("kind"), F.col("response_code").cast("string").alias("key")),
-        F.struct(F.lit("ip").alias("kind"), F.col("ip_address").alias("key")),
-        F.struct(F.lit("endpoint").alias("kind"), F.col("endpoint").alias("key")))
-    stats = (reqs.select(F.explode(kinds).alias("s"), "content_size")
-             .groupBy("s.kind", "s.key")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("sum_size"),
-                  F.min("content_size").alias("min_size"),
-                  F.max("content_size").alias("max_size")))
-    tables = {name: SnapshotTable(spark, f"{run}/{name}")
-              for name in ("size_stats", "response_codes", "frequent_ips", "top_endpoints")}
-
-    def publish(snapshot: DataFrame, batch_id: int) -> None:
-        if tables["size_stats"].is_complete(batch_id):
-            drain(snapshot)
-            return
-        snapshot.persist()
-        kind = F.col("kind")
-        codes = snapshot.where(kind == "code").select(
-            F.col("key").cast("int").alias("response_code"), "n")
-        ips = snapshot.where(kind == "ip").select(F.col("key").alias("ip_address"), "n")
-        endpoints = snapshot.where(kind == "endpoint").select(F.col("key").alias("endpoint"), "n")
-        tables["response_codes"].publish(codes, batch_id)
-        tables["frequent_ips"].publish(wl.capped_report(wl.frequent_ips(ips), "ip_address"),
-                                       batch_id)
-        tables["top_endpoints"].publish(wl.top_endpoints(endpoints), batch_id)
-        size = snapshot.where(kind == "size").select("n", "sum_size", "min_size", "max_size")
-        tables["size_stats"].publish(wl.with_integer_mean(size), batch_id)
-        snapshot.unpersist()
-
-    run_foreach_batch(stats, f"{run}/checkpoints/report", publish, output_mode="complete")
-    return tables["size_stats"].read()
-
-
-# -- journeys ------------------------------------------------------------------
-
-def _legs_stream(replay: Replay, keep=()) -> DataFrame:
-    return _accepted(replay.stream(), ing.SCHEDULE, keep=keep)
-
-
-def stream_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Journeys (documented rules) found by a stream-stream join as legs arrive:
-    each new leg meets every earlier leg in either role, so the final table equals
-    the batch result however the input is cut. Without a watermark the leg state
-    is kept for good (see :func:`stream_journeys_watermarked`)."""
-    run = run_folder(spark, "stream_journeys")
-    replay = Replay(spark, tables_dir, "schedule_feed", run).land()
-    r = jr.DOCUMENTED
-    pairs = jr.first_legs(_legs_stream(replay), r).join(
-        jr.second_legs(_legs_stream(replay), r), on=["hub", "date2"], how="inner")
-    journeys = jr.score(pairs.select(*jr.CONNECTION_COLUMNS), r)
-    out = f"{run}/journeys"
-    run_to_files(journeys, f"{run}/checkpoints/journeys", out)
-    return spark.read.parquet(out).select(*jr.JOURNEY_COLUMNS)
-
-
-def stream_journeys_as_coded(spark: SparkSession, tables_dir: str,
-                             lateness: str = "1 minute") -> DataFrame:
-    """Journeys (as-coded rules) among legs of the same 10-second capture interval,
-    written under each interval's start. The interval is a join key and the capture
-    times must lie within one interval of each other, so with a watermark the join
-    state of closed intervals is dropped."""
-    run = run_folder(spark, "stream_journeys_as_coded")
-    replay = Replay(spark, tables_dir, "schedule_feed", run).land()
-    r = jr.AS_CODED
-
-    def side(make, suffix):
-        legs = _legs_stream(replay, keep=("ingested_at",)).withWatermark("ingested_at", lateness)
-        legs = legs.withColumn("batch_start",
-                               F.window("ingested_at", f"{pb.BATCH_SECONDS} seconds").start)
-        return make(legs, r, ("batch_start", "ingested_at")).withColumnRenamed(
-            "ingested_at", f"t{suffix}")
-
-    a, b = side(jr.first_legs, 1), side(jr.second_legs, 2)
-    window = F.expr(f"INTERVAL {pb.BATCH_SECONDS} SECONDS")
-    cond = ((a.hub == b.hub) & (a.date2 == b.date2) & (a.batch_start == b.batch_start)
-            & (b.t2 >= a.t1 - window) & (b.t2 <= a.t1 + window))
-    pairs = a.join(b, cond, "inner").select(
-        a.batch_start, a.msg_id1, b.msg_id2, a.origin, a.hub, b.dest, a.carrier1, b.carrier2,
-        a.date1, b.date2, a.dep_minute1, b.dep_minute2, a.arr_delay1, b.arr_delay2, a.dep_delay1)
-    journeys = jr.score(pairs, r, same=("batch_start",))
-    out = f"{run}/journeys"
-    run_to_files(journeys, f"{run}/checkpoints/journeys", out, partition_by=["batch_start"])
-    return spark.read.parquet(out).select("batch_start", *jr.JOURNEY_COLUMNS)
-
-
-def stream_journeys_watermarked(spark: SparkSession, tables_dir: str,
-                                lateness: str = "7 days") -> DataFrame:
-    """Journeys (documented rules) with bounded state: each leg carries its flight
-    date as event time and a watermark of ``lateness``; the join's time condition
-    lets Spark drop legs whose flight date is older than the watermark. Legs that
-    arrive later than the bound find no partner."""
-    run = run_folder(spark, "stream_journeys_watermarked")
-    replay = Replay(spark, tables_dir, "schedule_feed", run).land()
-    r = jr.DOCUMENTED
-
-    def side(make, suffix):
-        legs = _legs_stream(replay).withColumn("t", F.col("flight_date").cast("timestamp"))
-        legs = legs.withWatermark("t", lateness)
-        return make(legs, r, ("t",)).withColumnRenamed("t", f"t{suffix}")
-
-    a, b = side(jr.first_legs, 1), side(jr.second_legs, 2)
-    gap = F.expr(f"INTERVAL {r.gap_days} DAYS")
-    cond = ((a.hub == b.hub) & (a.date2 == b.date2)
-            & (b.t2 >= a.t1 + gap) & (b.t2 <= a.t1 + gap))
-    pairs = a.join(b, cond, "inner").select(
-        a.msg_id1, b.msg_id2, a.origin, a.hub, b.dest, a.carrier1, b.carrier2, a.date1,
-        b.date2, a.dep_minute1, b.dep_minute2, a.arr_delay1, b.arr_delay2, a.dep_delay1)
-    out = f"{run}/journeys"
-    run_to_files(jr.score(pairs, r), f"{run}/checkpoints/journeys", out)
-    return spark.read.parquet(out).select(*jr.JOURNEY_COLUMNS)
-
-
-def route_schedule_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The route_schedule job as a stream: journeys found by the stream-stream join
-    are folded, batch by batch, into one journey per (route, delay) (a minimum, so
-    the fold does not depend on the batch cuts), and the serving table is published
-    after each batch. Schedule rejects are appended to ``rejects``."""
-    run = run_folder(spark, "route_schedule_stream_job")
-    replay = Replay(spark, tables_dir, "schedule_feed", run).land()
-    classified = ing.classify(replay.stream(), ing.SCHEDULE)
-    run_to_files(ing.rejected_rows(classified, ing.SCHEDULE), f"{run}/checkpoints/rejects",
-                 f"{run}/rejects")
-    r = jr.DOCUMENTED
-    pairs = jr.first_legs(_legs_stream(replay), r).join(
-        jr.second_legs(_legs_stream(replay), r), on=["hub", "date2"], how="inner")
-    journeys = jr.score(pairs.select(*jr.CONNECTION_COLUMNS), r)
-    best = SnapshotTable(spark, f"{run}/best_per_route_delay")
-    serving = SnapshotTable(spark, f"{run}/route_schedule")
-    serving.ensure(sv.SCHEMAS["route_schedule"])
-
-    def fold(previous, batch):
-        schedule = jr.route_schedule(batch)
-        if previous is None:
-            return schedule
-        return jr.route_schedule(previous.unionByName(schedule))
-
-    folder = MergingPublisher(best, merge=fold)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        folder(batch, batch_id)
-        latest = best.latest_version()
-        if latest is not None and not serving.is_complete(latest):
-            serving.publish(sv.route_schedule_rows(best.read(latest)), version=latest,
-                            cluster_by=sv.CLUSTERING["route_schedule"])
-
-    run_foreach_batch(journeys, f"{run}/checkpoints/journeys", handle, output_mode="append")
-    return serving.read().orderBy(*sv.CLUSTERING["route_schedule"])
-
-
-# -- per-batch leaderboard -----------------------------------------------------
-
-def stream_leaderboard_as_coded(spark: SparkSession, tables_dir: str,
-                                lateness_seconds: int = 60) -> DataFrame:
-    """Per origin, the 10 lowest single-interval mean departure delays ever seen."""
-    run = run_folder(spark, "stream_leaderboard_as_coded")
-    replay = Replay(spark, tables_dir, "flight_feed", run).land()
-    ontime = _accepted(replay.stream(), ing.ONTIME, keep=("ingested_at",))
-    entries = pb.batch_entries(ontime, watermark=f"{lateness_seconds} seconds")
-    handler = pb.CarriedBoard(spark, f"{run}/board", lateness_seconds)
-    run_foreach_batch(entries, f"{run}/checkpoints/board", handler, output_mode="update")
-    return handler.board.read()
+def legs_stream(replay: Replay, keep=()) -> DataFrame:
+    return accepted_stream(replay.stream(), ing.SCHEDULE, keep=keep)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import ingest as ing
 from contrail.operators import weblogs as wl
-from contrail.sources.tables import read_feed, read_table
+from contrail.sources.tables import read_feed
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from contrail.operators import sketches as sk
 from contrail.plans import flights as fq

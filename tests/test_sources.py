@@ -7,6 +7,7 @@ import datetime as dt
 
 from contrail.operators import ingest as ing
 from contrail.plans import journeys as jq
+from contrail.plans import stream_journeys as sjr
 from contrail.plans import streams as st
 from contrail.sources.feeds import decode_feed_records, kafka_to_feed
 from contrail.sources.tables import read_table
@@ -43,7 +44,7 @@ def test_kafka_records_decode_like_the_feed(spark):
 
 def test_watermarked_journeys_are_a_subset(spark, sf01):
     full = spark_rows(jq.scored_journeys(spark, sf01))
-    bounded = spark_rows(st.stream_journeys_watermarked(spark, sf01))
+    bounded = spark_rows(sjr.stream_journeys_watermarked(spark, sf01))
     remaining = list(full)
     for row in bounded:
         remaining.remove(row)

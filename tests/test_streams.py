@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from contrail.plans import flights as fq
 from contrail.plans import journeys as jq
 from contrail.plans import serving as sq
+from contrail.plans import stream_jobs as sj
+from contrail.plans import stream_journeys as sjr
 from contrail.plans import streams as st
 from contrail.plans import weblogs as wq
 from contrail.plans import words as tq
@@ -23,13 +25,13 @@ PAIRS = [
     (st.stream_size_stats, wq.content_size_stats),
     (st.stream_frequent_ips, wq.frequent_ips),
     (st.stream_seeded_word_counts, tq.seeded_word_counts),
-    (st.origin_carrier_board_job, sq.publish_origin_airline),
-    (st.origin_destination_board_job, sq.publish_origin_destination),
-    (st.route_carrier_board_job, sq.publish_top_carriers_route),
-    (st.restart_board_job_from_checkpoint, sq.publish_origin_airline),
-    (st.idempotent_batch_replay, sq.publish_origin_airline),
-    (st.access_log_report_job, wq.content_size_stats),
-    (st.stream_journeys, jq.scored_journeys),
+    (sj.origin_carrier_board_job, sq.publish_origin_airline),
+    (sj.origin_destination_board_job, sq.publish_origin_destination),
+    (sj.route_carrier_board_job, sq.publish_top_carriers_route),
+    (sj.restart_board_job_from_checkpoint, sq.publish_origin_airline),
+    (sj.idempotent_batch_replay, sq.publish_origin_airline),
+    (sj.access_log_report_job, wq.content_size_stats),
+    (sjr.stream_journeys, jq.scored_journeys),
 ]
 
 
@@ -52,7 +54,7 @@ def test_as_coded_journeys_pair_only_within_interval(spark, sf01):
     legs = legs.withColumn("batch_start", F.window("ingested_at", "10 seconds").start)
     expected = jr.score(jr.connecting_flights(legs, "as_coded", same=("batch_start",)),
                         "as_coded", same=("batch_start",))
-    assert_same_rows(spark_rows(st.stream_journeys_as_coded(spark, sf01)), spark_rows(expected))
+    assert_same_rows(spark_rows(sjr.stream_journeys_as_coded(spark, sf01)), spark_rows(expected))
 
 
 def test_as_coded_leaderboard_equals_batch_entries(spark, sf01):
@@ -62,14 +64,14 @@ def test_as_coded_leaderboard_equals_batch_entries(spark, sf01):
     ontime = ing.accepted_rows(ing.classify(feed, ing.ONTIME, keep=("ingested_at",)),
                                ing.ONTIME, keep=("ingested_at",))
     expected = pb.board_of_entries(pb.batch_entries(ontime))
-    assert_same_rows(spark_rows(st.stream_leaderboard_as_coded(spark, sf01)),
+    assert_same_rows(spark_rows(sjr.stream_leaderboard_as_coded(spark, sf01)),
                      spark_rows(expected))
 
 
 ADDED = [
     (st.stream_running_arrivals, fq.arrivals_by_airport),
     (st.stream_endpoint_counts, wq.endpoint_counts),
-    (st.route_schedule_stream_job, sq.publish_route_schedule),
+    (sj.route_schedule_stream_job, sq.publish_route_schedule),
 ]
 
 
