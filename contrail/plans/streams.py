@@ -27,7 +27,8 @@ from contrail.operators import weblogs as wl
 from contrail.operators import words as wd
 from contrail.operators import sketches as sk
 from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, SnapshotTable
-from contrail.sources.replay import land_in_order, replay_stream
+from contrail.sources.replay import (land_in_order, longest_slice_seconds, replay_stream,
+                                     time_range)
 from contrail.sources.tables import read_table
 from contrail.streaming.runner import run_foreach_batch, run_to_files
 
@@ -57,6 +58,12 @@ class Replay:
                                     first, last)
         return self
 
+    def safe_lateness_seconds(self, margin: int = 60) -> int:
+        """A watermark delay under which no replayed row is late: the widest slice
+        plus a margin (see :func:`contrail.sources.replay.longest_slice_seconds`)."""
+        lo, hi = time_range(self.df, self.order_col)
+        return longest_slice_seconds(self.bounds, lo, hi) + margin
+
     def stream(self) -> DataFrame:
         return replay_stream(self.spark, self.landing, self.df.schema, self.files_per_trigger)
 

@@ -34,6 +34,22 @@ def slice_bounds(df: DataFrame, order_col: str, slices: int) -> list[int]:
     return sorted({int(x) for x in micros.approxQuantile("_t", probs, 0.001)})
 
 
+def time_range(df: DataFrame, order_col: str) -> tuple[int | None, int | None]:
+    """Smallest and largest ``order_col`` as epoch microseconds (one aggregate)."""
+    row = df.agg(F.min(F.unix_micros(F.col(order_col))).alias("lo"),
+                 F.max(F.unix_micros(F.col(order_col))).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def longest_slice_seconds(bounds: list[int], lo: int | None, hi: int | None) -> int:
+    """Time span of the widest slice. A watermark delay at least this long means no
+    replayed row is ever late, even when a slice is split across micro-batches."""
+    if lo is None or hi is None:
+        return 0
+    edges = [lo, *[b for b in bounds if lo < b < hi], hi]
+    return int(max(b - a for a, b in zip(edges, edges[1:])) // 1_000_000) + 1
+
+
 def land_in_order(df: DataFrame, order_col: str, landing_dir: str, slices: int = 4,
                   first: int = 0, last: int | None = None) -> list[int]:
     """Append slices ``first .. last - 1`` of ``df`` (in ``order_col`` order) to

@@ -55,6 +55,9 @@ def test_as_coded_journeys_pair_only_within_interval(spark, sf01):
     expected = jr.score(jr.connecting_flights(legs, "as_coded", same=("batch_start",)),
                         "as_coded", same=("batch_start",))
     assert_same_rows(spark_rows(sjr.stream_journeys_as_coded(spark, sf01)), spark_rows(expected))
+    # every landed slice split over several micro-batches: no row may be late
+    split = sjr.stream_journeys_as_coded(spark, sf01, files_per_trigger=3)
+    assert_same_rows(spark_rows(split), spark_rows(expected))
 
 
 def test_as_coded_leaderboard_equals_batch_entries(spark, sf01):
@@ -66,6 +69,8 @@ def test_as_coded_leaderboard_equals_batch_entries(spark, sf01):
     expected = pb.board_of_entries(pb.batch_entries(ontime))
     assert_same_rows(spark_rows(sjr.stream_leaderboard_as_coded(spark, sf01)),
                      spark_rows(expected))
+    split = sjr.stream_leaderboard_as_coded(spark, sf01, files_per_trigger=3)
+    assert_same_rows(spark_rows(split), spark_rows(expected))
 
 
 ADDED = [
