@@ -17,7 +17,7 @@ from contrail.operators import weblogs as wl
 from contrail.plans.streams import Replay, legs_stream
 from contrail.sinks import serving as sv
 from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, SnapshotTable, drain
-from contrail.streaming.runner import run_foreach_batch, run_to_files
+from contrail.streaming.runner import await_all, run_foreach_batch, run_to_files
 
 # -- board jobs ---------------------------------------------------------------
 
@@ -55,14 +55,17 @@ class BoardJob:
                               cluster_by=sv.CLUSTERING[self.board])
 
     def run_once(self) -> None:
+        """Run both queries, concurrently, until the landed input is processed."""
         classified = ing.classify(self.replay.stream(), ing.ONTIME)
-        run_to_files(ing.rejected_rows(classified, ing.ONTIME), f"{self.run}/checkpoints/rejects",
-                     f"{self.run}/rejects")
+        rejects = run_to_files(ing.rejected_rows(classified, ing.ONTIME),
+                               f"{self.run}/checkpoints/rejects", f"{self.run}/rejects",
+                               wait=False)
         stats_fn = BOARDS[self.board][0]
         stats = stats_fn(ing.accepted_rows(ing.classify(self.replay.stream(), ing.ONTIME),
                                            ing.ONTIME))
-        run_foreach_batch(stats, f"{self.run}/checkpoints/{self.board}", self.publisher(),
-                          output_mode="complete")
+        board = run_foreach_batch(stats, f"{self.run}/checkpoints/{self.board}",
+                                  self.publisher(), output_mode="complete", wait=False)
+        await_all(board, rejects)
 
     def read(self) -> DataFrame:
         return self.table.read().orderBy(*sv.CLUSTERING[self.board])
@@ -133,8 +136,8 @@ def access_log_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "access_log_report_job")
     replay = Replay(spark, tables_dir, "access_log_lines", run).land()
     classified = ing.classify(replay.stream(), ing.ACCESS_LOG)
-    run_to_files(ing.rejected_rows(classified, ing.ACCESS_LOG), f"{run}/checkpoints/rejects",
-                 f"{run}/rejects")
+    rejects = run_to_files(ing.rejected_rows(classified, ing.ACCESS_LOG),
+                           f"{run}/checkpoints/rejects", f"{run}/rejects", wait=False)
     reqs = ing.accepted_rows(ing.classify(replay.stream(), ing.ACCESS_LOG), ing.ACCESS_LOG)
     kinds = F.array(
         F.struct(F.lit("size").alias("kind"), F.lit(None).cast("string").alias("key")),
@@ -167,7 +170,9 @@ def access_log_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables["size_stats"].publish(wl.with_integer_mean(size), batch_id)
         snapshot.unpersist()
 
-    run_foreach_batch(stats, f"{run}/checkpoints/report", publish, output_mode="complete")
+    report = run_foreach_batch(stats, f"{run}/checkpoints/report", publish,
+                               output_mode="complete", wait=False)
+    await_all(report, rejects)
     return tables["size_stats"].read()
 
 
@@ -179,8 +184,8 @@ def route_schedule_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
     run = run_folder(spark, "route_schedule_stream_job")
     replay = Replay(spark, tables_dir, "schedule_feed", run).land()
     classified = ing.classify(replay.stream(), ing.SCHEDULE)
-    run_to_files(ing.rejected_rows(classified, ing.SCHEDULE), f"{run}/checkpoints/rejects",
-                 f"{run}/rejects")
+    rejects = run_to_files(ing.rejected_rows(classified, ing.SCHEDULE),
+                           f"{run}/checkpoints/rejects", f"{run}/rejects", wait=False)
     r = jr.DOCUMENTED
     pairs = jr.first_legs(legs_stream(replay), r).join(
         jr.second_legs(legs_stream(replay), r), on=["hub", "date2"], how="inner")
@@ -204,5 +209,7 @@ def route_schedule_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
             serving.publish(sv.route_schedule_rows(best.read(latest)), version=latest,
                             cluster_by=sv.CLUSTERING["route_schedule"])
 
-    run_foreach_batch(journeys, f"{run}/checkpoints/journeys", handle, output_mode="append")
+    main = run_foreach_batch(journeys, f"{run}/checkpoints/journeys", handle,
+                             output_mode="append", wait=False)
+    await_all(main, rejects)
     return serving.read().orderBy(*sv.CLUSTERING["route_schedule"])

@@ -61,3 +61,9 @@ def run_to_console(stream: DataFrame, checkpoint: str, output_mode: str = "updat
               .option("numRows", rows).option("truncate", False)
               .option("checkpointLocation", checkpoint))
     return _finish(_trigger(writer, processing_time).start(), wait)
+
+
+def await_all(*queries) -> None:
+    """Wait for queries started with ``wait=False`` and raise the first failure."""
+    for query in queries:
+        _finish(query, True)
