@@ -57,6 +57,15 @@ def delay_percentiles(ontime: DataFrame, keys: list[str], measure: str = "arr_de
             .select(*keys, "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def weekly_delay(ontime: DataFrame, key: str = "carrier", measure: str = "arr_delay") -> DataFrame:
+    """``key, week_start, n, avg_delay`` per week (Monday) of flight date; lines whose
+    date is not a real calendar date form a week of their own (null)."""
+    week = F.date_trunc("week", F.col("flight_date")).cast("date").alias("week_start")
+    return (ontime.where(F.col(measure).isNotNull()).groupBy(key, week)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(measure).alias("sum_delay"))
+            .select(key, "week_start", "n", (F.col("sum_delay") / F.col("n")).alias("avg_delay")))
+
+
 def top_airports(counts: DataFrame, airport_col: str, k: int = DEFAULT_K) -> DataFrame:
     """The k airports with the highest ``n``, ties by ascending code."""
     ranked = top_k(counts, [F.col("n").desc(), F.col(airport_col).asc()], k)

@@ -112,6 +112,12 @@ def delay_percentiles_by_carrier(spark: SparkSession, tables_dir: str) -> DataFr
     return fl.delay_percentiles(ontime(spark, tables_dir), ["carrier"])
 
 
+def carrier_weekly_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier and week of flight date, flights and mean arrival delay: how a
+    carrier's punctuality drifts over time."""
+    return fl.weekly_delay(ontime(spark, tables_dir))
+
+
 # -- rankings ----------------------------------------------------------------
 
 def top_origin_airports(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K) -> DataFrame:

@@ -221,3 +221,10 @@ FROM access_log_lines
 
 # Headers, accepted, rejected and repeated captures per raw feed.
 VALIDATION_SUMMARY = _validation_sql()
+
+# Flights and mean arrival delay per carrier and week (Monday) of flight date.
+CARRIER_WEEKLY_DELAY_TREND = ONTIME_CTE + """
+SELECT carrier, CAST(date_trunc('week', flight_date) AS DATE) AS week_start, count(*) AS n,
+       sum(arr_delay) / count(*) AS avg_delay
+FROM ontime GROUP BY carrier, week_start
+"""

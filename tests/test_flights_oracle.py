@@ -31,6 +31,7 @@ CASES = [
     (q.top_carriers_by_route, sql.TOP_CARRIERS_BY_ROUTE),
     (q.busiest_airports, sql.BUSIEST_AIRPORTS_JOB),
     (q.all_flight_boards, sql.ALL_FLIGHT_BOARDS_JOB),
+    (q.carrier_weekly_delay_trend, sql.CARRIER_WEEKLY_DELAY_TREND),
 ]
 
 
