@@ -37,11 +37,17 @@ class BoardJob:
     value) to ``rejects``, the other keeps (group, member) sums and counts in its
     state store and, after every batch, ranks them and publishes the board as the
     snapshot of that batch id. Stopping and starting again with the same run folder
-    resumes both from their checkpoints."""
+    resumes both from their checkpoints.
 
-    def __init__(self, spark: SparkSession, replay: Replay, run: str, board: str, k: int = 10):
+    ``source`` is a :class:`~contrail.plans.streams.Replay` or any function that
+    returns a new streaming DataFrame with the feed's columns each time it is
+    called, for example ``lambda: kafka_to_feed(kafka_records(spark, brokers,
+    topics))`` for live input."""
+
+    def __init__(self, spark: SparkSession, source, run: str, board: str, k: int = 10):
         self.spark = spark
-        self.replay = replay
+        self.replay = source if isinstance(source, Replay) else None
+        self.make_stream = source.stream if isinstance(source, Replay) else source
         self.run = run
         self.board = board
         self.k = k
@@ -56,12 +62,12 @@ class BoardJob:
 
     def run_once(self) -> None:
         """Run both queries, concurrently, until the landed input is processed."""
-        classified = ing.classify(self.replay.stream(), ing.ONTIME)
+        classified = ing.classify(self.make_stream(), ing.ONTIME)
         rejects = run_to_files(ing.rejected_rows(classified, ing.ONTIME),
                                f"{self.run}/checkpoints/rejects", f"{self.run}/rejects",
                                wait=False)
         stats_fn = BOARDS[self.board][0]
-        stats = stats_fn(ing.accepted_rows(ing.classify(self.replay.stream(), ing.ONTIME),
+        stats = stats_fn(ing.accepted_rows(ing.classify(self.make_stream(), ing.ONTIME),
                                            ing.ONTIME))
         board = run_foreach_batch(stats, f"{self.run}/checkpoints/{self.board}",
                                   self.publisher(), output_mode="complete", wait=False)

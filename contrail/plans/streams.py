@@ -10,9 +10,10 @@ results are published after every micro-batch as snapshot tables versioned by ba
 id. Each call works in a new run folder under ``spark.checkpoint.dir``, reads the
 whole table from the start and returns the final published result.
 
-With live input, pass a Kafka stream (:func:`contrail.sources.feeds.kafka_records`
-then :func:`~contrail.sources.feeds.kafka_to_feed`) to the ``*_stream`` builders
-instead of a replay.
+The operators do not depend on the replay: with live input, apply them to a Kafka
+stream (:func:`contrail.sources.feeds.kafka_records` then
+:func:`~contrail.sources.feeds.kafka_to_feed`), or give
+:class:`contrail.plans.stream_jobs.BoardJob` a function returning that stream.
 """
 
 from __future__ import annotations

@@ -115,3 +115,10 @@ def test_stream_response_codes_and_sketch_endpoints(spark, sf01):
     n = sum(exact.values())
     for _, endpoint, est in [tuple(r) for r in st.stream_approx_top_endpoints(spark, sf01).collect()]:
         assert abs(est - exact[endpoint]) <= 0.001 * n
+
+
+def test_board_job_runs_on_any_feed_stream(spark, sf01, scratch_dir):
+    replay = st.Replay(spark, sf01, "flight_feed", scratch_dir).land()
+    job = sj.BoardJob(spark, lambda: replay.stream(), scratch_dir, "origin_airline")
+    job.run_once()
+    assert_same_rows(spark_rows(job.read()), spark_rows(sq.publish_origin_airline(spark, sf01)))
