@@ -13,6 +13,8 @@ Layout:
     sinks/      versioned snapshot tables and the serving tables built on them
     streaming/  running (stateful) forms of the operators
     plans/      end-to-end queries and jobs taking (spark, tables_dir)
+
+``python -m contrail <module>.<query> <tables_dir>`` runs one query from the shell.
 """
 
 __version__ = "0.1.0"

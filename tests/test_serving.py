@@ -92,3 +92,16 @@ def test_uncommitted_attempt_is_ignored(spark, scratch_dir):
     assert spark_rows(table.read()) == [("A", 1)]
     table.publish(spark.createDataFrame([("A", 2)], "k string, n int"), version=2)
     assert spark_rows(table.read()) == [("A", 2)]
+
+
+def test_merging_publisher_replaces_touched_keys_only(spark, scratch_dir):
+    from contrail.sinks.snapshots import MergingPublisher
+    table = SnapshotTable(spark, f"{scratch_dir}/counts")
+    table.publish(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n bigint"), version=0)
+    publish = MergingPublisher(table, key=["k"])
+    publish(spark.createDataFrame([("b", 5), ("c", 2)], "k string, n bigint"), 0)
+    publish(spark.createDataFrame([("c", 3)], "k string, n bigint"), 1)
+    publish(spark.createDataFrame([("a", 99)], "k string, n bigint"), 1)   # repeated batch id
+    publish(spark.createDataFrame([("a", 98)], "k string, n bigint"), 0)   # stale batch id
+    assert sorted(spark_rows(table.read())) == [("a", 1), ("b", 5), ("c", 3)]
+    assert table.versions() == [0, 1, 2]
