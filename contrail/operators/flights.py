@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.config import checkpoint_root
 from contrail.operators.aggregate import count_by, delay_stats, roll_up, sum_count
 from contrail.operators.ranking import top_k, top_k_per_group
 
@@ -91,10 +92,13 @@ def all_boards(ontime: DataFrame, k: int = DEFAULT_K) -> dict[str, DataFrame]:
 
     One shuffle aggregates (origin, dest, carrier) with both delay sums; the three
     boards roll that up. The fine aggregate is bounded by the number of routes
-    times carriers, not by the number of flights.
+    times carriers, not by the number of flights, and is written once with a
+    reliable checkpoint: left to the optimizer, each board would prune it to the
+    one sum it needs, and the three differing plans would each read the feed.
     """
+    checkpoint_root(ontime.sparkSession)
     fine = sum_count(ontime, ["origin", "dest", "carrier"],
-                     {"sum_dep": "dep_delay", "sum_arr": "arr_delay"})
+                     {"sum_dep": "dep_delay", "sum_arr": "arr_delay"}).checkpoint(eager=True)
     return {
         "origin_airline": delay_board(roll_up(fine, ["origin", "carrier"], "sum_dep"),
                                       ["origin"], "carrier", k),
