@@ -72,9 +72,10 @@ def path_templates(pages: DataFrame) -> DataFrame:
         children = children.join(hosts, ["template", "segment"])
         children = children.select(*same, F.when(varies, WILDCARD).otherwise(F.col("segment"))
                                    .alias("step"))
-        rows = rows.join(children, same, "left").withColumn(
+        # Written out level by level: each level reads the one before it twice.
+        rows = materialise(rows.join(children, same, "left").withColumn(
             "template", F.concat("template", F.when(F.col("step").isNull(), "")
-                                 .otherwise(F.concat(F.lit("/"), "step")))).drop("step", "segment")
+                                 .otherwise(F.concat(F.lit("/"), "step")))).drop("step", "segment"))
     return rows.select("host", "path", "template")
 
 
