@@ -16,6 +16,6 @@ def space_tokens(value: Column) -> Column:
     """Array of tokens of a line (see module rules)."""
     # rtrim removes only U+0020, which drops exactly the trailing empty tokens; a
     # line of only spaces trims to "" and would split into one empty token.
-    only_spaces = value.rlike("^ +$")
+    only_spaces = value.rlike(r"^ +\z")
     return (F.when(only_spaces, F.array().cast("array<string>"))
             .otherwise(F.split(F.rtrim(value), " ", -1)))

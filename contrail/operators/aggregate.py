@@ -7,10 +7,26 @@ ships one partial row per task, not its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def exact(measure: str) -> Column:
+    """A delay as a decimal. Sums of doubles depend on their order, so that equal means
+    could differ in the last digit and rank in the wrong order."""
+    return F.col(measure).cast("decimal(18,6)")
+
+
+def mean(total: str = "sum_delay", n: str = "n") -> Column:
+    """Mean of an exact sum, as the nearest double."""
+    return (F.col(total) / F.col(n)).cast("double")
+
+
+def with_mean(sums: DataFrame) -> DataFrame:
+    """Add ``avg_delay`` to exact sums and give ``sum_delay`` as a double."""
+    return sums.withColumns({"sum_delay": F.col("sum_delay").cast("double"), "avg_delay": mean()})
+
+
 def count_by(df: DataFrame, *keys: str, name: str = "n") -> DataFrame:
     """Rows per distinct key: ``keys..., n``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -21,8 +37,8 @@ def delay_stats(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
 
     Only rows with the measure present count (accepted rows always have it)."""
     grouped = (df.where(F.col(measure).isNotNull()).groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("n"), F.sum(measure).alias("sum_delay")))
-    return grouped.withColumn("avg_delay", F.col("sum_delay") / F.col("n"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(exact(measure)).alias("sum_delay")))
+    return with_mean(grouped)
 
 
 def sum_count(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:
@@ -30,12 +46,13 @@ def sum_count(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataF
     aggregate once at a fine grain and roll up to coarser boards."""
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.sum(src).alias(name) for name, src in measures.items()])
+        *[F.sum(exact(src)).alias(name) for name, src in measures.items()])
 
 
 def roll_up(fine: DataFrame, keys: list[str], sum_col: str) -> DataFrame:
     """Re-aggregate a fine-grained ``n`` and sum to ``keys``, giving
     ``keys..., n, sum_delay, avg_delay``."""
     grouped = fine.groupBy(*keys).agg(F.sum("n").alias("n"),
-                                      F.sum(sum_col).alias("sum_delay"))
-    return grouped.withColumn("avg_delay", F.col("sum_delay") / F.col("n"))
+                                      F.sum(F.col(sum_col).cast("decimal(28,6)"))
+                                      .cast("decimal(28,6)").alias("sum_delay"))
+    return with_mean(grouped)

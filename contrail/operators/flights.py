@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.config import checkpoint_root
-from contrail.operators.aggregate import count_by, delay_stats, roll_up, sum_count
+from contrail.operators.aggregate import count_by, delay_stats, exact, mean, roll_up, sum_count
 from contrail.operators.ranking import top_k, top_k_per_group
 
 DEFAULT_K = 10
@@ -63,8 +63,8 @@ def weekly_delay(ontime: DataFrame, key: str = "carrier", measure: str = "arr_de
     date is not a real calendar date form a week of their own (null)."""
     week = F.date_trunc("week", F.col("flight_date")).cast("date").alias("week_start")
     return (ontime.where(F.col(measure).isNotNull()).groupBy(key, week)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(measure).alias("sum_delay"))
-            .select(key, "week_start", "n", (F.col("sum_delay") / F.col("n")).alias("avg_delay")))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(exact(measure)).alias("sum_delay"))
+            .select(key, "week_start", "n", mean().alias("avg_delay")))
 
 
 def top_airports(counts: DataFrame, airport_col: str, k: int = DEFAULT_K) -> DataFrame:

@@ -24,7 +24,7 @@ def with_integer_mean(figures: DataFrame) -> DataFrame:
     """Add ``avg_size = floor(sum_size / n)``; no row at all when nothing counted."""
     return (figures.where(F.col("n") > 0)
             .select("n", "sum_size", "min_size", "max_size",
-                    F.floor(F.col("sum_size") / F.col("n")).cast("bigint").alias("avg_size")))
+                    F.expr("sum_size div n").alias("avg_size")))
 
 
 def content_size_stats(requests: DataFrame) -> DataFrame:

@@ -10,20 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.config import run_folder
 from contrail.operators import flights as fl
 from contrail.operators import ingest as ing
+from contrail.operators import lateness as lt
+from contrail.plans.landing import ingest_once, ingest_table, rejects
 from contrail.sources.feeds import dedupe_feed_records as _dedupe
 from contrail.sources.feeds import decode_feed_records as _decode
-from contrail.sources.tables import read_feed
+from contrail.sources.tables import read_table
 
 
 def flight_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed(spark, tables_dir, "flight_feed")
+    return read_table(spark, tables_dir, "flight_feed")
 
 
 def airport_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted route lines of the route feed: ``msg_id, origin, dest``."""
-    return ing.ingest_airport_pairs(read_feed(spark, tables_dir, "airport_pair_feed")).accepted
+    return ing.ingest_airport_pairs(read_table(spark, tables_dir, "airport_pair_feed")).accepted
 
 
 def ontime(spark: SparkSession, tables_dir: str, strict_carrier: bool = False) -> DataFrame:
@@ -33,25 +36,34 @@ def ontime(spark: SparkSession, tables_dir: str, strict_carrier: bool = False) -
 
 # -- ingestion ---------------------------------------------------------------
 
-def ingest_airport_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return airport_pairs(spark, tables_dir)
+def ingest_airport_pairs(spark: SparkSession, tables_dir: str, on_error: str = "drop",
+                         folder: str | None = None) -> DataFrame:
+    """Typed route lines; see :func:`~contrail.plans.landing.ingest_table` for rejects."""
+    return ingest_table(spark, tables_dir, "airport_pair_feed", ing.AIRPORT_PAIRS, on_error, folder)
 
 
-def ingest_ontime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ontime(spark, tables_dir)
+def ingest_ontime(spark: SparkSession, tables_dir: str, on_error: str = "drop",
+                  folder: str | None = None) -> DataFrame:
+    return ingest_table(spark, tables_dir, "flight_feed", ing.ONTIME, on_error, folder)
 
 
-def ingest_ontime_strict_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ontime(spark, tables_dir, strict_carrier=True)
+def ingest_ontime_strict_carrier(spark: SparkSession, tables_dir: str, on_error: str = "drop",
+                                 folder: str | None = None) -> DataFrame:
+    return ingest_table(spark, tables_dir, "flight_feed", ing.ONTIME_STRICT_CARRIER, on_error,
+                        folder)
 
 
 def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.drop_header_lines(flight_feed(spark, tables_dir))
 
 
-def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected on-time lines with their raw value and reason."""
-    return ing.ingest_ontime(flight_feed(spark, tables_dir)).rejected
+def quarantine_malformed(spark: SparkSession, tables_dir: str,
+                         folder: str | None = None) -> DataFrame:
+    """Write the accepted and the rejected on-time lines to ``folder``, each under its own
+    status, and return the rejected ones with their raw value and reason."""
+    folder = folder or run_folder(spark, "quarantine_malformed")
+    ingest_once(spark, flight_feed(spark, tables_dir), ing.ONTIME, folder)
+    return rejects(spark, folder)
 
 
 def dedupe_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,13 +77,13 @@ def decode_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headers, accepted, rejected and repeated captures per raw feed."""
     parts = [
-        ing.validation_counts(read_feed(spark, tables_dir, "flight_feed"), ing.ONTIME,
+        ing.validation_counts(read_table(spark, tables_dir, "flight_feed"), ing.ONTIME,
                               "flight_feed"),
-        ing.validation_counts(read_feed(spark, tables_dir, "schedule_feed"), ing.SCHEDULE,
+        ing.validation_counts(read_table(spark, tables_dir, "schedule_feed"), ing.SCHEDULE,
                               "schedule_feed"),
-        ing.validation_counts(read_feed(spark, tables_dir, "airport_pair_feed"),
+        ing.validation_counts(read_table(spark, tables_dir, "airport_pair_feed"),
                               ing.AIRPORT_PAIRS, "airport_pair_feed"),
-        ing.validation_counts(read_feed(spark, tables_dir, "access_log_lines"),
+        ing.validation_counts(read_table(spark, tables_dir, "access_log_lines"),
                               ing.ACCESS_LOG, "access_log_lines"),
     ]
     out = parts[0]
@@ -167,3 +179,18 @@ def ontime_carriers(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K)
 
 def all_flight_boards(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K) -> DataFrame:
     return fl.union_boards(fl.all_boards(ontime(spark, tables_dir), k))
+
+
+# -- capture times -----------------------------------------------------------
+
+def capture_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and topic (for logs, per server), how long after the event its record was
+    captured, in seconds: the basis for choosing a stream's watermark delay."""
+    return lt.capture_lateness(*(read_table(spark, tables_dir, t) for t in (
+        "flight_feed", "schedule_feed", "access_log_lines")))
+
+
+def backfill_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of flight date, the share of on-time records that came through the backfill
+    topic, and how late they and all others were captured."""
+    return lt.backfill_by_week(flight_feed(spark, tables_dir))

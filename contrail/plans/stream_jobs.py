@@ -1,7 +1,6 @@
 """Streaming jobs: one raw feed streamed into serving tables, with rejects kept
-and progress in checkpoints. Each takes ``(spark, tables_dir)`` and works in a new
-run folder under ``spark.checkpoint.dir``; see :mod:`contrail.plans.streams` for the
-replay source and the running aggregates they build on.
+and progress in checkpoints. Each takes ``(spark, tables_dir)`` and, optionally, a
+:class:`~contrail.plans.streams.Job` that says where it runs, reads and publishes.
 """
 
 from __future__ import annotations
@@ -9,14 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.config import run_folder
 from contrail.operators import flights as fl
 from contrail.operators import ingest as ing
 from contrail.operators import journeys as jr
 from contrail.operators import weblogs as wl
-from contrail.plans.streams import Replay, legs_stream
+from contrail.plans.streams import Feed, Job, Replay, legs_stream
 from contrail.sinks import serving as sv
-from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, SnapshotTable, drain
+from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, drain
 from contrail.streaming.runner import await_all, run_foreach_batch, run_to_files
 
 # -- board jobs ---------------------------------------------------------------
@@ -39,73 +37,75 @@ class BoardJob:
     snapshot of that batch id. Stopping and starting again with the same run folder
     resumes both from their checkpoints.
 
-    ``source`` is a :class:`~contrail.plans.streams.Replay` or any function that
-    returns a new streaming DataFrame with the feed's columns each time it is
-    called, for example ``lambda: kafka_to_feed(kafka_records(spark, brokers,
-    topics))`` for live input."""
+    ``source`` has a method ``stream`` that returns a new streaming DataFrame with the
+    feed's columns each time it is called."""
 
-    def __init__(self, spark: SparkSession, source, run: str, board: str, k: int = 10):
+    def __init__(self, spark: SparkSession, source: Feed | Replay, job: Job, board: str,
+                 k: int = 10):
         self.spark = spark
-        self.replay = source if isinstance(source, Replay) else None
-        self.make_stream = source.stream if isinstance(source, Replay) else source
-        self.run = run
+        self.source = source
+        self.job = job
         self.board = board
         self.k = k
-        self.table = SnapshotTable(spark, f"{run}/{board}")
+        self.table = job.table(spark, board)
         self.table.ensure(sv.SCHEMAS[board])
 
     def publisher(self) -> BatchPublisher:
         _, group, member, rows = BOARDS[self.board]
         return BatchPublisher(self.table,
                               lambda s: rows(fl.delay_board(s, group, member, self.k)),
-                              cluster_by=sv.CLUSTERING[self.board])
+                              cluster_by=sv.CLUSTERING[self.board],
+                              job=self.job.checkpoint(self.board))
 
     def run_once(self) -> None:
-        """Run both queries, concurrently, until the landed input is processed."""
-        classified = ing.classify(self.make_stream(), ing.ONTIME)
+        """Run both queries, concurrently, until the input present is processed or, with
+        an interval, until they are stopped."""
+        classified = ing.classify(self.source.stream(), ing.ONTIME)
         rejects = run_to_files(ing.rejected_rows(classified, ing.ONTIME),
-                               f"{self.run}/checkpoints/rejects", f"{self.run}/rejects",
-                               wait=False)
+                               self.job.checkpoint("rejects"), f"{self.job.folder}/rejects",
+                               processing_time=self.job.interval, wait=False)
         stats_fn = BOARDS[self.board][0]
-        stats = stats_fn(ing.accepted_rows(ing.classify(self.make_stream(), ing.ONTIME),
+        stats = stats_fn(ing.accepted_rows(ing.classify(self.source.stream(), ing.ONTIME),
                                            ing.ONTIME))
-        board = run_foreach_batch(stats, f"{self.run}/checkpoints/{self.board}",
-                                  self.publisher(), output_mode="complete", wait=False)
+        board = run_foreach_batch(stats, self.job.checkpoint(self.board), self.publisher(),
+                                  output_mode="complete", processing_time=self.job.interval,
+                                  wait=False)
         await_all(board, rejects)
 
     def read(self) -> DataFrame:
         return self.table.read().orderBy(*sv.CLUSTERING[self.board])
 
 
-def _board_job(spark: SparkSession, tables_dir: str, board: str) -> DataFrame:
-    run = run_folder(spark, f"{board}_board_job")
-    job = BoardJob(spark, Replay(spark, tables_dir, "flight_feed", run).land(), run, board)
-    job.run_once()
-    return job.read()
+def _board_job(spark: SparkSession, tables_dir: str, board: str, job: Job) -> DataFrame:
+    job = job.located(spark, f"{board}_board_job")
+    board_job = BoardJob(spark, job.feed(spark, tables_dir, "flight_feed"), job, board)
+    board_job.run_once()
+    return board_job.read()
 
 
-def origin_carrier_board_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _board_job(spark, tables_dir, "origin_airline")
+def origin_carrier_board_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
+    return _board_job(spark, tables_dir, "origin_airline", job)
 
 
-def origin_destination_board_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _board_job(spark, tables_dir, "origin_destination")
+def origin_destination_board_job(spark: SparkSession, tables_dir: str,
+                                 job: Job = Job()) -> DataFrame:
+    return _board_job(spark, tables_dir, "origin_destination", job)
 
 
-def route_carrier_board_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _board_job(spark, tables_dir, "top_carriers_route")
+def route_carrier_board_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
+    return _board_job(spark, tables_dir, "top_carriers_route", job)
 
 
 def restart_board_job_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The carriers-per-origin board job stopped after half the feed and started
     again on the same checkpoints once the rest has landed."""
-    run = run_folder(spark, "restart_board_job")
-    replay = Replay(spark, tables_dir, "flight_feed", run)
+    place = Job().located(spark, "restart_board_job")
+    replay = Replay(spark, tables_dir, "flight_feed", place.folder)
     half = replay.slices // 2
     replay.land(0, half)
-    BoardJob(spark, replay, run, "origin_airline").run_once()
+    BoardJob(spark, replay, place, "origin_airline").run_once()
     replay.land(half, None)
-    job = BoardJob(spark, replay, run, "origin_airline")
+    job = BoardJob(spark, replay, place, "origin_airline")
     job.run_once()
     return job.read()
 
@@ -113,13 +113,12 @@ def restart_board_job_from_checkpoint(spark: SparkSession, tables_dir: str) -> D
 def idempotent_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The board job, after which its last batch and its first batch are delivered
     to the sink again, as after a crash: the published board must not change."""
-    run = run_folder(spark, "idempotent_batch_replay")
-    job = BoardJob(spark, Replay(spark, tables_dir, "flight_feed", run).land(), run,
-                   "origin_airline")
+    place = Job().located(spark, "idempotent_batch_replay")
+    replay = Replay(spark, tables_dir, "flight_feed", place.folder).land()
+    job = BoardJob(spark, replay, place, "origin_airline")
     job.run_once()
-    last_batch = job.table.latest_version() - 1
+    last_batch = max(job.table.job_batches(place.checkpoint("origin_airline")))
     # A stale state: the statistics of the first landed slice only.
-    replay = job.replay
     first_bound = replay.bounds[0] if replay.bounds else None
     early = replay.df
     if first_bound is not None:
@@ -133,17 +132,18 @@ def idempotent_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- access log report ----------------------------------------------------
 
-def access_log_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def access_log_report_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """Running size figures, requests per status code, frequent clients (first 100
     in ascending order) and the 10 most requested endpoints from one read of the
     log stream: every request contributes one row per statistic kind to a single
     streaming aggregate, and each batch's snapshot is split into the four reports.
     Rejected lines are appended to ``rejects``."""
-    run = run_folder(spark, "access_log_report_job")
-    replay = Replay(spark, tables_dir, "access_log_lines", run).land()
+    job = job.located(spark, "access_log_report_job")
+    replay = job.feed(spark, tables_dir, "access_log_lines")
     classified = ing.classify(replay.stream(), ing.ACCESS_LOG)
     rejects = run_to_files(ing.rejected_rows(classified, ing.ACCESS_LOG),
-                           f"{run}/checkpoints/rejects", f"{run}/rejects", wait=False)
+                           job.checkpoint("rejects"), f"{job.folder}/rejects",
+                           processing_time=job.interval, wait=False)
     reqs = ing.accepted_rows(ing.classify(replay.stream(), ing.ACCESS_LOG), ing.ACCESS_LOG)
     kinds = F.array(
         F.struct(F.lit("size").alias("kind"), F.lit(None).cast("string").alias("key")),
@@ -155,49 +155,52 @@ def access_log_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("sum_size"),
                   F.min("content_size").alias("min_size"),
                   F.max("content_size").alias("max_size")))
-    tables = {name: SnapshotTable(spark, f"{run}/{name}")
+    tables = {name: job.table(spark, name)
               for name in ("size_stats", "response_codes", "frequent_ips", "top_endpoints")}
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
-        if tables["size_stats"].is_complete(batch_id):
+        label = job.checkpoint("report")
+        if max(tables["size_stats"].job_batches(label), default=-1) >= batch_id:
             drain(snapshot)
             return
+        batch = label, batch_id
         snapshot.persist()
         kind = F.col("kind")
         codes = snapshot.where(kind == "code").select(
             F.col("key").cast("int").alias("response_code"), "n")
         ips = snapshot.where(kind == "ip").select(F.col("key").alias("ip_address"), "n")
         endpoints = snapshot.where(kind == "endpoint").select(F.col("key").alias("endpoint"), "n")
-        tables["response_codes"].publish(codes, batch_id)
+        tables["response_codes"].publish(codes, batch=batch)
         tables["frequent_ips"].publish(wl.capped_report(wl.frequent_ips(ips), "ip_address"),
-                                       batch_id)
-        tables["top_endpoints"].publish(wl.top_endpoints(endpoints), batch_id)
+                                       batch=batch)
+        tables["top_endpoints"].publish(wl.top_endpoints(endpoints), batch=batch)
         size = snapshot.where(kind == "size").select("n", "sum_size", "min_size", "max_size")
-        tables["size_stats"].publish(wl.with_integer_mean(size), batch_id)
+        tables["size_stats"].publish(wl.with_integer_mean(size), batch=batch)
         snapshot.unpersist()
 
-    report = run_foreach_batch(stats, f"{run}/checkpoints/report", publish,
-                               output_mode="complete", wait=False)
+    report = run_foreach_batch(stats, job.checkpoint("report"), publish,
+                               output_mode="complete", processing_time=job.interval, wait=False)
     await_all(report, rejects)
     return tables["size_stats"].read()
 
 
-def route_schedule_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """The route_schedule job as a stream: journeys found by the stream-stream join
     are folded, batch by batch, into one journey per (route, delay) (a minimum, so
     the fold does not depend on the batch cuts), and the serving table is published
     after each batch. Schedule rejects are appended to ``rejects``."""
-    run = run_folder(spark, "route_schedule_stream_job")
-    replay = Replay(spark, tables_dir, "schedule_feed", run).land()
+    job = job.located(spark, "route_schedule_stream_job")
+    replay = job.feed(spark, tables_dir, "schedule_feed")
     classified = ing.classify(replay.stream(), ing.SCHEDULE)
     rejects = run_to_files(ing.rejected_rows(classified, ing.SCHEDULE),
-                           f"{run}/checkpoints/rejects", f"{run}/rejects", wait=False)
+                           job.checkpoint("rejects"), f"{job.folder}/rejects",
+                           processing_time=job.interval, wait=False)
     r = jr.DOCUMENTED
     pairs = jr.first_legs(legs_stream(replay), r).join(
         jr.second_legs(legs_stream(replay), r), on=["hub", "date2"], how="inner")
     journeys = jr.score(pairs.select(*jr.CONNECTION_COLUMNS), r)
-    best = SnapshotTable(spark, f"{run}/best_per_route_delay")
-    serving = SnapshotTable(spark, f"{run}/route_schedule")
+    best = job.table(spark, "best_per_route_delay")
+    serving = job.table(spark, "route_schedule")
     serving.ensure(sv.SCHEMAS["route_schedule"])
 
     def fold(previous, batch):
@@ -206,16 +209,16 @@ def route_schedule_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
             return schedule
         return jr.route_schedule(previous.unionByName(schedule))
 
-    folder = MergingPublisher(best, merge=fold)
+    label = job.checkpoint("journeys")
+    folder = MergingPublisher(best, merge=fold, job=label)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder(batch, batch_id)
-        latest = best.latest_version()
-        if latest is not None and not serving.is_complete(latest):
-            serving.publish(sv.route_schedule_rows(best.read(latest)), version=latest,
+        if max(serving.job_batches(label), default=-1) < batch_id:
+            serving.publish(sv.route_schedule_rows(best.read()), batch=(label, batch_id),
                             cluster_by=sv.CLUSTERING["route_schedule"])
 
-    main = run_foreach_batch(journeys, f"{run}/checkpoints/journeys", handle,
-                             output_mode="append", wait=False)
+    main = run_foreach_batch(journeys, job.checkpoint("journeys"), handle,
+                             output_mode="append", processing_time=job.interval, wait=False)
     await_all(main, rejects)
     return serving.read().orderBy(*sv.CLUSTERING["route_schedule"])

@@ -4,20 +4,23 @@ Streaming jobs with serving tables are in :mod:`contrail.plans.stream_jobs`, and
 streaming journeys and the per-interval leaderboard in
 :mod:`contrail.plans.stream_journeys`.
 
-The input table is replayed as a stream (:mod:`contrail.sources.replay`) into the
-same operators the batch queries use; state lives in the query checkpoint and the
-results are published after every micro-batch as snapshot tables versioned by batch
-id. Each call works in a new run folder under ``spark.checkpoint.dir``, reads the
-whole table from the start and returns the final published result.
-
-The operators do not depend on the replay: with live input, apply them to a Kafka
-stream (:func:`contrail.sources.feeds.kafka_records` then
-:func:`~contrail.sources.feeds.kafka_to_feed`), or give
-:class:`contrail.plans.stream_jobs.BoardJob` a function returning that stream.
+The table's files are streamed into the same operators the batch queries use; state
+lives in the query checkpoint and the results are published after every micro-batch as
+snapshot tables.
+
+By default a call works in a new run folder under ``spark.checkpoint.dir``, reads the
+whole table and returns the final published result. A :class:`Job` changes that: give it
+a folder and a later call resumes where the last one stopped; a store, and the tables are
+published there; a source, and the job reads that stream, for example Kafka
+(:func:`contrail.sources.feeds.kafka_records`, then
+:func:`~contrail.sources.feeds.kafka_to_feed`); an interval, and it runs until stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +32,9 @@ from contrail.operators import words as wd
 from contrail.operators import sketches as sk
 from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, SnapshotTable
 from contrail.sources.replay import (land_in_order, longest_slice_seconds, replay_stream,
-                                     time_range)
-from contrail.sources.tables import read_table
-from contrail.streaming.runner import run_foreach_batch, run_to_files
+                                     table_stream, time_range)
+from contrail.sources.tables import read_table, table_path
+from contrail.streaming.runner import run_foreach_batch, run_to_files, written_rows
 
 DEFAULT_SLICES = 4
 ORDER_COLUMN = {"flight_feed": "ingested_at", "schedule_feed": "ingested_at",
@@ -39,6 +42,41 @@ ORDER_COLUMN = {"flight_feed": "ingested_at", "schedule_feed": "ingested_at",
                 "text_lines": "received_at"}
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A feed that can be streamed any number of times."""
+
+    stream: Callable[[], DataFrame]
+
+
+@dataclass(frozen=True)
+class Job:
+    """Where and how a streaming job runs.
+
+    ``folder`` holds checkpoints and rejects, ``store`` the published tables (the folder,
+    unless given). ``source`` returns a new stream with the feed's columns on each call.
+    ``interval``, such as ``10 seconds``, keeps the job running until it is stopped.
+    """
+
+    folder: str | None = None
+    store: str | None = None
+    source: Callable[[], DataFrame] | None = None
+    interval: str | None = None
+
+    def located(self, spark: SparkSession, name: str) -> "Job":
+        folder = (self.folder or run_folder(spark, name)).rstrip("/")
+        return replace(self, folder=folder, store=(self.store or folder).rstrip("/"))
+
+    def feed(self, spark: SparkSession, tables_dir: str, table: str) -> Feed:
+        return Feed(self.source or (lambda: table_stream(spark, table_path(tables_dir, table))))
+
+    def table(self, spark: SparkSession, name: str) -> SnapshotTable:
+        return SnapshotTable(spark, f"{self.store}/{name}")
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.folder}/checkpoints/{name}"
+
+
 class Replay:
     """A table landed in time-ordered slices under ``run/landing`` and read back
     as a stream; :meth:`land` may be called in parts to stop and resume."""
@@ -50,13 +88,13 @@ class Replay:
         self.order_col = ORDER_COLUMN[table]
         self.landing = f"{run}/landing/{table}"
         self.slices = slices
-        # About one landed slice per micro-batch unless told otherwise.
-        self.files_per_trigger = files_per_trigger or spark.sparkContext.defaultParallelism
-        self.bounds: list[int] = []
+        # A slice is written by as many tasks as read the table: one slice per micro-batch.
+        self.files_per_trigger = files_per_trigger or max(1, self.df.rdd.getNumPartitions())
+        self.bounds: list[int] | None = None
 
     def land(self, first: int = 0, last: int | None = None) -> "Replay":
         self.bounds = land_in_order(self.df, self.order_col, self.landing, self.slices,
-                                    first, last)
+                                    first, last, self.bounds)
         return self
 
     def safe_lateness_seconds(self, margin: int = 60) -> int:
@@ -69,11 +107,12 @@ class Replay:
         return replay_stream(self.spark, self.landing, self.df.schema, self.files_per_trigger)
 
 
-def _publish_running(spark: SparkSession, run: str, running: DataFrame, transform=None,
+def _publish_running(spark: SparkSession, job: Job, running: DataFrame, transform=None,
                      name: str = "published", cluster_by=None) -> SnapshotTable:
-    table = SnapshotTable(spark, f"{run}/{name}")
-    run_foreach_batch(running, f"{run}/checkpoints/{name}",
-                      BatchPublisher(table, transform, cluster_by), output_mode="complete")
+    table = job.table(spark, name)
+    run_foreach_batch(running, job.checkpoint(name),
+                      BatchPublisher(table, transform, cluster_by, job.checkpoint(name)),
+                      output_mode="complete", processing_time=job.interval)
     return table
 
 
@@ -83,153 +122,172 @@ def accepted_stream(stream: DataFrame, fmt: ing.LineFormat, keep=()) -> DataFram
 
 # -- sources -----------------------------------------------------------------
 
-def text_line_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def text_line_source(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """text_lines read as a stream in capture order and collected batch by batch."""
-    run = run_folder(spark, "text_line_source")
-    replay = Replay(spark, tables_dir, "text_lines", run).land()
-    out = f"{run}/lines"
-    run_to_files(replay.stream().select("line_id", "received_at", "value"),
-                 f"{run}/checkpoints/lines", out)
-    return spark.read.parquet(out)
+    job = job.located(spark, "text_line_source")
+    lines = job.feed(spark, tables_dir, "text_lines").stream().select(
+        "line_id", "received_at", "value")
+    out = f"{job.store}/lines"
+    run_to_files(lines, job.checkpoint("lines"), out, processing_time=job.interval)
+    return written_rows(lines, out)
 
 
 # -- running aggregates -----------------------------------------------------
 
-def stream_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_counts(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """All-time departures per origin, published in full after every batch."""
-    run = run_folder(spark, "stream_running_counts")
-    pairs = accepted_stream(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+    job = job.located(spark, "stream_running_counts")
+    pairs = accepted_stream(job.feed(spark, tables_dir, "airport_pair_feed").stream(),
                       ing.AIRPORT_PAIRS)
-    return _publish_running(spark, run, fl.departures_by_airport(pairs)).read()
+    return _publish_running(spark, job, fl.departures_by_airport(pairs)).read()
 
 
-def stream_top_k(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K) -> DataFrame:
+def stream_top_k(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K,
+                 job: Job = Job()) -> DataFrame:
     """The 10 busiest origins, re-ranked from all-time counts after every batch."""
-    run = run_folder(spark, "stream_top_k")
-    pairs = accepted_stream(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+    job = job.located(spark, "stream_top_k")
+    pairs = accepted_stream(job.feed(spark, tables_dir, "airport_pair_feed").stream(),
                       ing.AIRPORT_PAIRS)
-    return _publish_running(spark, run, fl.departures_by_airport(pairs),
+    return _publish_running(spark, job, fl.departures_by_airport(pairs),
                             lambda counts: fl.top_airports(counts, "origin", k)).read()
 
 
-def stream_running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_mean(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """All-time arrival delay sum, count and mean per carrier."""
-    run = run_folder(spark, "stream_running_mean")
-    ontime = accepted_stream(Replay(spark, tables_dir, "flight_feed", run).land().stream(), ing.ONTIME)
-    return _publish_running(spark, run, fl.carrier_arrival_delay(ontime)).read()
+    job = job.located(spark, "stream_running_mean")
+    ontime = accepted_stream(job.feed(spark, tables_dir, "flight_feed").stream(), ing.ONTIME)
+    return _publish_running(spark, job, fl.carrier_arrival_delay(ontime)).read()
 
 
-def stream_leaderboard(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K) -> DataFrame:
+def stream_leaderboard(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K,
+                       job: Job = Job()) -> DataFrame:
     """Carriers per origin re-ranked on all-time means after every batch."""
-    run = run_folder(spark, "stream_leaderboard")
-    ontime = accepted_stream(Replay(spark, tables_dir, "flight_feed", run).land().stream(), ing.ONTIME)
-    return _publish_running(spark, run, fl.origin_carrier_delay(ontime),
+    job = job.located(spark, "stream_leaderboard")
+    ontime = accepted_stream(job.feed(spark, tables_dir, "flight_feed").stream(), ing.ONTIME)
+    return _publish_running(spark, job, fl.origin_carrier_delay(ontime),
                             lambda s: fl.delay_board(s, ["origin"], "carrier", k)).read()
 
 
-def stream_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_size_stats(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """All-time response size figures; no row while nothing is accepted."""
-    run = run_folder(spark, "stream_size_stats")
-    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    job = job.located(spark, "stream_size_stats")
+    reqs = accepted_stream(job.feed(spark, tables_dir, "access_log_lines").stream(),
                      ing.ACCESS_LOG)
-    return _publish_running(spark, run, wl.size_figures(reqs), wl.with_integer_mean).read()
+    return _publish_running(spark, job, wl.size_figures(reqs), wl.with_integer_mean).read()
 
 
 def stream_frequent_ips(spark: SparkSession, tables_dir: str,
-                        threshold: int = wl.FREQUENT_THRESHOLD) -> DataFrame:
+                        threshold: int = wl.FREQUENT_THRESHOLD, job: Job = Job()) -> DataFrame:
     """Addresses with more than ``threshold`` requests so far. The per-address
     counts run in update mode: a batch carries only the addresses it touched, and
     those now above the threshold join the published set (counts only grow, so an
     address never leaves it)."""
-    run = run_folder(spark, "stream_frequent_ips")
-    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    job = job.located(spark, "stream_frequent_ips")
+    reqs = accepted_stream(job.feed(spark, tables_dir, "access_log_lines").stream(),
                      ing.ACCESS_LOG)
-    table = SnapshotTable(spark, f"{run}/frequent_ips")
+    table = job.table(spark, "frequent_ips")
     table.ensure(reqs.select("ip_address").schema)
-    publish = MergingPublisher(table, key=["ip_address"],
+    publish = MergingPublisher(table, key=["ip_address"], job=job.checkpoint("frequent_ips"),
                                transform=lambda updates: wl.frequent_ips(updates, threshold))
-    run_foreach_batch(wl.requests_by_ip(reqs), f"{run}/checkpoints/frequent_ips", publish,
-                      output_mode="update")
+    run_foreach_batch(wl.requests_by_ip(reqs), job.checkpoint("frequent_ips"), publish,
+                      output_mode="update", processing_time=job.interval)
     return table.read()
 
 
-def stream_seeded_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_seeded_word_counts(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """Running word counts plus the seed counts. The published table starts as the
     seed itself, so seed words are present before and after every batch; the
     counts run in update mode, and each batch replaces only the words it touched
     with their running count plus seed."""
-    run = run_folder(spark, "stream_seeded_word_counts")
+    job = job.located(spark, "stream_seeded_word_counts")
     seed = read_table(spark, tables_dir, "seed_words").select(
         "word", F.col("n").cast("bigint").alias("n"))
-    table = SnapshotTable(spark, f"{run}/word_counts")
+    table = job.table(spark, "word_counts")
     table.publish(seed, version=0)
-    lines = Replay(spark, tables_dir, "text_lines", run).land().stream()
+    lines = job.feed(spark, tables_dir, "text_lines").stream()
 
     def with_seed(updates: DataFrame) -> DataFrame:
         seeded = updates.join(seed.withColumnRenamed("n", "seed_n"), on="word", how="left")
         return seeded.select("word", (F.col("n") + F.coalesce("seed_n", F.lit(0)))
                              .cast("bigint").alias("n"))
 
-    run_foreach_batch(wd.word_counts(lines), f"{run}/checkpoints/word_counts",
-                      MergingPublisher(table, key=["word"], transform=with_seed),
-                      output_mode="update")
+    run_foreach_batch(wd.word_counts(lines), job.checkpoint("word_counts"),
+                      MergingPublisher(table, key=["word"], transform=with_seed,
+                                       job=job.checkpoint("word_counts"), start=seed),
+                      output_mode="update", processing_time=job.interval)
     return table.read()
 
 
-def seeded_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_seeded_word_counts(spark, tables_dir)
+def seeded_word_count_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
+    return stream_seeded_word_counts(spark, tables_dir, job)
 
 
-def stream_running_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_arrivals(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """All-time arrivals per destination, the arrivals side of the running counts."""
-    run = run_folder(spark, "stream_running_arrivals")
-    pairs = accepted_stream(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+    job = job.located(spark, "stream_running_arrivals")
+    pairs = accepted_stream(job.feed(spark, tables_dir, "airport_pair_feed").stream(),
                       ing.AIRPORT_PAIRS)
-    return _publish_running(spark, run, fl.arrivals_by_airport(pairs)).read()
+    return _publish_running(spark, job, fl.arrivals_by_airport(pairs)).read()
 
 
-def stream_endpoint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_endpoint_counts(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """All-time requests per endpoint for endpoint sets too large to re-emit every
     batch: the aggregate runs in update mode, so a micro-batch carries only the
     endpoints it touched, and each is merged into the previous snapshot."""
-    run = run_folder(spark, "stream_endpoint_counts")
-    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    job = job.located(spark, "stream_endpoint_counts")
+    reqs = accepted_stream(job.feed(spark, tables_dir, "access_log_lines").stream(),
                      ing.ACCESS_LOG)
-    table = SnapshotTable(spark, f"{run}/endpoint_counts")
-    run_foreach_batch(wl.endpoint_counts(reqs), f"{run}/checkpoints/endpoint_counts",
-                      MergingPublisher(table, key=["endpoint"]), output_mode="update")
+    return _publish_updates(spark, job, wl.endpoint_counts(reqs), "endpoint", "endpoint_counts")
+
+
+def stream_requests_by_ip(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
+    """All-time requests per client address, merged like the endpoint counts."""
+    job = job.located(spark, "stream_requests_by_ip")
+    reqs = accepted_stream(job.feed(spark, tables_dir, "access_log_lines").stream(),
+                           ing.ACCESS_LOG)
+    return _publish_updates(spark, job, wl.requests_by_ip(reqs), "ip_address", "requests_by_ip")
+
+
+def _publish_updates(spark: SparkSession, job: Job, counts: DataFrame, key: str,
+                     name: str) -> DataFrame:
+    table = job.table(spark, name)
+    table.ensure(counts.schema)
+    run_foreach_batch(counts, job.checkpoint(name),
+                      MergingPublisher(table, key=[key], job=job.checkpoint(name)),
+                      output_mode="update", processing_time=job.interval)
     return table.read()
 
 
 def stream_approx_busiest_airports(spark: SparkSession, tables_dir: str,
-                                   k: int = fl.DEFAULT_K) -> DataFrame:
+                                   k: int = fl.DEFAULT_K, job: Job = Job()) -> DataFrame:
     """The 10 busiest origins estimated from a frequent-items sketch kept as the
     stream's only state row: state stays bounded however many airports appear."""
-    run = run_folder(spark, "stream_approx_busiest_airports")
-    pairs = accepted_stream(Replay(spark, tables_dir, "airport_pair_feed", run).land().stream(),
+    job = job.located(spark, "stream_approx_busiest_airports")
+    pairs = accepted_stream(job.feed(spark, tables_dir, "airport_pair_feed").stream(),
                       ing.AIRPORT_PAIRS)
-    return _publish_running(spark, run, sk.sketch_state(pairs, "origin"),
+    return _publish_running(spark, job, sk.sketch_state(pairs, "origin"),
                             lambda state: sk.top_from_state(state, "origin", k)).read()
 
 
 def stream_approx_top_endpoints(spark: SparkSession, tables_dir: str,
-                                k: int = wl.DEFAULT_K) -> DataFrame:
+                                k: int = wl.DEFAULT_K, job: Job = Job()) -> DataFrame:
     """The 10 most requested endpoints estimated from a frequent-items sketch kept
     as the stream's only state row, however many distinct endpoints appear."""
-    run = run_folder(spark, "stream_approx_top_endpoints")
-    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    job = job.located(spark, "stream_approx_top_endpoints")
+    reqs = accepted_stream(job.feed(spark, tables_dir, "access_log_lines").stream(),
                      ing.ACCESS_LOG)
-    return _publish_running(spark, run, sk.sketch_state(reqs, "endpoint"),
+    return _publish_running(spark, job, sk.sketch_state(reqs, "endpoint"),
                             lambda state: sk.top_from_state(state, "endpoint", k)).read()
 
 
-def stream_response_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_response_code_counts(spark: SparkSession, tables_dir: str,
+                                job: Job = Job()) -> DataFrame:
     """All-time requests per status code, published in full after every batch."""
-    run = run_folder(spark, "stream_response_code_counts")
-    reqs = accepted_stream(Replay(spark, tables_dir, "access_log_lines", run).land().stream(),
+    job = job.located(spark, "stream_response_code_counts")
+    reqs = accepted_stream(job.feed(spark, tables_dir, "access_log_lines").stream(),
                      ing.ACCESS_LOG)
-    return _publish_running(spark, run, wl.response_code_counts(reqs)).read()
+    return _publish_running(spark, job, wl.response_code_counts(reqs)).read()
 
 
-def legs_stream(replay: Replay, keep=()) -> DataFrame:
+def legs_stream(replay: Feed | Replay, keep=()) -> DataFrame:
     return accepted_stream(replay.stream(), ing.SCHEDULE, keep=keep)

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import ingest as ing
 from contrail.operators import weblogs as wl
-from contrail.sources.tables import read_feed
+from contrail.plans.landing import ingest_table
+from contrail.sources.tables import read_table
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted access log lines as typed request rows."""
-    return ing.ingest_access_log(read_feed(spark, tables_dir, "access_log_lines")).accepted
+    return ing.ingest_access_log(read_table(spark, tables_dir, "access_log_lines")).accepted
 
 
-def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests(spark, tables_dir)
+def ingest_access_log(spark: SparkSession, tables_dir: str, on_error: str = "drop",
+                      folder: str | None = None) -> DataFrame:
+    """Typed lines; see :func:`~contrail.plans.landing.ingest_table` for rejects."""
+    return ingest_table(spark, tables_dir, "access_log_lines", ing.ACCESS_LOG, on_error, folder)
 
 
 def content_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ A table is a folder; each publication writes a new subfolder
 committer marks it complete with a ``_SUCCESS`` file only when every task has
 committed. Readers open the newest version that has a complete attempt, so a reader
 never sees a half-written table, and publishing a version that is already complete
-is a no-op. A streaming sink that uses the batch id as the version is therefore
-idempotent: a batch delivered twice, after a crash or a restart, leaves the table
-unchanged, and a late re-delivery of an older batch cannot replace a newer
-snapshot. An attempt that died before committing is left where it is and ignored;
+is a no-op. A streaming sink labels its snapshots with its job and the batch id, which
+makes it idempotent: a batch delivered twice, after a crash or a restart, leaves the
+table unchanged, and a late re-delivery of an older batch cannot replace a newer
+snapshot. A job with a new checkpoint has a new label, so its batches replace what an
+earlier job published. An attempt that died before committing is left where it is and ignored;
 nothing is ever deleted.
 
 Folders are found with one Hadoop ``globStatus`` call, so the same code works on
@@ -17,6 +18,7 @@ HDFS, S3 or a local disk.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,10 @@ _ATTEMPT = "attempt="
 _WIDTH = 12
 
 
+def _job_label(job: str) -> str:
+    return "job" + hashlib.sha256(job.encode()).hexdigest()[:16]
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -65,24 +71,36 @@ class SnapshotTable:
         v = self.versions()
         return v[-1] if v else None
 
+    def job_batches(self, job: str) -> dict[int, int]:
+        """Published batch ids of a streaming job and their versions."""
+        prefix = f"{_ATTEMPT}{_job_label(job)}-"
+        found = ((attempt.rsplit("/", 1)[-1], version)
+                 for version, attempt in self._complete_attempts(f"{_PREFIX}*").items())
+        return {int(name[len(prefix):].split("-")[0]): version for name, version in found
+                if name.startswith(prefix)}
+
     # -- publishing and reading ----------------------------------------------
     def publish(self, df: DataFrame, version: int | None = None,
-                cluster_by: list[str] | None = None) -> int:
+                cluster_by: list[str] | None = None,
+                batch: tuple[str, int] | None = None) -> int:
         """Write ``df`` as ``version`` (default: one past the newest) and return
         the version. A version that is already complete is left as it is.
 
         ``cluster_by`` range-partitions and sorts the rows so that each file
         covers a narrow key range: lookups of one key prune files by their
-        min/max statistics, as a partition key would in a serving store."""
+        min/max statistics, as a partition key would in a serving store. ``batch`` names
+        the streaming job and batch id that the rows come from."""
         if version is None:
             latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
+            first = 1 if batch else 0  # version 0 is what a stream finds before its first batch
+            version = first if latest is None else latest + 1
         if self.is_complete(version):
             return version
         out = df
         if cluster_by:
             out = df.repartitionByRange(cluster_by[0]).sortWithinPartitions(*cluster_by)
-        attempt = f"{self.path(version)}/{_ATTEMPT}{uuid.uuid4().hex}"
+        label = f"{_job_label(batch[0])}-{batch[1]}-" if batch else ""
+        attempt = f"{self.path(version)}/{_ATTEMPT}{label}{uuid.uuid4().hex}"
         out.write.mode("errorifexists").parquet(attempt)
         return version
 
@@ -109,54 +127,59 @@ def drain(batch: DataFrame) -> None:
 
 
 class BatchPublisher:
-    """A ``foreachBatch`` function that publishes each micro-batch, transformed, as
-    the snapshot version ``batch_id + 1`` (version 0 is the empty table created
-    before the first batch). A batch id that is already published, or older than
-    the newest snapshot, is drained and not written again."""
+    """A ``foreachBatch`` function that publishes each micro-batch, transformed, as the
+    table's next snapshot. ``job`` identifies the checkpoint (its path will do): a batch
+    that this job has published, or one older than its newest, is drained and not written
+    again, while the first batch of a new checkpoint replaces the table's content."""
 
-    def __init__(self, table: SnapshotTable, transform=None, cluster_by=None):
+    def __init__(self, table: SnapshotTable, transform=None, cluster_by=None, job: str = ""):
         self.table = table
         self.transform = transform
         self.cluster_by = cluster_by
+        self.job = job
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        latest = self.table.latest_version()
-        if latest is not None and latest >= version:
+        if max(self.table.job_batches(self.job), default=-1) >= batch_id:
             drain(batch)
             return
         out = self.transform(batch) if self.transform else batch
-        self.table.publish(out, version=version, cluster_by=self.cluster_by)
+        self.table.publish(out, cluster_by=self.cluster_by, batch=(self.job, batch_id))
 
 
 class MergingPublisher:
     """A ``foreachBatch`` function for update-mode streams: each micro-batch holds
-    only the keys that changed, and the new snapshot is the previous one with those
+    only the keys that changed, and the new snapshot is the job's previous one with those
     keys replaced. The state store then emits changed keys only, which matters when
     the keys number in the millions. ``merge(previous, batch)`` may replace the
-    default key replacement (for example with a mergeable minimum)."""
+    default key replacement (for example with a mergeable minimum). The first batch of a
+    job (see :class:`BatchPublisher`) is merged into ``start``, if given."""
 
     def __init__(self, table: SnapshotTable, key: list[str] | None = None, merge=None,
-                 transform=None):
+                 transform=None, job: str = "", start: DataFrame | None = None):
         self.table = table
         self.key = key
         self.merge = merge
         self.transform = transform
+        self.job = job
+        self.start = start
 
     def _replace(self, previous: DataFrame, batch: DataFrame) -> DataFrame:
         kept = previous.join(batch.select(*self.key), on=self.key, how="left_anti")
         return kept.select(*batch.columns).unionByName(batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        latest = self.table.latest_version()
-        if latest is not None and latest >= version:
+        done = self.table.job_batches(self.job)
+        newest = max(done, default=-1)
+        if newest >= batch_id:
             drain(batch)
             return
+        # The rows are read twice, to drop their keys and to add them.
+        batch = batch.persist()
         rows = self.transform(batch) if self.transform else batch
-        if latest is None:
-            merged = self.merge(None, rows) if self.merge else rows
+        previous = self.table.read(done[newest]) if done else self.start
+        if self.merge:
+            merged = self.merge(previous, rows)
         else:
-            previous = self.table.read(latest)
-            merged = self.merge(previous, rows) if self.merge else self._replace(previous, rows)
-        self.table.publish(merged, version=version)
+            merged = rows if previous is None else self._replace(previous, rows)
+        self.table.publish(merged, batch=(self.job, batch_id))
+        batch.unpersist()

@@ -1,11 +1,11 @@
 """Replaying a table as a stream.
 
 Live input arrives from Kafka (:mod:`contrail.sources.feeds`) or as files landing in
-a folder. To run the streaming jobs over a table that already exists, for a
-backfill or a test, :func:`land_in_order` copies it into a landing folder as
+a folder. A table that already exists is streamed from its own files
+(:func:`table_stream`). Only a query with a watermark needs its rows in time order:
+for that, :func:`land_in_order` copies the table into a landing folder as
 consecutive slices of an ordering column (capture time), each slice written after
-the previous one and spread over the cluster's default parallelism (about that
-many files per slice). Spark's file source reads files oldest first, so
+the previous one. Spark's file source reads files oldest first, so
 :func:`replay_stream` delivers the slices in time order, in as many micro-batches
 as ``files_per_trigger`` asks for (by default about one slice per batch). Progress
 (which files were read) lives in the query's checkpoint, so a stopped replay
@@ -22,8 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from contrail.sources.tables import spread
-
 
 def slice_bounds(df: DataFrame, order_col: str, slices: int) -> list[int]:
     """Approximate ``slices``-quantiles of ``order_col`` as epoch microseconds."""
@@ -51,11 +49,13 @@ def longest_slice_seconds(bounds: list[int], lo: int | None, hi: int | None) ->
 
 
 def land_in_order(df: DataFrame, order_col: str, landing_dir: str, slices: int = 4,
-                  first: int = 0, last: int | None = None) -> list[int]:
+                  first: int = 0, last: int | None = None,
+                  bounds: list[int] | None = None) -> list[int]:
     """Append slices ``first .. last - 1`` of ``df`` (in ``order_col`` order) to
-    ``landing_dir``, one write per slice, and return the bounds used. Rows with a
-    null ordering value go to the first slice."""
-    bounds = slice_bounds(df, order_col, slices)
+    ``landing_dir``, one write per slice, and return the bounds used. Pass them when
+    landing further slices, so that no row falls between or into two. Rows with a null
+    ordering value go to the first slice."""
+    bounds = slice_bounds(df, order_col, slices) if bounds is None else bounds
     edges = [None, *bounds, None]
     last = len(edges) - 1 if last is None else last
     t = F.col(order_col)
@@ -68,7 +68,7 @@ def land_in_order(df: DataFrame, order_col: str, landing_dir: str, slices: int =
             cond = cond & (t < F.timestamp_micros(F.lit(hi)))
         if i == 0:
             cond = cond | t.isNull()
-        spread(df.where(cond)).write.mode("append").parquet(landing_dir)
+        df.where(cond).write.mode("append").parquet(landing_dir)
     return bounds
 
 
@@ -90,3 +90,13 @@ def text_file_stream(spark: SparkSession, folder: str,
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(folder)
+
+
+def table_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A parquet table's own files as a stream, oldest first; nothing is copied."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # Written as a pattern, because Spark streams a plain path only if it is a folder, while
+    # a small table may be a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -16,22 +16,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     the parquet scan (``ReadSchema`` and ``PushedFilters`` in the plan).
     """
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster before CPU-heavy per-row work.
-
-    Parsing runs as parallel as the scan, and a small table stored as one row group
-    scans as one task. When the scan has fewer partitions than the cluster's
-    default parallelism, the rows are redistributed round-robin (Spark sorts
-    before such a shuffle, so a retried task gets the same rows). A large input
-    already has at least that many splits and is returned unchanged."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw feed table, spread for parsing (see :func:`spread`)."""
-    return spread(read_table(spark, tables_dir, name))

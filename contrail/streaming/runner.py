@@ -54,6 +54,11 @@ def run_to_files(stream: DataFrame, checkpoint: str, path: str,
     return _finish(_trigger(writer, processing_time).start(), wait)
 
 
+def written_rows(stream: DataFrame, path: str) -> DataFrame:
+    """What :func:`run_to_files` wrote for ``stream``; no rows if it never had any."""
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+
+
 def run_to_console(stream: DataFrame, checkpoint: str, output_mode: str = "update",
                    rows: int = 10, processing_time: str | None = None, wait: bool = True):
     """Print up to ``rows`` rows of every micro-batch, for watching a job."""

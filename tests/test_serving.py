@@ -98,7 +98,7 @@ def test_merging_publisher_replaces_touched_keys_only(spark, scratch_dir):
     from contrail.sinks.snapshots import MergingPublisher
     table = SnapshotTable(spark, f"{scratch_dir}/counts")
     table.publish(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n bigint"), version=0)
-    publish = MergingPublisher(table, key=["k"])
+    publish = MergingPublisher(table, key=["k"], start=table.read())
     publish(spark.createDataFrame([("b", 5), ("c", 2)], "k string, n bigint"), 0)
     publish(spark.createDataFrame([("c", 3)], "k string, n bigint"), 1)
     publish(spark.createDataFrame([("a", 99)], "k string, n bigint"), 1)   # repeated batch id

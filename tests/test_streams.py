@@ -102,7 +102,7 @@ def test_replay_runs_several_batches(spark, sf01, scratch_dir):
     from contrail.operators import ingest as ing
     replay = st.Replay(spark, sf01, "airport_pair_feed", scratch_dir).land()
     pairs = ing.accepted_rows(ing.classify(replay.stream(), ing.AIRPORT_PAIRS), ing.AIRPORT_PAIRS)
-    table = st._publish_running(spark, scratch_dir, fl.departures_by_airport(pairs))
+    table = st._publish_running(spark, st.Job(scratch_dir, scratch_dir), fl.departures_by_airport(pairs))
     assert len(table.versions()) >= 3
     assert_same_rows(spark_rows(table.read()), spark_rows(fq.departures_by_airport(spark, sf01)))
 
@@ -119,6 +119,7 @@ def test_stream_response_codes_and_sketch_endpoints(spark, sf01):
 
 def test_board_job_runs_on_any_feed_stream(spark, sf01, scratch_dir):
     replay = st.Replay(spark, sf01, "flight_feed", scratch_dir).land()
-    job = sj.BoardJob(spark, lambda: replay.stream(), scratch_dir, "origin_airline")
+    job = sj.BoardJob(spark, st.Feed(lambda: replay.stream()), st.Job(scratch_dir, scratch_dir),
+                      "origin_airline")
     job.run_once()
     assert_same_rows(spark_rows(job.read()), spark_rows(sq.publish_origin_airline(spark, sf01)))
