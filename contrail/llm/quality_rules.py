@@ -133,6 +133,12 @@ def safe_cutoffs(measured: DataFrame, stratum_col: str, good_col: str, risk: flo
               .groupBy("stratum", "share", "level")
               .agg(F.count_if(F.col("good") == 1).alias("good"),
                    F.count_if(F.col("good") == 0).alias("bad")))
+    # Every step is tried, also those at which no document lies.
+    steps = counts.select("stratum", "share").distinct().select(
+        "stratum", "share", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(STEPS - 1).cast("long")))
+        .alias("level"), F.lit(0).cast("long").alias("good"), F.lit(0).cast("long").alias("bad"))
+    counts = counts.union(steps).groupBy("stratum", "share", "level").agg(
+        F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     group = Window.partitionBy("stratum", "share")
     above = group.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     tests = materialise(counts.select(
@@ -141,7 +147,8 @@ def safe_cutoffs(measured: DataFrame, stratum_col: str, good_col: str, risk: flo
         F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("caught")))
     strata = tests.agg(F.count_distinct(F.struct("stratum"))).first()[0] or 1
     allowed = (1 - confidence) / (strata * len(SHARES) * STEPS)
-    safe = (tests.filter((F.col("step") > 0) & (F.col("caught") > F.col("k")) & (F.col("k") < F.col("n") * rate))
+    safe = (tests.filter((F.col("step") > 0) & (F.col("caught") > F.col("k")))
+            .filter(F.col("k") < F.col("n") * rate)
             .filter(_at_most(F.col("k"), F.col("n"), rate) <= allowed))
     best = F.max(F.struct((F.col("caught") - F.col("k")).alias("gain"), "step"))
     return safe.groupBy("stratum", "share").agg(best.alias("best")).select(

@@ -123,7 +123,8 @@ def group_links(keys: np.ndarray, values: np.ndarray,
     shift = 1
     live = np.flatnonzero(keys[shift:] == keys[:-shift])
     while len(live):
-        near = live[np.bitwise_count(values[live] ^ values[live + shift]) <= max_distance]
+        differing = (values[live] ^ values[live + shift]).view(np.uint64)
+        near = live[np.bitwise_count(differing) <= max_distance]
         if len(near):
             left.append(near)
             right.append(near + shift)
