@@ -57,7 +57,7 @@ def land_in_order(df: DataFrame, order_col: str, landing_dir: str, slices: int =
     ordering value go to the first slice."""
     bounds = slice_bounds(df, order_col, slices) if bounds is None else bounds
     edges = [None, *bounds, None]
-    last = len(edges) - 1 if last is None else last
+    last = min(len(edges) - 1, slices if last is None else last)
     t = F.col(order_col)
     for i in range(first, last):
         lo, hi = edges[i], edges[i + 1]

@@ -100,3 +100,17 @@ def test_request_time(spark):
                                    ("07/Mar/2026:09:05:00 -0800",)], "t string")
     got = [r[0] for r in times.select(F.unix_seconds(lateness.request_time(F.col("t")))).collect()]
     assert got == [1772870700, None, 1772903100]
+
+
+def test_boards_of_single_intervals(spark, scratch_dir):
+    line = '2021,3,14,2021-03-14,"{}","KIX","{}",{},{}'
+    write_feed(spark, scratch_dir, "flight_feed",
+               [line.format("QQ", "OSL", "4.00", "1.00"), line.format("ZZ", "OSL", "2.00", "9.00")]
+               + [None] * 8 + [line.format("QQ", "OSL", "1.00", "3.00"),
+                               line.format("QQ", "BGO", "1.00", "5.00")])
+    board = stream_journeys.stream_destination_board_as_coded(spark, scratch_dir).orderBy("rank")
+    assert [(r.dest, r.n, r.avg_delay, r.batch_start.second) for r in board.collect()] == [
+        ("BGO", 1, 1.0, 10), ("OSL", 1, 1.0, 10), ("OSL", 2, 3.0, 0)]
+    routes = stream_journeys.stream_route_board_as_coded(spark, scratch_dir).orderBy("dest", "rank")
+    assert [(r.dest, r["rank"], r.carrier, r.avg_delay) for r in routes.collect()] == [
+        ("BGO", 1, "QQ", 5.0), ("OSL", 1, "QQ", 1.0), ("OSL", 2, "QQ", 3.0), ("OSL", 3, "ZZ", 9.0)]
