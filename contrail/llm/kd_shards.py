@@ -31,6 +31,11 @@ def text_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
+def _text_key(text: Column) -> Column:
+    """What equal texts have in common."""
+    return F.struct(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("length"))
+
+
 def _points(docs: DataFrame) -> DataFrame:
     """One row per text with its bytes and its coordinates, scaled to the widths of the
     dimensions over all texts."""
@@ -89,7 +94,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
             points.filter("shards > 1").groupBy("box", "shards")
             .agg(F.sum("bytes").alias("bytes"), widest.cast("int").alias("dimension"))
             .select("box", "dimension",
-                    (F.col("bytes") * F.floor(F.col("shards") / 2) / F.col("shards")).alias("goal")))
+                    (F.col("bytes") * F.floor(F.col("shards") / 2) / F.col("shards"))
+                    .alias("goal")))
         cuts = boxes.join(_medians(points, boxes), "box").select("box", "dimension", "cut")
         place = F.element_at(F.array(*(F.col(f"d{d}") for d in range(DIMENSIONS))),
                              F.col("dimension") + 1)
@@ -133,8 +139,7 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     text = F.coalesce(F.col(text_col), F.lit(""))
     narrow = materialise(docs.select(
         F.col(id_col), text_size(F.col(text_col)).alias("size"),
-        F.crc32(text).alias("text_crc32"), F.struct(F.xxhash64(text).alias("hash"),
-                                                    F.octet_length(text).alias("length")).alias("key"),
+        F.crc32(text).alias("text_crc32"), _text_key(text).alias("key"),
         F.col(lang_col).alias("lang"), F.col(source_col).alias("source")))
     if shards is None:
         total = narrow.agg(F.sum("size")).first()[0] or 0
@@ -150,7 +155,7 @@ def documents_in_shards(docs: DataFrame, shards: int, id_col: str = "doc_id",
     a shard."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = free_name(docs, "key_")
-    keyed = F.struct(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("length"))
+    keyed = _text_key(text)
     narrow = docs.select(keyed.alias("key"), text_size(F.col(text_col)).alias("size"),
                          F.col("lang"), F.col("source"))
     placed = assign_shards(narrow, shards).withColumnRenamed("key", key)

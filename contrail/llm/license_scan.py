@@ -136,8 +136,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
 
     def scan(batches):
         for batch in batches:
-            yield pd.DataFrame([(doc_id, *hit) for doc_id, text in zip(batch[id_col], batch[text_col])
-                                if text for hit in index.scan(text, min_coverage)], columns=columns)
+            rows = [(doc_id, *hit) for doc_id, text in zip(batch[id_col], batch[text_col])
+                    if text for hit in index.scan(text, min_coverage)]
+            yield pd.DataFrame(rows, columns=columns)
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInPandas(
         scan, f"`{id_col}` {id_type}, license string, coverage double, matched_words int, "

@@ -93,7 +93,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, id_col: str, size_col: str, s
     among the other sources by weight.
     """
     docs = sizes.select(F.col(id_col).alias("id"), F.col(size_col).alias("size"),
-                        F.col(source_col).alias("source"), length_class(F.col(size_col)).alias("span"))
+                        F.col(source_col).alias("source"),
+                        length_class(F.col(size_col)).alias("span"))
     classes = materialise(docs.groupBy("source", "span").agg(F.sum("size").alias("words")))
     sources = classes.groupBy("source").agg(F.sum("words").alias("source_size"))
     weighted = sources.alias("s").join(weights.alias("w"), F.expr("s.source <=> w.source")).select(
@@ -113,7 +114,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, id_col: str, size_col: str, s
         (F.col("words") * F.col("span")).alias("weight"), F.col("span").alias("order"))
     chances = materialise(
         capped_shares(levels.filter("cap > 0"), F.col("rest"), ["source"])
-        .select("source", "span", F.least(F.col("share") / F.col("cap"), F.lit(1.0)).alias("chance")))
+        .select("source", "span",
+                F.least(F.col("share") / F.col("cap"), F.lit(1.0)).alias("chance")))
     small = small_side(targets.select(F.col("source").alias("of"), "rest"))
     ranked = (docs.filter("size > 0").join(small, F.expr("source <=> of")).drop("of")
               .join(small_side(chances.withColumnsRenamed({"source": "of", "span": "at"})),

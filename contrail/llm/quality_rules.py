@@ -73,7 +73,8 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     step = step.withColumn(lines, F.filter(F.split(text, "\n"),
                                            lambda x: F.trim(x, F.lit(BLANKS)) != ""))
     values = {
-        "n_words": F.size(hashes), "word_chars": F.length(text) - F.regexp_count(text, F.lit(BLANK)),
+        "n_words": F.size(hashes),
+        "word_chars": F.length(text) - F.regexp_count(text, F.lit(BLANK)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(CAPITAL)),
         "n_lines": F.size(lines), "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -135,8 +136,8 @@ def safe_cutoffs(measured: DataFrame, stratum_col: str, good_col: str, risk: flo
                    F.count_if(F.col("good") == 0).alias("bad")))
     # Every step is tried, also those at which no document lies.
     steps = counts.select("stratum", "share").distinct().select(
-        "stratum", "share", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(STEPS - 1).cast("long")))
-        .alias("level"), F.lit(0).cast("long").alias("good"), F.lit(0).cast("long").alias("bad"))
+        "stratum", "share", F.explode(F.expr(f"sequence(1L, {STEPS - 1}L)")).alias("level"),
+        F.expr("0L as good"), F.expr("0L as bad"))
     counts = counts.union(steps).groupBy("stratum", "share", "level").agg(
         F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     group = Window.partitionBy("stratum", "share")
@@ -203,7 +204,7 @@ def drop_rejected(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     narrow = measure(docs.select(id_col, stratum_col, F.col(text_col).alias("text"))).drop("text")
     cutoffs = learn_cutoffs(narrow, labels, id_col, stratum_col, good_col)
     row = free_name(docs, "row_")
-    judged = judge(measure(docs.select(F.struct("*").alias(row), F.col(stratum_col).alias("stratum"),
-                                       F.col(text_col).alias("text")), "text"),
-                   cutoffs, "stratum")
+    rows = docs.select(F.struct("*").alias(row), F.col(stratum_col).alias("stratum"),
+                       F.col(text_col).alias("text"))
+    judged = judge(measure(rows, "text"), cutoffs, "stratum")
     return judged.filter("kept").select(f"{row}.*")

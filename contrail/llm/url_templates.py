@@ -96,7 +96,8 @@ def branch_purity(labelled: DataFrame) -> DataFrame:
         (F.col("all_bad") + PRIOR * everywhere) / (F.col("all_bad") + F.col("all_good") + PRIOR))
         .alias("elsewhere"))
     depth = F.size(F.split("template", "/"))
-    n, share = F.col("good") + F.col("bad"), (F.col("bad") + 0.5) / (F.col("good") + F.col("bad") + 1)
+    n = F.col("good") + F.col("bad")
+    share = (F.col("bad") + 0.5) / (n + 1)
     rows = labelled.withColumns({"depth": depth, "n": n, "bad_share": share}).filter("n > 0")
     order = Window.partitionBy("host", "depth").orderBy("bad_share", "template")
     before_n, before = F.lag("n").over(order), F.lag("bad_share").over(order)
@@ -137,5 +138,5 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     judged = templates.join(branch_purity(labelled), ["host", "template"])
     return rows.join(judged, ["host", "path"]).select(
         id_col, "host", "path", "match.rule",
-        F.coalesce("match.verdict", F.when(F.col("purity") > max_purity, "block").otherwise("allow"))
-        .alias("verdict"), "template", "purity")
+        F.coalesce("match.verdict", F.when(F.col("purity") > max_purity, "block")
+                   .otherwise("allow")).alias("verdict"), "template", "purity")

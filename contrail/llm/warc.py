@@ -55,10 +55,14 @@ def _record(payload: Column, original: Column) -> Column:
               f"{line}WARC-Refers-To: <urn:page:"), original.cast("string"),
         F.lit(f">{line}"))).otherwise("")
     head = F.concat(
-        F.lit(f"WARC/1.1{line}WARC-Type: "), F.when(original.isNull(), "response").otherwise("revisit"),
-        F.lit(f"{line}WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
+        F.lit(f"WARC/1.1{line}WARC-Type: "),
+        F.when(original.isNull(), "response").otherwise("revisit"),
+        F.lit(f"{line}WARC-Record-ID: <urn:page:"),
+        F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">{line}WARC-Target-URI: "), F.coalesce(_header_value(F.col("url")), F.lit("")),
-        F.lit(f"{line}WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit(f"{line}WARC-Date: "),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                      "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit(line), revisit, F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit(f"{line}WARC-Block-Digest: sha1:"), digest(block),
         F.lit(f"{line}Content-Type: application/http; msgtype=response{line}Content-Length: "),
