@@ -87,6 +87,40 @@ def delay_board(stats: DataFrame, group: list[str], member: str,
     return ranked.select(*group, "rank", member, "n", "avg_delay")
 
 
+def with_rankings(stats: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The first k members of each ``ranking``: ``ranking, rank, member, n, avg_delay``.
+    Rankings with a mean delay go by it, the others by descending ``n``; ties by member."""
+    order = [F.col("avg_delay"), F.when(F.col("avg_delay").isNull(), -F.col("n")), F.col("member")]
+    return top_k_per_group(stats, ["ranking"], order, k).select(
+        "ranking", "rank", "member", "n", "avg_delay")
+
+
+def add_delays(totals: DataFrame, ontime: DataFrame) -> DataFrame:
+    """``origin, carrier, n, total``: earlier exact sums of departure delay plus new rows."""
+    new = sum_count(ontime, ["origin", "carrier"], {"total": "dep_delay"})
+    return totals.unionByName(new).groupBy("origin", "carrier").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("total").cast("decimal(28,6)")).cast("decimal(28,6)").alias("total"))
+
+
+def board_of_totals(totals: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The carriers-per-origin board of :func:`add_delays`."""
+    return delay_board(totals.withColumn("avg_delay", mean("total")), ["origin"], "carrier", k)
+
+
+def board_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Carriers whose place on an origin's board differs: ``entered``, ``left`` or ``moved``."""
+    old, new = (board.select("origin", "carrier", F.col("rank").alias(f"{age}_rank"),
+                             F.col("avg_delay").alias(f"{age}_avg_delay"))
+                for board, age in ((before, "old"), (after, "new")))
+    change = (F.when(F.col("old_rank").isNull(), "entered")
+              .when(F.col("new_rank").isNull(), "left").otherwise("moved"))
+    return (old.join(new, ["origin", "carrier"], "full_outer")
+            .where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+            .select("origin", "carrier", change.alias("change"), "old_rank", "new_rank",
+                    "old_avg_delay", "new_avg_delay"))
+
+
 def all_boards(ontime: DataFrame, k: int = DEFAULT_K) -> dict[str, DataFrame]:
     """The three delay boards from one aggregate at the finest grain.
 

@@ -159,7 +159,7 @@ def drop_header_lines(feed: DataFrame, token: str = HEADER_TOKEN,
     return feed.where(value.isNotNull() & ~value.contains(token)).select(id_col, "value")
 
 
-def write_classified(classified: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_classified(classified: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write accepted rows and rejects of a feed in one pass, partitioned by status."""
     classified.write.mode(mode).partitionBy("status").parquet(path)
 

@@ -186,7 +186,18 @@ def all_flight_boards(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_
 def capture_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and topic (for logs, per server), how long after the event its record was
     captured, in seconds: the basis for choosing a stream's watermark delay."""
-    return lt.capture_lateness(*(read_table(spark, tables_dir, t) for t in (
+    return lt.capture_lateness(_event_times(spark, tables_dir))
+
+
+def watermark_loss_profile(spark: SparkSession, tables_dir: str,
+                           delay_hours: tuple[int, ...] = (1, 24, 168, 720)) -> DataFrame:
+    """Per feed and candidate watermark delay, how many records a stream with that delay
+    would drop as too late."""
+    return lt.watermark_losses(_event_times(spark, tables_dir), delay_hours)
+
+
+def _event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lt.event_times(*(read_table(spark, tables_dir, t) for t in (
         "flight_feed", "schedule_feed", "access_log_lines")))
 
 

@@ -228,3 +228,35 @@ SELECT carrier, CAST(date_trunc('week', flight_date) AS DATE) AS week_start, cou
        sum(arr_delay) / count(*) AS avg_delay
 FROM ontime GROUP BY carrier, week_start
 """
+
+# The busiest airports and the most punctual carriers in one table.
+LIVE_RANKINGS = f"""
+SELECT direction AS ranking, rank, airport AS member, n, CAST(NULL AS DOUBLE) AS avg_delay
+FROM ({BUSIEST_AIRPORTS_JOB})
+UNION ALL
+SELECT 'ontime_carriers', rank, carrier, n, avg_delay FROM ({ONTIME_CARRIERS_JOB})
+"""
+
+# Day by day, the carriers whose place on an origin's board of all earlier records differs
+# from the day before.
+BOARD_CHANGES = ONTIME_CTE + """
+, captured AS (SELECT DISTINCT msg_id, CAST(ingested_at AS DATE) AS day FROM flight_feed)
+, rows AS (SELECT day, origin, carrier, CAST(dep_delay AS DECIMAL(18,6)) AS delay
+           FROM ontime JOIN captured USING (msg_id))
+, days AS (SELECT day, row_number() OVER (ORDER BY day) AS number
+           FROM (SELECT DISTINCT day FROM captured))
+, means AS (SELECT number, origin, carrier, CAST(sum(delay) AS DOUBLE) / count(*) AS avg_delay
+            FROM days JOIN rows ON rows.day <= days.day GROUP BY number, origin, carrier)
+, board AS (SELECT *, CAST(row_number() OVER (PARTITION BY number, origin
+                                              ORDER BY avg_delay, carrier) AS INTEGER) AS rank
+            FROM means QUALIFY rank <= 10)
+, before AS (SELECT number + 1 AS number, origin, carrier, rank, avg_delay FROM board
+             WHERE number < (SELECT max(number) FROM days))
+SELECT day AS capture_day, origin, carrier,
+       CASE WHEN b.rank IS NULL THEN 'entered' WHEN a.rank IS NULL THEN 'left' ELSE 'moved' END
+         AS change,
+       b.rank AS old_rank, a.rank AS new_rank, b.avg_delay AS old_avg_delay,
+       a.avg_delay AS new_avg_delay
+FROM before b FULL JOIN board a USING (number, origin, carrier) JOIN days USING (number)
+WHERE b.rank IS DISTINCT FROM a.rank
+"""

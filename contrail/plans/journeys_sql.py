@@ -122,3 +122,13 @@ SELECT coalesce(s.hub, e.hub) AS hub, CAST(coalesce(s.day, e.day) AS DATE) AS da
        coalesce(first_legs, 0) * coalesce(second_legs, 0) AS pairs
 FROM starts s FULL OUTER JOIN ends e ON s.hub = e.hub AND CAST(s.day AS DATE) = e.day
 """
+
+# Per trip and start date the least delayed flight of each leg.
+TRIP_PLANNER = LEGS_CTE + _DOC + """
+SELECT origin, hub, dest, CAST(date1 AS DATE) AS date1, CAST(date2 AS DATE) AS date2,
+       carrier1, dep_minute1, carrier2, dep_minute2,
+       CAST(arr_delay1 AS BIGINT) + arr_delay2 AS delay
+FROM conn
+QUALIFY row_number() OVER (PARTITION BY origin, hub, dest, date1
+  ORDER BY arr_delay1, dep_minute1, carrier1, arr_delay2, dep_minute2, carrier2) = 1
+"""

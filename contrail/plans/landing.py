@@ -13,12 +13,17 @@ from contrail.sources.tables import read_table
 def ingest_once(spark: SparkSession, feed: DataFrame, fmt: ing.LineFormat, run: str) -> DataFrame:
     """Write the classified feed (raw line kept only for rejects) and return its
     accepted rows read back."""
-    classified = ing.classify(feed, fmt)
+    return store_classified(spark, ing.classify(feed, fmt), run).select(fmt.id_col, *fmt.columns)
+
+
+def store_classified(spark: SparkSession, classified: DataFrame, run: str) -> DataFrame:
+    """Write an already classified feed like :func:`ingest_once` and return its accepted
+    rows with all their columns."""
     slim = classified.where(F.col("status") != ing.HEADER).withColumn(
         "value", F.when(F.col("status") == ing.REJECTED, F.col("value")))
     ing.write_classified(slim, f"{run}/classified")
     stored = spark.read.schema(slim.schema).parquet(f"{run}/classified")
-    return stored.where(F.col("status") == ing.ACCEPTED).select(fmt.id_col, *fmt.columns)
+    return stored.where(F.col("status") == ing.ACCEPTED)
 
 
 def rejects(spark: SparkSession, run: str, id_col: str = "msg_id") -> DataFrame:

@@ -5,13 +5,18 @@ and progress in checkpoints. Each takes ``(spark, tables_dir)`` and, optionally,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import flights as fl
 from contrail.operators import ingest as ing
 from contrail.operators import journeys as jr
+from contrail.operators import traffic as tr
 from contrail.operators import weblogs as wl
+from contrail.operators.aggregate import exact, mean
 from contrail.plans.streams import Feed, Job, Replay, legs_stream
 from contrail.sinks import serving as sv
 from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, drain
@@ -222,3 +227,61 @@ def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = J
                              output_mode="append", processing_time=job.interval, wait=False)
     await_all(main, rejects)
     return serving.read().orderBy(*sv.CLUSTERING["route_schedule"])
+
+
+# -- rankings and traffic --------------------------------------------------
+
+def live_rankings_job(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_K,
+                      job: Job = Job(),
+                      ontime_source: Callable[[], DataFrame] | None = None) -> DataFrame:
+    """The busiest airports by departures and by arrivals and the most punctual carriers,
+    all published to the table ``rankings`` after every batch.
+
+    Both feeds run through one aggregate, whose state is a row per airport and carrier.
+    ``job.source`` streams the route feed and ``ontime_source`` the on-time feed."""
+    job = job.located(spark, "live_rankings_job")
+    routes = job.feed(spark, tables_dir, "airport_pair_feed")
+    flights = replace(job, source=ontime_source).feed(spark, tables_dir, "flight_feed")
+    feeds = ((routes, ing.AIRPORT_PAIRS), (flights, ing.ONTIME_STRICT_CARRIER))
+    rejects = [run_to_files(ing.rejected_rows(ing.classify(feed.stream(), fmt), fmt),
+                            job.checkpoint(f"rejects_{fmt.name}"), f"{job.folder}/rejects/{fmt.name}",
+                            processing_time=job.interval, wait=False) for feed, fmt in feeds]
+    pairs, ontime = (ing.accepted_rows(ing.classify(feed.stream(), fmt), fmt)
+                     for feed, fmt in feeds)
+    ends = F.array(F.struct(F.lit("departures").alias("ranking"), F.col("origin").alias("member")),
+                   F.struct(F.lit("arrivals").alias("ranking"), F.col("dest").alias("member")))
+    entries = pairs.select(F.inline(ends)).withColumn(
+        "delay", F.lit(None).cast("decimal(18,6)")).unionByName(ontime.select(
+            F.lit("ontime_carriers").alias("ranking"), F.col("carrier").alias("member"),
+            exact("arr_delay").alias("delay")))
+    totals = entries.groupBy("ranking", "member").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("delay").alias("sum_delay"))
+    table = job.table(spark, "rankings")
+    publish = BatchPublisher(table, lambda t: fl.with_rankings(t.withColumn("avg_delay", mean()), k),
+                             job=job.checkpoint("rankings"))
+    main = run_foreach_batch(totals, job.checkpoint("rankings"), publish, output_mode="complete",
+                             processing_time=job.interval, wait=False)
+    await_all(main, *rejects)
+    return table.read()
+
+
+def traffic_monitor_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
+    """Requests, server errors, bytes and distinct clients per web server and hour of
+    request, published to the table ``traffic`` after every batch.
+
+    The state is a row per server, hour and client, so that clients are counted exactly and
+    a late line corrects its hour however old that is. Rejected lines, those without a real
+    time among them, are appended to ``rejects``."""
+    job = job.located(spark, "traffic_monitor_job")
+    feed = job.feed(spark, tables_dir, "access_log_lines")
+    rejects = run_to_files(ing.rejected_rows(tr.classify_timed(feed.stream()), ing.ACCESS_LOG),
+                           job.checkpoint("rejects"), f"{job.folder}/rejects",
+                           processing_time=job.interval, wait=False)
+    requests = tr.classify_timed(feed.stream()).where(F.col("status") == ing.ACCEPTED)
+    table = job.table(spark, "traffic")
+    main = run_foreach_batch(tr.client_hours(requests), job.checkpoint("traffic"),
+                             BatchPublisher(table, tr.hourly_traffic, ["server", "hour"],
+                                            job.checkpoint("traffic")),
+                             output_mode="complete", processing_time=job.interval, wait=False)
+    await_all(main, rejects)
+    return table.read()

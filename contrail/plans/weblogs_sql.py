@@ -57,3 +57,30 @@ FROM requests GROUP BY endpoint ORDER BY rank LIMIT 10
 
 TOP_ENDPOINTS = _top_endpoints("DESC")
 TOP_ENDPOINTS_AS_CODED = _top_endpoints("ASC")
+
+# Requests whose time exists.
+_TIMED_CTE = REQUESTS_CTE + """
+, servers AS (SELECT DISTINCT line_id, server FROM access_log_lines)
+, timed AS (SELECT *, TRY_STRPTIME(date_time, '%d/%b/%Y:%H:%M:%S %z') AS sent_at
+            FROM requests JOIN servers USING (line_id) WHERE sent_at IS NOT NULL)
+"""
+
+# Traffic per server and hour of request.
+HOURLY_TRAFFIC = _TIMED_CTE + """
+SELECT server, date_trunc('hour', sent_at) AS hour, count(*) AS n,
+       count(*) FILTER (WHERE response_code BETWEEN 500 AND 599) AS n_errors,
+       CAST(sum(content_size) AS DECIMAL(38,0)) AS bytes, count(DISTINCT ip_address) AS n_clients
+FROM timed GROUP BY ALL
+"""
+
+# Visits per client, ended by a pause of more than 30 minutes.
+CLIENT_SESSIONS = _TIMED_CTE + """
+, marked AS (SELECT *, coalesce(sent_at - lag(sent_at) OVER client > INTERVAL 30 MINUTE, true) AS begins
+             FROM timed WINDOW client AS (PARTITION BY ip_address ORDER BY sent_at))
+, numbered AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (
+                 PARTITION BY ip_address ORDER BY sent_at ROWS UNBOUNDED PRECEDING) AS visit
+               FROM marked)
+SELECT ip_address, min(sent_at) AS session_start, max(sent_at) AS session_end, count(*) AS n,
+       count(DISTINCT endpoint) AS n_endpoints, CAST(sum(content_size) AS DECIMAL(38,0)) AS bytes
+FROM numbered GROUP BY ip_address, visit
+"""

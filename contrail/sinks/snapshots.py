@@ -118,6 +118,10 @@ class SnapshotTable:
         chosen = max(attempts) if version is None else version
         return self.spark.read.parquet(attempts[chosen])
 
+    def read_all(self) -> DataFrame:
+        """All complete versions together, for a table to which each version adds rows."""
+        return self.spark.read.parquet(*self._complete_attempts(f"{_PREFIX}*").values())
+
 
 def drain(batch: DataFrame) -> None:
     """Process a micro-batch without writing it anywhere. A stateful query commits
