@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import materialise
+from contrail.llm.common import materialise, small_side
 
 DEPTH = 4  # segments with an own level in the tree; deeper ones are one last segment
 PRIOR = 5.0  # labelled pages that the smoothing weighs
@@ -63,13 +63,15 @@ def path_templates(pages: DataFrame) -> DataFrame:
     for depth in range(DEPTH + 1):
         rows = rows.withColumn("segment", F.get("segments", F.lit(depth)))
         children = rows.filter("segment is not null").groupBy(*same).agg(F.sum("n").alias("n_here"))
-        siblings = Window.partitionBy(*branch)
-        varies = ((F.sum("n_here").over(siblings) < 3 * F.count(F.lit(1)).over(siblings))
-                  & (2 * F.col("n_here") <= F.greatest(
-                      F.sum("n_here").over(siblings), F.lit(3)))
-                  & (F.col("hosts") < 3))
         hosts = children.groupBy("template", "segment").agg(F.count(F.lit(1)).alias("hosts"))
-        children = children.join(hosts, ["template", "segment"])
+        # A branch may have very many segments, so its sums are joined, not taken in a window.
+        # Written out, since Spark splits a skewed join only right after a shuffle.
+        branches = small_side(materialise(children.groupBy(*branch).agg(
+            F.sum("n_here").alias("n_branch"), F.count(F.lit(1)).alias("n_segments"))))
+        varies = ((F.col("n_branch") < 3 * F.col("n_segments"))
+                  & (2 * F.col("n_here") <= F.greatest("n_branch", F.lit(3)))
+                  & (F.col("hosts") < 3))
+        children = children.join(branches, branch).join(hosts, ["template", "segment"])
         children = children.select(*same, F.when(varies, WILDCARD).otherwise(F.col("segment"))
                                    .alias("step"))
         # Written out level by level: each level reads the one before it twice.
