@@ -6,15 +6,17 @@ automaton of all pieces scans each document once; around every piece found, the
 bit-parallel edit distance of Myers checks the whole item. Both sides are compared as
 small letters and digits with single blanks between words.
 
-The number of pieces is a power of two. If n neighbouring pieces hold fewer than n edits
-together, so does one half of them with n / 2. A piece found by chance therefore fails
-already with its neighbour, and the whole item is compared only where it nearly fits.
+If n neighbouring pieces hold fewer than n edits together and are cut in two, one part
+holds fewer edits than it has pieces. So the whole item is halved again and again, and a
+piece found by chance fails already with its neighbours; the whole item is compared only
+where it nearly fits.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import cache
 
 import ahocorasick
 import pandas as pd
@@ -52,30 +54,46 @@ def edit_ends(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     return best if best[0] <= budget else None
 
 
+@cache
+def neighbours(pieces: int) -> list[list[tuple[int, int]]]:
+    """For each of ``pieces`` pieces the ranges (first, end) that hold it when all are halved
+    down to single ones: the smallest first, without the piece alone and without all."""
+    held: list[list[tuple[int, int]]] = [[] for _ in range(pieces)]
+    ranges = [(0, pieces)]
+    for first, end in ranges:
+        if end - first > 1:
+            middle = (first + end) // 2
+            ranges += [(first, middle), (middle, end)]
+            for piece in range(first, end) if end - first < pieces else ():
+                held[piece].insert(0, (first, end))
+    return held
+
+
 @dataclass
 class Item:
     item_id: object
     text: str
     cuts: list[int]  # where its pieces begin, and its end
 
-    def near(self, text: str, found_at: int, piece: int, pieces: int) -> tuple[int, int]:
-        """Where ``pieces`` neighbouring pieces could lie in ``text``, given that number
-        ``piece`` of the item is found at ``found_at``."""
-        first = piece // pieces * pieces
-        start = found_at - (self.cuts[piece] - self.cuts[first]) - pieces + 1
-        stop = found_at + self.cuts[first + pieces] - self.cuts[piece] + pieces - 1
+    @property
+    def pieces(self) -> int:
+        return len(self.cuts) - 1
+
+    def near(self, text: str, found_at: int, piece: int, first: int, end: int) -> tuple[int, int]:
+        """Where the pieces from ``first`` to before ``end`` could lie in ``text``, given
+        that number ``piece`` of the item is found at ``found_at``."""
+        edits = end - first - 1
+        start = found_at - (self.cuts[piece] - self.cuts[first]) - edits
+        stop = found_at + self.cuts[end] - self.cuts[piece] + edits
         return max(0, start), min(stop, len(text))
 
     def fits(self, text: str, found_at: int, piece: int) -> bool:
         """Whether the pieces around one that was found allow the whole item there."""
-        pieces = 2
-        while pieces < len(self.cuts) - 1:
-            first = piece // pieces * pieces
-            part = self.text[self.cuts[first]:self.cuts[first + pieces]]
-            start, stop = self.near(text, found_at, piece, pieces)
-            if not edit_ends(part, text[start:stop], pieces - 1):
+        for first, end in neighbours(self.pieces)[piece]:
+            part = self.text[self.cuts[first]:self.cuts[end]]
+            start, stop = self.near(text, found_at, piece, first, end)
+            if not edit_ends(part, text[start:stop], end - first - 1):
                 return False
-            pieces *= 2
         return True
 
 
@@ -94,8 +112,7 @@ class ItemIndex:
             text = plain(text or "")
             if len(text) < min_chars:
                 continue
-            most = min(int(len(text) * error_rate) + 1, len(text) // min_piece)
-            pieces = 1 << max(0, most.bit_length() - 1)
+            pieces = max(1, min(int(len(text) * error_rate) + 1, len(text) // min_piece))
             cuts = [len(text) * i // pieces for i in range(pieces + 1)]
             for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                 index.pieces[text[start:end]].append((len(index.items), piece))
@@ -116,7 +133,7 @@ class ItemIndex:
             found_at = end + 1 - length
             for number, piece in places:
                 item, spans = self.items[number], windows[number]
-                start, stop = item.near(text, found_at, piece, len(item.cuts) - 1)
+                start, stop = item.near(text, found_at, piece, 0, item.pieces)
                 if spans and spans[-1][0] <= start and stop <= spans[-1][1]:
                     continue
                 if item.fits(text, found_at, piece):
@@ -128,7 +145,7 @@ class ItemIndex:
         for number, spans in windows.items():
             item = self.items[number]
             hits = [(*hit, start) for start, stop in spans
-                    if (hit := edit_ends(item.text, text[start:stop], len(item.cuts) - 2))]
+                    if (hit := edit_ends(item.text, text[start:stop], item.pieces - 1))]
             if hits:
                 edits, end, start = min(hits)
                 back = edit_ends(item.text[::-1], text[start:start + end][::-1], edits)
@@ -142,10 +159,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                min_chars: int = 40, items_per_scan: int = 20_000) -> DataFrame:
     """One row per document and item that occurs in it within the item's edit budget.
 
-    An item is cut into the largest power of two of pieces that keeps the budget, one
-    edit less, within ``error_rate`` of its characters and pieces at ``min_piece`` or
-    more characters. ``match_start`` and ``match_end`` count characters of
-    the plain form of the text (see :func:`plain`) at the closest occurrence. Items of
+    The budget is ``error_rate`` of the item's characters, but so few edits that the item
+    can be cut into one piece more, each of ``min_piece`` or more characters.
+    ``match_start`` and ``match_end`` count characters of the plain form of the text (see :func:`plain`) at the closest occurrence. Items of
     fewer than ``min_chars`` plain characters, null ones among them, say too little to
     tell a copy from chance and match nothing. Null and blank texts match nothing.
     Repeated document rows give repeated matches; equal items are each reported.

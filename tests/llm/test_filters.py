@@ -100,6 +100,21 @@ def test_items_within_the_budget_are_found(spark):
     assert dc.find_items(odd.limit(0), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [8, 15, 33, 68])
+def test_the_whole_edit_budget_counts(count):
+    rng = random.Random(count)
+    item = dc.plain(words(count, count))
+    budget = min(int(len(item) * 0.08), len(item) // 12 - 1)
+    index = dc.ItemIndex.of([(1, item)], error_rate=0.08, min_piece=12, min_chars=40)
+    automaton = index.automaton()
+    for _ in range(60):
+        text = list(item)
+        for at in sorted(rng.sample(range(1, len(item) - 1), budget), reverse=True):
+            text[at:at + 1] = rng.choice(["", "x", text[at] + "y"])
+        found = index.matches(automaton, f"{dc.plain(words(1, 50))}{''.join(text)}{words(2, 50)} ")
+        assert [(f[0], f[1] <= budget) for f in found] == [(1, True)]
+
+
 def test_licence_notices(spark):
     rows = [(1, f"{words(1, 30)} Licensed under the Apache License, Version 2.0. {words(2, 9)}"),
             (2, "licensed under the big Apache License version 2.0"), (3, "the MIT building"),
