@@ -4,11 +4,17 @@ Every document is measured: its words, symbols, repeated lines and repeated pass
 A few shares made from these measures rise in bad text. For each share and stratum a
 cutoff is chosen on labelled documents, so that with high confidence the rules together
 reject at most a stated share of the stratum's good documents. The guarantee comes from
-the exact binomial distribution, corrected for all cutoffs, shares and strata tried.
+the exact binomial distribution, applied to what all cutoffs of a stratum reject together.
+
+Lowering one cutoff while the others stay never rejects less. In such a series the highest
+unsafe cutoff decides: if it fails the test, so do all below it. A series therefore counts
+as one test, however many cutoffs it has; the correction is for all series and strata.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,45 +121,69 @@ def safe_cutoffs(measured: DataFrame, stratum_col: str, good_col: str, risk: flo
                  confidence: float = 0.95) -> DataFrame:
     """Per stratum and share the cutoff above which documents are rejected.
 
-    ``measured`` holds labelled documents with ``measures`` and a 0/1 label. A cutoff is
-    safe if seeing as few rejected good documents as its holdout shows would be unlikely
-    at a true rate of ``risk`` / shares: less likely than ``1 - confidence`` divided by
-    all tests made. Of the safe ones, that with the best balance of rejected bad over
-    rejected good documents is taken, the highest if several are. A stratum with too few
-    labels to prove anything, or a share that tells nothing, gets no row. Returns
-    ``stratum``, ``share``, ``cutoff``. Documents without a label are ignored.
+    ``measured`` holds labelled documents with ``measures`` and a 0/1 label. The cutoffs of
+    a stratum are safe if seeing as few good documents rejected by all of them together
+    would be unlikely at a true rate of ``risk``: less likely than ``1 - confidence``
+    divided by all series tested. Rules of one cutoff form few series and need few labels
+    (140 good ones in each of four strata), rules of more cutoffs need more.
+
+    For each number of cutoffs a rule is built step by step: of the safe cutoffs, that with
+    the best balance of further bad over further good documents rejected is added, the
+    highest if several are. Each step may use up only its part of the good documents that
+    the rule can afford to reject. The rule with the best balance is taken. A stratum with
+    too few labels to prove anything, or a share that tells nothing more, gets no row.
+    Returns ``stratum``, ``share``, ``cutoff``. Documents without a label are ignored.
     """
-    rate = risk / len(SHARES)
-    m = F.col("measures")
-    shares = F.array(*(F.struct(F.lit(name).alias("share"),
-                                F.ceil(_share(m, part, whole) * STEPS).alias("level"))
-                       for name, part, whole in SHARES))
-    counts = (measured.filter(F.col(good_col).isNotNull() & ~base_failed(m))
-              .select(F.col(stratum_col).alias("stratum"), F.col(good_col).alias("good"),
-                      F.inline(shares))
-              .groupBy("stratum", "share", "level")
-              .agg(F.count_if(F.col("good") == 1).alias("good"),
-                   F.count_if(F.col("good") == 0).alias("bad")))
-    # Every step is tried, also those at which no document lies.
-    steps = counts.select("stratum", "share").distinct().select(
-        "stratum", "share", F.explode(F.expr(f"sequence(1L, {STEPS - 1}L)")).alias("level"),
-        F.expr("0L as good"), F.expr("0L as bad"))
-    counts = counts.union(steps).groupBy("stratum", "share", "level").agg(
-        F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    group = Window.partitionBy("stratum", "share")
-    above = group.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
-    tests = materialise(counts.select(
-        "stratum", "share", F.col("level").alias("step"), F.sum("good").over(group).alias("n"),
-        F.coalesce(F.sum("good").over(above), F.lit(0)).alias("k"),
-        F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("caught")))
-    strata = tests.agg(F.count_distinct(F.struct("stratum"))).first()[0] or 1
-    allowed = (1 - confidence) / (strata * len(SHARES) * STEPS)
-    safe = (tests.filter((F.col("step") > 0) & (F.col("caught") > F.col("k")))
-            .filter(F.col("k") < F.col("n") * rate)
-            .filter(_at_most(F.col("k"), F.col("n"), rate) <= allowed))
-    best = F.max(F.struct((F.col("caught") - F.col("k")).alias("gain"), "step"))
-    return safe.groupBy("stratum", "share").agg(best.alias("best")).select(
-        "stratum", "share", (F.col("best.step") / STEPS).alias("cutoff"))
+    m, good = F.col("measures"), F.col(good_col)
+    levels = F.array(*(F.ceil(_share(m, part, whole) * STEPS) for _, part, whole in SHARES))
+    counts = materialise(measured.filter(good.isNotNull() & ~base_failed(m)).groupBy(
+        F.col(stratum_col).alias("stratum"), levels.alias("levels")).agg(
+        F.count_if(good == 1).alias("good"), F.count_if(good == 0).alias("bad")))
+    strata = counts.select("stratum").distinct().count() or 1
+    sizes = range(1, len(SHARES) + 1)
+    # A series: the shares with a cutoff, and where all of these but one stand.
+    allowed = F.element_at(F.array(*(
+        F.lit((1 - confidence) / (strata * len(sizes) * math.comb(len(SHARES), size)
+                                  * STEPS ** (size - 1))) for size in sizes)), F.col("size"))
+    # ``n`` good documents in the stratum, ``lost`` of them to the cutoffs so far.
+    # Counted before the rows are repeated for each size of rule.
+    rows = counts.withColumns({"n": F.sum("good").over(Window.partitionBy("stratum")),
+                               "lost": F.lit(0).cast("long")})
+    rows = rows.withColumn("size", F.explode(F.array(*map(F.lit, sizes))))
+    rule = ["stratum", "size", "n", "lost"]
+    above = Window.partitionBy(*rule, "share").orderBy(F.desc("level"))
+    chosen = None
+    for step in sizes:
+        # A cutoff just below a level rejects that level and all above it.
+        tests = (rows.filter(F.col("size") >= step)
+                 .select(*rule, "good", "bad", F.posexplode("levels").alias("share", "level"))
+                 .groupBy(*rule, "share", "level")
+                 .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+                 .select(*rule, "share", (F.col("level") - 1).alias("cutoff"),
+                         F.sum("good").over(above).alias("k"),
+                         F.sum("bad").over(above).alias("caught")))
+        used = F.ceil((F.col("lost") + F.col("k")) * F.col("size") / step)
+        safe = (tests.filter((F.col("cutoff") > 0) & (F.col("caught") > F.col("k")))
+                .filter(used < F.col("n") * risk)
+                .filter(_at_most(used, F.col("n"), risk) <= allowed))
+        best = materialise(safe.groupBy("stratum", "size").agg(F.max(F.struct(
+            (F.col("caught") - F.col("k")).alias("gain"), "cutoff", "share", "k")).alias("best")))
+        chosen = best if chosen is None else chosen.union(best)
+        added = small_side(best.toDF("stratum_", "size_", "best"))
+        rows = (rows.join(added, F.col("stratum").eqNullSafe(F.col("stratum_"))
+                          & (F.col("size") == F.col("size_")), "left")
+                .filter(F.col("best").isNull()
+                        | (F.get("levels", F.col("best.share")) <= F.col("best.cutoff")))
+                .withColumn("lost", F.col("lost") + F.coalesce("best.k", F.lit(0)))
+                .drop("stratum_", "size_", "best"))
+    rules = chosen.groupBy("stratum", "size").agg(
+        F.sum("best.gain").alias("gain"), F.collect_list("best").alias("cutoffs"))
+    taken = rules.groupBy("stratum").agg(F.max_by("cutoffs", F.struct("gain", -F.col("size")))
+                                         .alias("cutoffs"))
+    names = F.array(*(F.lit(name) for name, _, _ in SHARES))
+    return taken.select("stratum", F.inline("cutoffs")).groupBy(
+        "stratum", F.get(names, F.col("share")).alias("share")).agg(
+        (F.min("cutoff") / STEPS).alias("cutoff"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum_col: str) -> DataFrame:

@@ -50,6 +50,33 @@ def test_cutoffs_reject_junk_and_spare_good_text(spark):
     assert all(r.kept == (r.doc_id < 2000) for r in judged)
 
 
+def test_few_labels_per_stratum_suffice(spark):
+    rows = []
+    for lang in ("de", "en", "fr", None):
+        rows += [(words(i, 40), lang, 1) for i in range(300)]
+        rows += [(words(i, 40).replace(" ", " | "), lang, 0) for i in range(40)]
+        rows += [(words(i, 40).upper(), lang, 0) for i in range(30)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                 "doc_id long, text string, lang string, quality int")
+    judged = qr.apply_quality_rules(docs.drop("quality"), docs.select("doc_id", "quality")).collect()
+    assert len(judged) == len(rows)
+    assert all(r.kept == (rows[r.doc_id][2] == 1) for r in judged)
+
+
+def test_cutoffs_together_stay_within_the_risk(spark):
+    # One in 30 good texts has symbols and one in 30 others capitals: each could go, not both.
+    good = [words(i, 40).replace(" ", " | ") if i % 30 == 0 else
+            words(i, 40).upper() if i % 30 == 1 else words(i, 40) for i in range(3000)]
+    bad = [words(i, 40).replace(" ", " | ") if i % 2 else words(i, 40).upper() for i in range(1000)]
+    docs = spark.createDataFrame(
+        [(i, text, "en", int(i < 3000)) for i, text in enumerate(good + bad)],
+        "doc_id long, text string, lang string, quality int")
+    judged = qr.apply_quality_rules(docs.drop("quality"), docs.select("doc_id", "quality"))
+    lost = judged.filter("not kept")
+    assert lost.filter("doc_id < 3000").count() == 100
+    assert lost.filter("doc_id >= 3000").count() == 500
+
+
 def test_rules_on_odd_rows(spark):
     docs, labels = with_clashing_columns(odd_documents(spark)), spark.createDataFrame(
         [], "doc_id long, quality int")
