@@ -10,10 +10,14 @@ If n neighbouring pieces hold fewer than n edits together and are cut in two, on
 holds fewer edits than it has pieces. So the whole item is halved again and again, and a
 piece found by chance fails already with its neighbours; the whole item is compared only
 where it nearly fits.
+
+Short items would fit by chance with edits. They are one piece and must occur unchanged,
+from one word boundary to another.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import cache
@@ -25,9 +29,19 @@ from pyspark.sql import functions as F
 
 from contrail.llm.common import free_name, materialise, plain
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without blanks between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff"
+                      "\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+                      "\U00020000-\U0003ffff]")
 MATCHES = "item_id {item_type}, edits int, match_start long, match_end long"
 
 
+def word_boundary(text: str, at: int) -> bool:
+    """Whether a word can begin or end before character ``at`` of a plain text."""
+    around = text[max(0, at - 1):at + 1]
+    return len(around) < 2 or " " in around or bool(UNSPACED.search(around))
+
+
 def edit_ends(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     """Least edit distance of ``pattern`` to any part of ``text`` and where that part
     ends (the first such end), or None if it is over ``budget``."""
@@ -74,6 +88,7 @@ class Item:
     item_id: object
     text: str
     cuts: list[int]  # where its pieces begin, and its end
+    whole_words: bool = False  # must begin and end at word boundaries
 
     @property
     def pieces(self) -> int:
@@ -89,6 +104,8 @@ class Item:
 
     def fits(self, text: str, found_at: int, piece: int) -> bool:
         """Whether the pieces around one that was found allow the whole item there."""
+        if self.whole_words:
+            return word_boundary(text, found_at) and word_boundary(text, found_at + len(self.text))
         for first, end in neighbours(self.pieces)[piece]:
             part = self.text[self.cuts[first]:self.cuts[end]]
             start, stop = self.near(text, found_at, piece, first, end)
@@ -110,13 +127,17 @@ class ItemIndex:
         index = cls()
         for item_id, text in rows:
             text = plain(text or "")
-            if len(text) < min_chars:
-                continue
-            pieces = max(1, min(int(len(text) * error_rate) + 1, len(text) // min_piece))
+            short = len(text) < min_chars
+            if short:
+                text = text.strip()
+                if not text:
+                    continue
+            pieces = 1 if short else max(
+                1, min(int(len(text) * error_rate) + 1, len(text) // min_piece))
             cuts = [len(text) * i // pieces for i in range(pieces + 1)]
             for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                 index.pieces[text[start:end]].append((len(index.items), piece))
-            index.items.append(Item(item_id, text, cuts))
+            index.items.append(Item(item_id, text, cuts, short))
         return index
 
     def automaton(self):
@@ -162,8 +183,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     The budget is ``error_rate`` of the item's characters, but so few edits that the item
     can be cut into one piece more, each of ``min_piece`` or more characters.
     ``match_start`` and ``match_end`` count characters of the plain form of the text (see :func:`plain`) at the closest occurrence. Items of
-    fewer than ``min_chars`` plain characters, null ones among them, say too little to
-    tell a copy from chance and match nothing. Null and blank texts match nothing.
+    fewer than ``min_chars`` plain characters match only unchanged and as whole words; an
+    item of one common word is thus found in every text that has it. Null and blank items
+    and texts match nothing.
     Repeated document rows give repeated matches; equal items are each reported.
 
     Items are taken in blocks of ``items_per_scan``, with one scan of the documents for

@@ -142,6 +142,18 @@ def test_the_whole_edit_budget_counts(count):
         assert [(f[0], f[1] <= budget) for f in found] == [(1, True)]
 
 
+def test_short_items_are_found_as_whole_words():
+    # Made-up questions.
+    items = [(1, "Who won?"), (2, "水の色は何ですか"), (3, "GPU是什么"), (4, None), (5, " ?! ")]
+    index = dc.ItemIndex.of(items, error_rate=0.08, min_piece=12, min_chars=40)
+    automaton = index.automaton()
+    cases = {"So, who  WON? Nobody.": [(1, 0, 4, 11)], "who wonders": [], "who on": [],
+             "who wonders who won": [(1, 0, 13, 20)], "では水の色は何ですかと聞く": [(2, 0, 3, 11)],
+             "请问GPU是什么呢": [(3, 0, 3, 9)], "水の色は何です": [], "": []}
+    for text, found in cases.items():
+        assert index.matches(automaton, dc.plain(text)) == found
+
+
 def test_licence_notices(spark):
     rows = [(1, f"{words(1, 30)} Licensed under the Apache License, Version 2.0. {words(2, 9)}"),
             (2, "licensed under the big Apache License version 2.0"), (3, "the MIT building"),
