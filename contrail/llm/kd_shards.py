@@ -125,6 +125,12 @@ def number_slots(rows: DataFrame, id_col: str) -> DataFrame:
             .drop(bucket, "start_"))
 
 
+def shards_needed(sizes: DataFrame, target_bytes: int) -> int:
+    """How many shards hold at most ``target_bytes`` each on average; at least one."""
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    return max(1, math.ceil(total / target_bytes))
+
+
 def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None,
                     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     source_col: str = "source") -> DataFrame:
@@ -142,22 +148,25 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
         F.crc32(text).alias("text_crc32"), _text_key(text).alias("key"),
         F.col(lang_col).alias("lang"), F.col(source_col).alias("source")))
     if shards is None:
-        total = narrow.agg(F.sum("size")).first()[0] or 0
-        shards = max(1, math.ceil(total / target_bytes))
+        shards = shards_needed(narrow, target_bytes)
     placed = narrow.select(id_col, "size", "text_crc32", "key").join(
         assign_shards(narrow, shards), "key").drop("key")
     return number_slots(placed, id_col)
 
 
-def documents_in_shards(docs: DataFrame, shards: int, id_col: str = "doc_id",
+def documents_in_shards(docs: DataFrame, shards: int | None = None,
+                        target_bytes: int | None = None, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """``docs`` with their ``shard``, for writing one folder per shard. Repeated rows share
-    a shard."""
+    a shard. Give the number of shards or the bytes that a shard should hold."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = free_name(docs, "key_")
     keyed = _text_key(text)
     narrow = docs.select(keyed.alias("key"), text_size(F.col(text_col)).alias("size"),
                          F.col("lang"), F.col("source"))
+    if shards is None:
+        narrow = materialise(narrow)
+        shards = shards_needed(narrow, target_bytes)
     placed = assign_shards(narrow, shards).withColumnRenamed("key", key)
     if "shard" in docs.columns:
         docs = docs.drop("shard")

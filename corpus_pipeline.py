@@ -17,7 +17,7 @@ from contrail.config import build_session, run_folder
 from contrail.llm import decontaminate, kd_shards, mixing, quality_rules, simhash
 from contrail.sources.tables import read_table
 
-SHARDS = 8
+SHARD_BYTES = 64 << 20  # text that one shard should hold
 
 
 def drop_bad_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the shard that each document belongs to."""
-    return kd_shards.documents_in_shards(docs, SHARDS)
+    return kd_shards.documents_in_shards(docs, target_bytes=SHARD_BYTES)
 
 
 STAGES = [

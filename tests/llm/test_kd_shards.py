@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from contrail.llm import kd_shards
 from tests.llm.rows import assert_own_columns_kept, odd_documents, with_clashing_columns, words
 
@@ -31,3 +32,15 @@ def test_odd_rows(spark):
     assert sorted(placed.columns) == sorted(docs.columns) and placed.count() == docs.count()
     assert_own_columns_kept(placed)
     assert kd_shards.shard_documents(docs.limit(0), 8).count() == 0
+
+
+def test_more_text_gives_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", 10_000)
+    for count in (60, 600):
+        rows = [(i, f"{i:05}" * 60, "en", f"s{i % 5}") for i in range(count)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        size = defaultdict(int)
+        for r in corpus_pipeline.assign_shards(spark, docs, "").collect():
+            size[r.shard] += len(r.text) + 1
+        assert sorted(size) == list(range(-(-count * 301 // 10_000)))
+        assert max(size.values()) <= 10_000 + 4 * 301
