@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (decontaminate, kd_shards, language_profiles, license_scan, mixing,
-                          quality_rules, quality_votes, simhash, url_templates, warc)
+                          quality_rules, quality_votes, shingle_join, simhash, target_sampling,
+                          token_alignment, url_templates, warc)
 from contrail.sources.tables import read_table
 
 SHARDS = 8
@@ -93,3 +94,24 @@ def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, exactly or with a few edits."""
     return decontaminate.find_items(read_table(spark, tables_dir, "documents"),
                                     read_table(spark, tables_dir, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, with a digest of the groups."""
+    docs = read_table(spark, tables_dir, "documents")
+    links = token_alignment.count_links(docs)
+    aligned = token_alignment.align_documents(docs, links)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.add_rare_links(aligned, links)
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of all documents by likeness to the benchmark, and a sample drawn by them."""
+    return target_sampling.sample_like_target(read_table(spark, tables_dir, "documents"),
+                                              read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, tables_dir, "documents"))
