@@ -2,7 +2,7 @@
 
 All documents together are one box. A box is split at the weighted median of its widest
 dimension (language, source or text length), weighted by bytes, until every box holds one
-shard's bytes. Documents with equal texts are one point and never separated.
+shard's bytes. Documents with equal texts are never separated.
 """
 
 from __future__ import annotations
@@ -13,19 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.common import free_name, materialise, small_side
+from contrail.operators.ranking import rank_within_groups
 
 DIMENSIONS = 3
-RANK_BITS, TIE_BITS = 20, 42  # a coordinate: position in its dimension, then text hash
+RANK_BITS, TIE_BITS = 20, 42  # a coordinate: position in its dimension, then a hash
 DIGIT = 16  # bits of a coordinate that one pass of the median search settles
+CELLS_PER_SHARD = 256  # at least so many cells make up a shard
+LENGTH_CLASSES = 2  # per doubling of the text length
 SLOT_BUCKETS = 4096
 
 
-def _prefix_number(text: Column) -> Column:
-    """The first six bytes of a string as a number that sorts like them; null is -1."""
-    digits = F.rpad(F.substring(F.hex(F.encode(text, "UTF-8")), 1, 12), 12, "0")
-    return F.when(text.isNull(), -1).otherwise(F.conv(digits, 16, 10).cast("long"))
-
-
 def text_size(text: Column) -> Column:
     """UTF-8 bytes of a text plus one for its separator; a null text has none."""
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
@@ -36,23 +33,41 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("length"))
 
 
-def _points(docs: DataFrame) -> DataFrame:
-    """One row per text with its bytes and its coordinates, scaled to the widths of the
-    dimensions over all texts."""
-    texts = docs.groupBy("key").agg(
-        F.sum("size").alias("bytes"), _prefix_number(F.min("lang")).alias("d0"),
-        _prefix_number(F.min("source")).alias("d1"), F.log2(F.max("size")).alias("d2"))
-    texts = materialise(texts)
-    ends = texts.agg(*(f(f"d{d}") for d in range(DIMENSIONS) for f in (F.min, F.max))).first()
-    tie = F.shiftrightunsigned(F.xxhash64("key"), 64 - TIE_BITS)
-
-    def coordinate(d: int) -> Column:
-        low, high = ends[2 * d], ends[2 * d + 1]
-        if low is None or low == high:
-            return tie
-        place = (F.col(f"d{d}") - low) / float(high - low) * (2 ** RANK_BITS - 1)
-        return F.shiftleft(F.round(place).cast("long"), TIE_BITS) + tie
-    return texts.select("key", "bytes", *(coordinate(d).alias(f"d{d}") for d in range(DIMENSIONS)))
+def _with_position(kinds: DataFrame, name: str, position: str) -> DataFrame:
+    """Add the ``position`` of the value in column ``name`` among its distinct values, from 0
+    to 1 in equal steps. Null comes before all others."""
+    values = rank_within_groups(kinds.select(name).distinct(), [], [F.asc_nulls_first(name)])
+    values = values.select(F.col(name).alias("value_"), F.col("rank").alias("rank_"))
+    last = values.agg(F.max("rank_")).first()[0] or 1
+    return (kinds.join(small_side(values), F.col(name).eqNullSafe(F.col("value_")))
+            .withColumn(position, (F.col("rank_") - 1) / max(last - 1, 1)).drop("value_", "rank_"))
+
+
+def _cells(texts: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
+    """The texts with their ``cell``, and the cells with their ``bytes`` and coordinates.
+
+    Texts of one language, source and length class are a cell, cut by text hash into as many
+    as keep each far smaller than a shard."""
+    kind = ["lang", "source", "length_class"]
+    kinds = materialise(texts.groupBy(kind).agg(F.sum("bytes").alias("bytes")))
+    total = kinds.agg(F.sum("bytes")).first()[0] or 1
+    kinds = kinds.withColumns({
+        "kind": F.xxhash64(*(F.struct(F.col(c).isNull(), c) for c in kind)),
+        "cuts": F.ceil(F.col("bytes") * (CELLS_PER_SHARD * shards / total))})
+    numbered = small_side(kinds.select(*(F.col(c).alias(f"{c}_") for c in kind), "kind", "cuts"))
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in kind]
+    texts = materialise(texts.join(numbered, same).select(
+        "key", "bytes", "kind", F.xxhash64("kind", F.pmod(F.xxhash64("key"), "cuts")).alias("cell")))
+    kinds = _with_position(_with_position(kinds, "lang", "p0"), "source", "p1")
+    ends = kinds.agg(F.min("length_class"), F.max("length_class")).first()
+    low, high = (ends[0] or 0), (ends[1] or 0)
+    kinds = kinds.withColumn("p2", (F.col("length_class") - low) / max(high - low, 1))
+    cells = texts.groupBy("kind", "cell").agg(F.sum("bytes").alias("bytes"))
+    tie = F.shiftrightunsigned("cell", 64 - TIE_BITS)
+    places = (F.shiftleft(F.round(F.col(f"p{d}") * (2 ** RANK_BITS - 1)).cast("long"), TIE_BITS)
+              for d in range(DIMENSIONS))
+    return texts, cells.join(small_side(kinds.select("kind", "p0", "p1", "p2")), "kind").select(
+        "cell", "bytes", *((place + tie).alias(f"d{d}") for d, place in enumerate(places)))
 
 
 def _medians(points: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -82,31 +97,43 @@ def _medians(points: DataFrame, boxes: DataFrame) -> DataFrame:
                         .alias("cut"))
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """Shard 0 to ``shards`` - 1 per text. ``docs`` has ``key`` (equal for equal texts),
-    ``size``, ``lang`` and ``source``; returns ``key`` and ``shard``."""
-    points = materialise(_points(docs).withColumns({
-        "box": F.lit(0), "shards": F.lit(shards)}))
+def _place_cells(cells: DataFrame, shards: int) -> DataFrame:
+    """Cut the box of all cells in two, level by level, until each box is one shard.
+    Returns ``cell`` and ``shard``."""
+    cells = materialise(cells.withColumns({"box": F.lit(0), "shards": F.lit(shards)}))
     for _ in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
         width = [F.max(f"d{d}") - F.min(f"d{d}") for d in range(DIMENSIONS)]
         widest = F.array_position(F.array(*width), F.greatest(*width)) - 1
         boxes = materialise(
-            points.filter("shards > 1").groupBy("box", "shards")
+            cells.filter("shards > 1").groupBy("box", "shards")
             .agg(F.sum("bytes").alias("bytes"), widest.cast("int").alias("dimension"))
             .select("box", "dimension",
                     (F.col("bytes") * F.floor(F.col("shards") / 2) / F.col("shards"))
                     .alias("goal")))
-        cuts = boxes.join(_medians(points, boxes), "box").select("box", "dimension", "cut")
+        cuts = boxes.join(_medians(cells, boxes), "box").select("box", "dimension", "cut")
         place = F.element_at(F.array(*(F.col(f"d{d}") for d in range(DIMENSIONS))),
                              F.col("dimension") + 1)
         right = place > F.col("cut")
         low = F.floor(F.col("shards") / 2).cast("int")
-        points = materialise(points.join(small_side(materialise(cuts)), "box", "left").select(
-            "key", "bytes", *(f"d{d}" for d in range(DIMENSIONS)),
+        cells = materialise(cells.join(small_side(materialise(cuts)), "box", "left").select(
+            "cell", "bytes", *(f"d{d}" for d in range(DIMENSIONS)),
             F.when(right, F.col("box") + low).otherwise(F.col("box")).alias("box"),
             F.when(F.col("cut").isNull(), F.col("shards"))
             .when(right, F.col("shards") - low).otherwise(low).alias("shards")))
-    return points.select("key", F.col("box").alias("shard"))
+    return cells.select("cell", F.col("box").alias("shard"))
+
+
+def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """Shard 0 to ``shards`` - 1 per text. ``docs`` has ``key`` (equal for equal texts),
+    ``size``, ``lang`` and ``source``; returns ``key`` and ``shard``.
+
+    The tree is built over cells of similar texts, whose number follows the number of shards
+    and not that of documents; each text is joined with the finished tree once."""
+    texts = docs.groupBy("key").agg(
+        F.sum("size").alias("bytes"), F.min("lang").alias("lang"), F.min("source").alias("source"),
+        F.floor(F.log2(F.max("size")) * LENGTH_CLASSES).alias("length_class"))
+    texts, cells = _cells(materialise(texts), shards)
+    return texts.join(small_side(_place_cells(cells, shards)), "cell").select("key", "shard")
 
 
 def number_slots(rows: DataFrame, id_col: str) -> DataFrame:
@@ -138,9 +165,9 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     ``slot`` (gapless from 0 within the shard).
 
     Give the number of shards or the bytes that a shard should hold. Shards hold nearly
-    equal bytes; they differ by one text and its copies at most, as equal texts stay
-    together. Null and empty texts count as one text. Null metadata has its own place
-    before all values. An empty table gives no rows.
+    equal bytes: each cut is off by half a cell at most, which is a 256th of a shard or one
+    text with its copies, as equal texts stay together. Null and empty texts count as one
+    text. Null metadata has its own place before all values. An empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     narrow = materialise(docs.select(

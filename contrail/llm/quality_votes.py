@@ -97,24 +97,35 @@ class LabelledSpace:
         return (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
 
 
-def fit_space(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-              label_col: str = "quality", sample: int = SAMPLE) -> LabelledSpace | None:
-    """Fit on at most ``sample`` labelled documents, chosen by a hash of their ids. Their
-    terms, about 8 KB each, come to the driver; the texts don't. None without labels."""
-    rows = labelled.filter(F.col(label_col).isNotNull())
-    chosen = rows.select(F.col(id_col).alias("chosen")).orderBy(
+def fit_space(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+              text_col: str = "text", label_col: str = "quality",
+              sample: int = SAMPLE) -> LabelledSpace | None:
+    """Fit on at most ``sample`` labelled documents, chosen by a hash of their ids. None
+    without labels.
+
+    The sample is chosen from ids and labels alone and is broadcast to the texts. The terms of
+    its texts, about 8 KB each, come to the driver; the texts don't. Of repeated ids one row
+    counts, of contradicting labels the higher one.
+    """
+    known = labels.filter(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("chosen")).agg(
+        F.max(F.col(label_col).cast("int")).alias("label"))
+    chosen = known.join(docs.select(F.col(id_col).alias("chosen")), "chosen", "left_semi").orderBy(
         F.xxhash64("chosen"), "chosen").limit(sample)
 
     def terms(batches):
         for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1)):
+            for row in range(batch.num_rows):
+                text = batch.column(2)[row].as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([describe(text.as_py()).tobytes()], pa.binary()),
-                     pa.array([label.as_py()], pa.int32())], ["terms", "label"])
-
-    found = (rows.join(F.broadcast(chosen), F.col(id_col) == F.col("chosen"))
-             .select(text_col, F.col(label_col).cast("int"))
-             .mapInArrow(terms, "terms binary, label int").toArrow())
+                    [batch.column(0).slice(row, 1), batch.column(1).slice(row, 1),
+                     pa.array([describe(text).tobytes()], pa.binary())], ["id", "label", "terms"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    found = (docs.select(id_col, text_col)
+             .join(F.broadcast(chosen), F.col(id_col) == F.col("chosen"))
+             .select("chosen", "label", text_col)
+             .mapInArrow(terms, f"id {kind}, label int, terms binary")
+             .dropDuplicates(["id"]).toArrow().sort_by("id"))
     if not found.num_rows:
         return None
     matrix = np.frombuffer(b"".join(found["terms"].to_pylist()), np.float32).reshape(-1, TERMS)

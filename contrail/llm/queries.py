@@ -56,10 +56,8 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from four fifths of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = _share(F.col("doc_id"), 5) == 0
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    known = docs.select("doc_id", "text").filter(~held_out).join(
-        labels.filter(~held_out), "doc_id")
-    scores = quality_votes.score_quality(docs, quality_votes.fit_space(known))
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
+    scores = quality_votes.score_quality(docs, quality_votes.fit_space(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))
 

@@ -24,6 +24,19 @@ def test_shards(spark, shards):
     assert all(len(found) == 1 for found in texts.values())
 
 
+def test_sources_with_a_common_start_have_places_of_their_own(spark):
+    rows = [(i, f"{i:05}" * 30, "en", f"archive/{i % 20:02}" if i % 21 else None) for i in range(840)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kinds = docs.select("source").distinct()
+    places = kd_shards._with_position(kinds, "source", "place").orderBy("place").collect()
+    assert [r.source for r in places] == [None, *(f"archive/{i:02}" for i in range(20))]
+    assert [r.place for r in places] == pytest.approx([i / 20 for i in range(21)])
+    shards = defaultdict(set)
+    for r in kd_shards.documents_in_shards(docs, 4).collect():
+        shards[r.source].add(r.shard)
+    assert sum(map(len, shards.values())) <= 21 + 3  # each cut parts one source at most
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(odd_documents(spark))
     assert kd_shards.shard_documents(docs, 8).count() == docs.count()

@@ -64,7 +64,7 @@ def test_votes_separate_held_out_texts(spark):
     rows = [(2 * i, made_up("xx", i), 1) for i in range(60)] + [(2 * i + 1, junk(i), 0)
                                                                 for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    space = qv.fit_space(docs.filter("doc_id < 80"))
+    space = qv.fit_space(docs, docs.filter("doc_id < 80"))
     scores = {r.doc_id: r.score for r in qv.score_quality(docs, space).collect()}
     assert all((scores[i] > 0.5) == (i % 2 == 0) for i in range(80, 120))
 
@@ -72,9 +72,9 @@ def test_votes_separate_held_out_texts(spark):
 def test_scores_of_odd_rows(spark):
     docs = odd_documents(spark)
     labelled = docs.selectExpr("*", "case when doc_id < 5 then 1 when doc_id < 8 then 0 end quality")
-    scores = qv.score_quality(docs, qv.fit_space(labelled)).collect()
+    scores = qv.score_quality(docs, qv.fit_space(docs, labelled)).collect()
     assert len(scores) == docs.count() and all(0 <= r.score <= 1 for r in scores)
-    assert qv.fit_space(labelled.limit(0)) is None
+    assert qv.fit_space(docs, labelled.limit(0)) is None
     assert {r.score for r in qv.score_quality(docs, None).collect()} == {0.5}
 
 
