@@ -19,7 +19,6 @@ need a search: many variants of one text cost little.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -36,7 +35,7 @@ MARK_BYTES = 6  # of a shingle's hash that are sent, beside its bucket
 BUCKET_BYTES = 32 << 20  # of text whose shingles one bucket holds
 CLUSTER_MARKS = 4_000_000  # shingles of a cluster that one search holds
 PIVOTS = 16
-LONG_LISTS = 0.01  # DivideSkip's weight of looking up against merging
+LONG_LISTS = 0.001  # DivideSkip's weight of looking up against merging
 
 
 def shingle_set(text: bytes | None, words_per_shingle: int = 5) -> np.ndarray:
@@ -107,7 +106,7 @@ def _deal_out(docs: DataFrame, text_col: str, size: int, buckets: int) -> DataFr
 
 def _shared_in_bucket(bucket: int, rows: list[tuple[bytes, bytes]],
                       buckets: int) -> pa.RecordBatch:
-    """Per set with shingles that other sets have too: its key, size and those shingles. The
+    """The shingles that several sets have, each with the key and size of every such set. The
     top six bits of a shingle's number say how many sets have it, so rarer ones come first."""
     about = np.concatenate([np.frombuffer(a, np.int64).reshape(3, -1) for a, _ in rows], axis=1)
     packed = np.frombuffer(b"".join(m for _, m in rows), np.uint8).reshape(-1, MARK_BYTES)
@@ -128,14 +127,10 @@ def _shared_in_bucket(bucket: int, rows: list[tuple[bytes, bytes]],
     holders = holders[place]
     number = (marks * buckets + bucket) & ((1 << 57) - 1)
     number |= np.log2(holders).astype(np.int64) << 57
-    order = np.argsort(keys, kind="stable")
-    order = order[holders[order] > 1]
-    keys, sizes, number = keys[order], sizes[order], number[order]
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(keys) != 0])) if len(keys) else order
+    shared = holders > 1
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys[starts]), pa.array(sizes[starts]), pa.ListArray.from_arrays(
-            pa.array(np.append(starts, len(keys)), pa.int32()), pa.array(number))],
-        ["key", "n", "marks"])
+        [pa.array(keys[shared]), pa.array(sizes[shared]), pa.array(number[shared])],
+        ["key", "n", "mark"])
 
 
 def _sets_with_partners(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
@@ -152,18 +147,11 @@ def _sets_with_partners(docs: DataFrame, text_col: str, size: int, percent: int)
 
     found = (_deal_out(docs, text_col, size, buckets)
              .repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(shared, "key long, n long, marks array<long>")
-             .groupBy("key", "n").agg(F.array_sort(F.flatten(F.collect_list("marks"))).alias("marks")))
+             .mapInArrow(shared, "key long, n long, mark long")
+             .groupBy("key", "n").agg(F.array_sort(F.collect_list("mark")).alias("marks")))
     return materialise(found.filter(F.size("marks") * 100 >= F.col("n") * percent))
 
 
-def required_overlap(n: int, percent: int, other: int | None = None) -> int:
-    """Shingles that a set of ``n`` must share with a linked set of ``other``, or of any size."""
-    if other is None:
-        return -(-percent * n // 100)
-    return -(-percent * (n + other) // (100 + percent))
-
-
 class SetIndex:
     """An inverted index over sets of shingles (``marks`` of all sets in one row)."""
 
@@ -178,34 +166,37 @@ class SetIndex:
     def _own(self, i: int) -> np.ndarray:
         return self.marks[self.ends[i - 1] if i else 0:self.ends[i]]
 
+    def _enough(self, i: int) -> np.ndarray:
+        """Shingles that each set must share with set ``i`` to be linked with it."""
+        return -(-self.percent * (self.sizes + self.sizes[i]) // (100 + self.percent))
+
     def compare_with_all(self, i: int) -> np.ndarray:
         """Sets linked with set ``i``, by its overlap with every set."""
         held = np.zeros(len(self.list_ends), bool)
         held[self._own(i)] = True
         upto = np.concatenate([[0], np.cumsum(held[self.marks])])
         overlap = np.diff(upto[np.concatenate([[0], self.ends])])
-        total = self.sizes + self.sizes[i]
-        return np.flatnonzero(overlap * (100 + self.percent) >= self.percent * total)
+        return np.flatnonzero(overlap >= self._enough(i))
 
-    def search(self, i: int) -> Iterator[int]:
+    def search(self, i: int) -> np.ndarray:
         """Sets linked with set ``i``, by DivideSkip."""
-        need = required_overlap(int(self.sizes[i]), self.percent)
+        need = -(-self.percent * int(self.sizes[i]) // 100)  # whatever the other's size
         lists = sorted((self.owners[self.list_ends[m - 1] if m else 0:self.list_ends[m]]
                         for m in self._own(i)), key=len)
         n_long = min(need - 1, int(need / (LONG_LISTS * np.log2(len(lists[-1])) + 1)))
         short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
-        for other, times in groupby(heapq.merge(*(s.tolist() for s in short))):
-            overlap = sum(1 for _ in times)
-            if other == i or overlap < need - n_long:
-                continue
-            enough = required_overlap(int(self.sizes[i]), self.percent, int(self.sizes[other]))
-            for left, held in zip(range(len(long), 0, -1), long):
-                if overlap >= enough or overlap + left < enough:
-                    break
-                at = np.searchsorted(held, other)
-                overlap += at < len(held) and held[at] == other
-            if overlap >= enough:
-                yield other
+        found = np.array([(other, overlap) for other, times in groupby(heapq.merge(
+            *(s.tolist() for s in short))) if (overlap := sum(1 for _ in times)) >= need - n_long
+            and other != i], np.int64).reshape(-1, 2)
+        enough = self._enough(i)[found[:, 0]]
+        for left, held in zip(range(len(long), 0, -1), long):
+            able = found[:, 1] + left >= enough
+            found, enough = found[able], enough[able]
+            if not len(found):
+                break
+            at = np.minimum(np.searchsorted(held, found[:, 0]), len(held) - 1)
+            found[:, 1] += held[at] == found[:, 0]
+        return found[found[:, 1] >= enough, 0]
 
 
 def link_sets(sizes: np.ndarray, counts: np.ndarray, marks: np.ndarray,
@@ -227,7 +218,7 @@ def link_sets(sizes: np.ndarray, counts: np.ndarray, marks: np.ndarray,
             join(alone[0], index.compare_with_all(alone[0]))
     largest = np.bincount(group).argmax()
     for i in np.flatnonzero(group != largest):
-        join(i, np.fromiter(index.search(i), np.int64))
+        join(i, index.search(i))
     return group
 
 
