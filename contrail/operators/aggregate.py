@@ -11,15 +11,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+DELAY = "decimal(28,10)"
+DELAY_SUM = "decimal(38,10)"  # has room for ten billion of the longest delays
+LONGEST_DELAY = 9.99e17
+LARGEST_INT, LARGEST_BIGINT = 2 ** 31 - 1, 2 ** 63 - 1
+
+
 def exact(measure: str) -> Column:
-    """A delay as a decimal. Sums of doubles depend on their order, so that equal means
-    could differ in the last digit and rank in the wrong order."""
-    return F.col(measure).cast("decimal(18,6)")
+    """A delay as a decimal with ten places. Sums of doubles depend on their order, so that
+    equal means could differ in the last digit and rank in the wrong order.
+
+    A line may hold a delay of any length, and none may stop a job: delays above 9.99e17
+    minutes count as that."""
+    return F.least(F.col(measure), F.lit(LONGEST_DELAY)).cast(DELAY)
 
 
 def mean(total: str = "sum_delay", n: str = "n") -> Column:
-    """Mean of an exact sum, as the nearest double."""
-    return (F.col(total) / F.col(n)).cast("double")
+    """Mean of an exact sum, as the nearest double. A quotient has more places the fewer
+    digits its type allows before the point, so sums that fit are narrowed first."""
+    return F.coalesce(*((F.col(total).try_cast(kind) / F.col(n)).cast("double")
+                        for kind in (DELAY, DELAY_SUM)))
+
+
+def whole_delay(*terms: str) -> Column:
+    """Sum of whole-minute delays as int; one that is too large for it is the largest int."""
+    total = sum((F.col(t).cast("bigint") for t in terms[1:]), F.col(terms[0]).cast("bigint"))
+    return F.least(total, F.lit(LARGEST_INT)).cast("int")
 
 
 def with_mean(sums: DataFrame) -> DataFrame:
@@ -52,7 +69,5 @@ def sum_count(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataF
 def roll_up(fine: DataFrame, keys: list[str], sum_col: str) -> DataFrame:
     """Re-aggregate a fine-grained ``n`` and sum to ``keys``, giving
     ``keys..., n, sum_delay, avg_delay``."""
-    grouped = fine.groupBy(*keys).agg(F.sum("n").alias("n"),
-                                      F.sum(F.col(sum_col).cast("decimal(28,6)"))
-                                      .cast("decimal(28,6)").alias("sum_delay"))
+    grouped = fine.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum(sum_col).alias("sum_delay"))
     return with_mean(grouped)

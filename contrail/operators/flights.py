@@ -6,7 +6,9 @@ aggregate in its state store and rank each snapshot with the same code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.config import checkpoint_root
@@ -95,30 +97,45 @@ def with_rankings(stats: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         "ranking", "rank", "member", "n", "avg_delay")
 
 
-def add_delays(totals: DataFrame, ontime: DataFrame) -> DataFrame:
-    """``origin, carrier, n, total``: earlier exact sums of departure delay plus new rows."""
-    new = sum_count(ontime, ["origin", "carrier"], {"total": "dep_delay"})
-    return totals.unionByName(new).groupBy("origin", "carrier").agg(
-        F.sum("n").alias("n"),
-        F.sum(F.col("total").cast("decimal(28,6)")).cast("decimal(28,6)").alias("total"))
-
-
-def board_of_totals(totals: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The carriers-per-origin board of :func:`add_delays`."""
-    return delay_board(totals.withColumn("avg_delay", mean("total")), ["origin"], "carrier", k)
-
-
-def board_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Carriers whose place on an origin's board differs: ``entered``, ``left`` or ``moved``."""
-    old, new = (board.select("origin", "carrier", F.col("rank").alias(f"{age}_rank"),
-                             F.col("avg_delay").alias(f"{age}_avg_delay"))
-                for board, age in ((before, "old"), (after, "new")))
+def daily_boards(daily: DataFrame, since: dt.date, k: int = DEFAULT_K) -> DataFrame:
+    """The carriers-per-origin board after each day that has flights, from the last one before
+    ``since`` on: ``day`` (their number), ``capture_day, origin, rank, carrier, n, avg_delay``.
+
+    ``daily`` holds counts ``n`` and exact sums ``total`` per ``capture_day, origin, carrier``.
+    A carrier's running sum counts from its day until the day of its next one."""
+    pair = Window.partitionBy("origin", "carrier").orderBy("day")
+    days = daily.select("capture_day").distinct().withColumn(
+        "day", F.row_number().over(Window.orderBy("capture_day")))  # a row per day in all
+    before, last = days.agg(F.max(F.when(F.col("capture_day") < since, F.col("day"))),
+                            F.max("day")).first()
+    running = (daily.groupBy("capture_day", "origin", "carrier")
+               .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+               .join(days, "capture_day")
+               .select("origin", "carrier", F.sum("n").over(pair).alias("n"),
+                       F.sum("total").over(pair).alias("total"),
+                       F.greatest("day", F.lit(before or 1)).alias("day"),
+                       (F.lead("day", default=(last or 0) + 1).over(pair) - 1).alias("until"))
+               .where("day <= until")
+               .withColumn("day", F.explode(F.sequence("day", "until"))))
+    board = delay_board(running.withColumn("avg_delay", mean("total")), ["day", "origin"], "carrier", k)
+    return board.join(days, "day")
+
+
+def board_changes(boards: DataFrame, since: dt.date) -> DataFrame:
+    """Carriers whose place on an origin's board differs from the day before: ``entered``,
+    ``left`` or ``moved``. ``boards`` are those of :func:`daily_boards`."""
+    days = boards.select("day", "capture_day").distinct()
+    old, new = (boards.select((F.col("day") + later).alias("day"), "origin", "carrier",
+                              F.col("rank").alias(f"{age}_rank"),
+                              F.col("avg_delay").alias(f"{age}_avg_delay"))
+                for age, later in (("old", 1), ("new", 0)))
     change = (F.when(F.col("old_rank").isNull(), "entered")
               .when(F.col("new_rank").isNull(), "left").otherwise("moved"))
-    return (old.join(new, ["origin", "carrier"], "full_outer")
+    return (old.join(new, ["day", "origin", "carrier"], "full_outer")
             .where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
-            .select("origin", "carrier", change.alias("change"), "old_rank", "new_rank",
-                    "old_avg_delay", "new_avg_delay"))
+            .join(days, "day").where(F.col("capture_day") >= since)
+            .select("capture_day", "origin", "carrier", change.alias("change"), "old_rank",
+                    "new_rank", "old_avg_delay", "new_avg_delay"))
 
 
 def all_boards(ontime: DataFrame, k: int = DEFAULT_K) -> dict[str, DataFrame]:

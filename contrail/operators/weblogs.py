@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.aggregate import count_by
+from contrail.operators.aggregate import LARGEST_BIGINT, count_by
 from contrail.operators.ranking import top_k
 
 DEFAULT_K = 10
@@ -14,16 +14,23 @@ REPORT_CAP = 100
 
 
 def size_figures(requests: DataFrame) -> DataFrame:
-    """One global aggregate of ``content_size``: ``n, sum_size, min_size, max_size``."""
-    return requests.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("sum_size"),
-        F.min("content_size").alias("min_size"), F.max("content_size").alias("max_size"))
+    """One global aggregate of ``content_size``: ``n, sum_size, min_size, max_size``. The sum
+    is a decimal, which no number of requests can overflow."""
+    return requests.agg(*size_columns())
+
+
+def size_columns() -> list[Column]:
+    return [F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("content_size").cast("decimal(20,0)")).alias("sum_size"),
+            F.min("content_size").alias("min_size"), F.max("content_size").alias("max_size")]
 
 
 def with_integer_mean(figures: DataFrame) -> DataFrame:
-    """Add ``avg_size = floor(sum_size / n)``; no row at all when nothing counted."""
+    """Add ``avg_size = floor(sum_size / n)``; no row at all when nothing counted. A sum that
+    no bigint can hold is the largest bigint; the mean is right all the same."""
+    total = F.least(F.col("sum_size"), F.lit(LARGEST_BIGINT).cast("decimal(20,0)")).cast("bigint")
     return (figures.where(F.col("n") > 0)
-            .select("n", "sum_size", "min_size", "max_size",
+            .select("n", total.alias("sum_size"), "min_size", "max_size",
                     F.expr("sum_size div n").alias("avg_size")))
 
 

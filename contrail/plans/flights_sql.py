@@ -241,7 +241,7 @@ SELECT 'ontime_carriers', rank, carrier, n, avg_delay FROM ({ONTIME_CARRIERS_JOB
 # from the day before.
 BOARD_CHANGES = ONTIME_CTE + """
 , captured AS (SELECT DISTINCT msg_id, CAST(ingested_at AS DATE) AS day FROM flight_feed)
-, rows AS (SELECT day, origin, carrier, CAST(dep_delay AS DECIMAL(18,6)) AS delay
+, rows AS (SELECT day, origin, carrier, CAST(dep_delay AS DECIMAL(28,10)) AS delay
            FROM ontime JOIN captured USING (msg_id))
 , days AS (SELECT day, row_number() OVER (ORDER BY day) AS number
            FROM (SELECT DISTINCT day FROM captured))

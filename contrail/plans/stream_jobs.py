@@ -16,7 +16,7 @@ from contrail.operators import ingest as ing
 from contrail.operators import journeys as jr
 from contrail.operators import traffic as tr
 from contrail.operators import weblogs as wl
-from contrail.operators.aggregate import exact, mean
+from contrail.operators.aggregate import DELAY, exact, mean
 from contrail.plans.streams import Feed, Job, Replay, legs_stream
 from contrail.sinks import serving as sv
 from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, drain
@@ -157,9 +157,7 @@ def access_log_report_job(spark: SparkSession, tables_dir: str, job: Job = Job()
         F.struct(F.lit("endpoint").alias("kind"), F.col("endpoint").alias("key")))
     stats = (reqs.select(F.explode(kinds).alias("s"), "content_size")
              .groupBy("s.kind", "s.key")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("sum_size"),
-                  F.min("content_size").alias("min_size"),
-                  F.max("content_size").alias("max_size")))
+             .agg(*wl.size_columns()))
     tables = {name: job.table(spark, name)
               for name in ("size_stats", "response_codes", "frequent_ips", "top_endpoints")}
 
@@ -251,7 +249,7 @@ def live_rankings_job(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_
     ends = F.array(F.struct(F.lit("departures").alias("ranking"), F.col("origin").alias("member")),
                    F.struct(F.lit("arrivals").alias("ranking"), F.col("dest").alias("member")))
     entries = pairs.select(F.inline(ends)).withColumn(
-        "delay", F.lit(None).cast("decimal(18,6)")).unionByName(ontime.select(
+        "delay", F.lit(None).cast(DELAY)).unionByName(ontime.select(
             F.lit("ontime_carriers").alias("ranking"), F.col("carrier").alias("member"),
             exact("arr_delay").alias("delay")))
     totals = entries.groupBy("ranking", "member").agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.text import space_tokens
 from contrail.operators import flights as fl
+from contrail.operators import journeys as jr
 from contrail.operators import lateness, weblogs
 from contrail.plans import flights, jobs, landing, stream_jobs, stream_journeys, streams
 
@@ -34,6 +35,37 @@ def test_integer_mean_of_a_large_size(spark):
     assert weblogs.content_size_stats(sizes).first().avg_size == 9007199254740993
 
 
+def test_delays_of_any_length_have_a_mean(spark, scratch_dir):
+    # Made-up lines: 13 digits, 7 decimals, and more digits than any number type holds.
+    line = '2021,3,14,2021-03-14,"{}","KIX","OSL",{},{}'
+    delays = {"AA": ["9999999999999", "1"], "BB": ["0.0000004", "0.0000004"], "CC": ["20.10"] * 3,
+              "DD": ["20.10"], "EE": ["9" * 400, "1.5"]}
+    lines = [line.format(c, d, d) for c, values in delays.items() for d in values]
+    write_feed(spark, scratch_dir, "flight_feed", lines)
+    means = {"AA": 5e12, "BB": 4e-7, "CC": 20.1, "DD": 20.1, "EE": 4.995e17}
+    for query in (flights.carrier_arrival_delay, streams.stream_running_mean):
+        got = {r.carrier: r.avg_delay for r in query(spark, scratch_dir).collect()}
+        assert got == pytest.approx(means, rel=1e-15)
+        assert got["CC"] == got["DD"]
+    job = streams.Job(folder=f"{scratch_dir}/board")
+    for _ in range(2):  # the second run resumes the first
+        board = stream_jobs.origin_carrier_board_job(spark, scratch_dir, job=job).collect()
+        assert [r.carrier for r in board] == ["BB", "CC", "DD", "AA", "EE"]
+        write_feed(spark, scratch_dir, "flight_feed", lines[:1])
+
+
+def test_sums_that_no_integer_holds(spark):
+    sizes = spark.createDataFrame([(2 ** 63 - 1,)] * 2, "content_size long")
+    assert tuple(weblogs.content_size_stats(sizes).first()) == (2, *[2 ** 63 - 1] * 4)
+    legs = spark.createDataFrame(
+        [(1, "A", "B", "C1", dt.date(2021, 3, 1), 60, 2 * 10 ** 9, 2 * 10 ** 9),
+         (2, "B", "C", "C2", dt.date(2021, 3, 3), 900, 2 * 10 ** 9, 2 * 10 ** 9)],
+        "msg_id long, origin string, dest string, carrier string, flight_date date, "
+        "dep_minute int, dep_delay int, arr_delay int")
+    for query in (jr.scored_journeys, jr.route_schedule_from_legs, jr.best_journey_from_legs):
+        assert [r.delay for r in query(legs).collect()] == [2 ** 31 - 1]
+
+
 def test_tokens_before_a_line_end(spark):
     lines = spark.createDataFrame([("  \r",), ("  ",), ("",)], "value string")
     tokens = [r[0] for r in lines.select(space_tokens(F.col("value"))).collect()]

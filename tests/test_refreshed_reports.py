@@ -10,7 +10,9 @@ from contrail.operators import lateness, traffic
 from contrail.plans import flights, flights_sql, jobs, journeys_sql, stream_jobs, weblogs_sql
 from contrail.plans.streams import Job
 from contrail.sinks.snapshots import SnapshotTable
+from contrail.sources.ledger import OffsetLedger
 from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.test_corrections import FEED
 
 CASES = [
     (jobs.trip_planner_job, journeys_sql.TRIP_PLANNER),
@@ -57,23 +59,65 @@ def test_longer_watermark_delays_lose_less(spark, sf01):
     assert all(late == sorted(late, reverse=True) for late in by_feed.values())
 
 
-def test_board_is_refreshed_by_new_days_only(spark, scratch_dir):
-    # Made-up flights: ZZ overtakes QQ on the second day.
-    line = '2021,3,14,2021-03-14,"{}","KIX","OSL",{},5.00'
-
-    def capture(day, *lines):
-        rows = [(i, dt.datetime(2026, 3, day, 12), text) for i, text in enumerate(lines)]
-        spark.createDataFrame(rows, "msg_id long, ingested_at timestamp, value string").write.mode(
-            "append").parquet(f"{scratch_dir}/flight_feed.parquet")
-
-    job = Job(folder=f"{scratch_dir}/job")
-    run = lambda: sorted((r.capture_day.day, r.carrier, r.change, r.old_rank, r.new_rank)
-                         for r in jobs.board_changes_job(spark, scratch_dir, job=job).collect())
-    first = [(2, "QQ", "entered", None, 1)]
-    second = [(3, "QQ", "moved", 1, 2), (3, "ZZ", "entered", None, 1)]
-    capture(2, line.format("QQ", "4.00"), "junk")
-    assert run() == first
-    capture(3, line.format("ZZ", "1.00"))
-    assert run() == first + second
-    assert run() == first + second
-    assert SnapshotTable(spark, f"{scratch_dir}/job/rejects").read_all().count() == 1
+LINE = '2021,3,14,2021-03-14,"{}","KIX","OSL",{},5.00'  # made-up flights
+
+
+class Feed:
+    """An on-time feed that grows; offsets count up."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.offset = spark, folder, 0
+
+    def capture(self, at, *lines):
+        rows = [(self.offset + i, "t", 0, self.offset + i, at, None, text)
+                for i, text in enumerate(lines)]
+        self.offset += len(rows)
+        self.spark.createDataFrame(rows, FEED).write.mode("append").parquet(
+            f"{self.folder}/flight_feed.parquet")
+
+    def changes(self):
+        job = Job(folder=f"{self.folder}/job")
+        return sorted((r.capture_day, r.carrier, r.change, r.old_rank, r.new_rank)
+                      for r in jobs.board_changes_job(self.spark, self.folder, job=job).collect())
+
+    def board(self):
+        rows = SnapshotTable(self.spark, f"{self.folder}/job/board").read().collect()
+        return {r.carrier: (r["rank"], r.avg_delay) for r in rows}
+
+
+def test_board_counts_each_record_once(spark, scratch_dir):
+    feed, day = Feed(spark, scratch_dir), lambda d: dt.date(2026, 3, d)
+    feed.capture(dt.datetime(2026, 3, 2, 11), LINE.format("QQ", "4.00"), "junk")
+    assert feed.changes() == [(day(2), "QQ", "entered", None, 1)]
+    feed.capture(dt.datetime(2026, 3, 3, 11), LINE.format("ZZ", "1.00"))
+    both = [(day(2), "QQ", "entered", None, 1), (day(3), "QQ", "moved", 1, 2),
+            (day(3), "ZZ", "entered", None, 1)]
+    assert feed.changes() == both
+    assert feed.changes() == both  # nothing new
+    # More of the first day, after it was reported: QQ falls behind from then on.
+    feed.capture(dt.datetime(2026, 3, 2, 23), LINE.format("AA", "2.00"), "junk")
+    assert feed.changes() == [
+        (day(2), "AA", "entered", None, 1), (day(2), "QQ", "entered", None, 2),
+        (day(3), "AA", "moved", 1, 2), (day(3), "QQ", "moved", 2, 3), (day(3), "ZZ", "entered", None, 1)]
+    assert feed.board() == {"ZZ": (1, 1.0), "AA": (2, 2.0), "QQ": (3, 4.0)}
+    # A producer without a clock.
+    feed.capture(dt.datetime(1970, 1, 1), LINE.format("BB", "3.00"))
+    assert feed.changes()[0] == (dt.date(1970, 1, 1), "BB", "entered", None, 1)
+    assert feed.board()["BB"] == (3, 3.0)
+    assert SnapshotTable(spark, f"{scratch_dir}/job/rejects").read_all().count() == 2
+
+
+def test_a_stopped_run_is_done_again_over_its_own_records(spark, scratch_dir):
+    feed = Feed(spark, scratch_dir)
+    ledger = OffsetLedger(*(SnapshotTable(spark, f"{scratch_dir}/{n}") for n in ("ranges", "done")))
+    read = lambda: ledger.next_run(spark.read.parquet(f"{scratch_dir}/flight_feed.parquet"))
+    feed.capture(dt.datetime(2026, 3, 2), "a", "b")
+    assert read()[1].count() == 2
+    feed.capture(dt.datetime(2026, 3, 2), "c")
+    run, records = read()
+    assert (run, sorted(r.value for r in records.collect())) == (1, ["a", "b"])
+    ledger.finish(run)
+    run, records = read()
+    assert (run, [r.value for r in records.collect()]) == (2, ["c"])
+    ledger.finish(run)
+    assert read() is None
