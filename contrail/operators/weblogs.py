@@ -34,6 +34,11 @@ def with_integer_mean(figures: DataFrame) -> DataFrame:
                     F.expr("sum_size div n").alias("avg_size")))
 
 
+def latest_figures(figures: DataFrame) -> DataFrame:
+    """Of several states of the running size figures, the one with the most requests."""
+    return figures.orderBy(F.desc("n")).limit(1)
+
+
 def content_size_stats(requests: DataFrame) -> DataFrame:
     return with_integer_mean(size_figures(requests))
 
@@ -60,6 +65,15 @@ def capped_report(df: DataFrame, key: str, cap: int = REPORT_CAP) -> DataFrame:
     return df.orderBy(key).limit(cap)
 
 
+def top_endpoints_so_far(top: DataFrame | None, changed: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The k most requested endpoints after a batch, from those before it and the counts of
+    the endpoints that the batch changed. Counts only grow, so no other endpoint can rise."""
+    if top is not None:
+        kept = top.select("endpoint", "n").join(changed.select("endpoint"), "endpoint", "left_anti")
+        changed = kept.unionByName(changed.select("endpoint", "n"))
+    return top_endpoints(changed, k)
+
+
 def top_endpoints(counts: DataFrame, k: int = DEFAULT_K, most: bool = True) -> DataFrame:
     """The k most (or, with ``most=False``, least) requested endpoints, ties by
     ascending endpoint."""

@@ -19,7 +19,8 @@ from contrail.operators import weblogs as wl
 from contrail.operators.aggregate import DELAY, exact, mean
 from contrail.plans.streams import Feed, Job, Replay, legs_stream
 from contrail.sinks import serving as sv
-from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, drain
+from contrail.sinks.keyed import KeyedPublisher
+from contrail.sinks.snapshots import BatchPublisher, MergingPublisher
 from contrail.streaming.runner import await_all, run_foreach_batch, run_to_files
 
 # -- board jobs ---------------------------------------------------------------
@@ -141,8 +142,9 @@ def access_log_report_job(spark: SparkSession, tables_dir: str, job: Job = Job()
     """Running size figures, requests per status code, frequent clients (first 100
     in ascending order) and the 10 most requested endpoints from one read of the
     log stream: every request contributes one row per statistic kind to a single
-    streaming aggregate, and each batch's snapshot is split into the four reports.
-    Rejected lines are appended to ``rejects``."""
+    streaming aggregate. A batch hands on only the counts it changed, and each report, none
+    of which is long, follows from its last form and these. Rejected lines are appended to
+    ``rejects``."""
     job = job.located(spark, "access_log_report_job")
     replay = job.feed(spark, tables_dir, "access_log_lines")
     classified = ing.classify(replay.stream(), ing.ACCESS_LOG)
@@ -158,33 +160,37 @@ def access_log_report_job(spark: SparkSession, tables_dir: str, job: Job = Job()
     stats = (reqs.select(F.explode(kinds).alias("s"), "content_size")
              .groupBy("s.kind", "s.key")
              .agg(*wl.size_columns()))
-    tables = {name: job.table(spark, name)
-              for name in ("size_stats", "response_codes", "frequent_ips", "top_endpoints")}
-
-    def publish(snapshot: DataFrame, batch_id: int) -> None:
-        label = job.checkpoint("report")
-        if max(tables["size_stats"].job_batches(label), default=-1) >= batch_id:
-            drain(snapshot)
-            return
-        batch = label, batch_id
-        snapshot.persist()
-        kind = F.col("kind")
-        codes = snapshot.where(kind == "code").select(
-            F.col("key").cast("int").alias("response_code"), "n")
-        ips = snapshot.where(kind == "ip").select(F.col("key").alias("ip_address"), "n")
-        endpoints = snapshot.where(kind == "endpoint").select(F.col("key").alias("endpoint"), "n")
-        tables["response_codes"].publish(codes, batch=batch)
-        tables["frequent_ips"].publish(wl.capped_report(wl.frequent_ips(ips), "ip_address"),
-                                       batch=batch)
-        tables["top_endpoints"].publish(wl.top_endpoints(endpoints), batch=batch)
-        size = snapshot.where(kind == "size").select("n", "sum_size", "min_size", "max_size")
-        tables["size_stats"].publish(wl.with_integer_mean(size), batch=batch)
-        snapshot.unpersist()
-
-    report = run_foreach_batch(stats, job.checkpoint("report"), publish,
-                               output_mode="complete", processing_time=job.interval, wait=False)
+    label, kind, key = job.checkpoint("report"), F.col("kind"), F.col("key")
+    counts_of = lambda name, column: lambda changed: changed.where(kind == name).select(
+        column, "n")
+    smallest_ips = lambda old, new: wl.capped_report(
+        new if old is None else old.union(new).distinct(), "ip_address")
+    # A batch without requests changes nothing.
+    latest_size = lambda old, new: wl.latest_figures(new if old is None else old.unionByName(new))
+    size_table = job.table(spark, "size_stats")
+    reports = [
+        MergingPublisher(job.table(spark, "response_codes"), ["response_code"], job=label,
+                         transform=counts_of("code", key.cast("int").alias("response_code"))),
+        MergingPublisher(job.table(spark, "frequent_ips"), merge=smallest_ips, job=label,
+                         transform=lambda changed: wl.frequent_ips(
+                             counts_of("ip", key.alias("ip_address"))(changed))),
+        MergingPublisher(job.table(spark, "top_endpoints"), merge=wl.top_endpoints_so_far, job=label,
+                         transform=counts_of("endpoint", key.alias("endpoint"))),
+        MergingPublisher(size_table, merge=latest_size, job=label,
+                         transform=lambda changed: wl.with_integer_mean(
+                             changed.where(kind == "size"))),
+    ]
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        for report in reports:
+            report(changed, batch_id)
+        changed.unpersist()
+
+    report = run_foreach_batch(stats, label, publish, output_mode="update",
+                               processing_time=job.interval, wait=False)
     await_all(report, rejects)
-    return tables["size_stats"].read()
+    return size_table.read()
 
 
 def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
@@ -202,21 +208,15 @@ def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = J
     pairs = jr.first_legs(legs_stream(replay), r).join(
         jr.second_legs(legs_stream(replay), r), on=["hub", "date2"], how="inner")
     journeys = jr.score(pairs.select(*jr.CONNECTION_COLUMNS), r)
-    best = job.table(spark, "best_per_route_delay")
+    best = job.keyed_table(spark, "best_per_route_delay", fold=jr.route_schedule)
     serving = job.table(spark, "route_schedule")
     serving.ensure(sv.SCHEMAS["route_schedule"])
 
-    def fold(previous, batch):
-        schedule = jr.route_schedule(batch)
-        if previous is None:
-            return schedule
-        return jr.route_schedule(previous.unionByName(schedule))
-
     label = job.checkpoint("journeys")
-    folder = MergingPublisher(best, merge=fold, job=label)
+    add = KeyedPublisher(best, label, jr.route_schedule)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folder(batch, batch_id)
+        add(batch, batch_id)
         if max(serving.job_batches(label), default=-1) < batch_id:
             serving.publish(sv.route_schedule_rows(best.read()), batch=(label, batch_id),
                             cluster_by=sv.CLUSTERING["route_schedule"])
@@ -268,7 +268,8 @@ def traffic_monitor_job(spark: SparkSession, tables_dir: str, job: Job = Job())
     request, published to the table ``traffic`` after every batch.
 
     The state is a row per server, hour and client, so that clients are counted exactly and
-    a late line corrects its hour however old that is. Rejected lines, those without a real
+    a late line corrects its hour however old that is. A batch writes the clients and hours
+    that it changed and counts only these hours again. Rejected lines, those without a real
     time among them, are appended to ``rejects``."""
     job = job.located(spark, "traffic_monitor_job")
     feed = job.feed(spark, tables_dir, "access_log_lines")
@@ -276,10 +277,23 @@ def traffic_monitor_job(spark: SparkSession, tables_dir: str, job: Job = Job())
                            job.checkpoint("rejects"), f"{job.folder}/rejects",
                            processing_time=job.interval, wait=False)
     requests = tr.classify_timed(feed.stream()).where(F.col("status") == ing.ACCEPTED)
-    table = job.table(spark, "traffic")
-    main = run_foreach_batch(tr.client_hours(requests), job.checkpoint("traffic"),
-                             BatchPublisher(table, tr.hourly_traffic, ["server", "hour"],
-                                            job.checkpoint("traffic")),
-                             output_mode="complete", processing_time=job.interval, wait=False)
+    clients = job.keyed_table(spark, "client_hours", ["server", "hour", "ip_address"])
+    traffic = job.keyed_table(spark, "traffic", ["server", "hour"])
+    traffic.full.ensure(tr.hourly_traffic(tr.client_hours(requests)).schema)
+    label = job.checkpoint("traffic")
+    add_clients = KeyedPublisher(clients, label)
+    add_hours = KeyedPublisher(traffic, label)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        add_clients(changed, batch_id)
+        first, last = changed.agg(F.min("hour"), F.max("hour")).first()
+        hours = clients.read().where(F.col("hour").between(first, last)).join(
+            changed.select("server", "hour").distinct(), ["server", "hour"], "left_semi")
+        add_hours(tr.hourly_traffic(hours), batch_id)
+        changed.unpersist()
+
+    main = run_foreach_batch(tr.client_hours(requests), label, publish, output_mode="update",
+                             processing_time=job.interval, wait=False)
     await_all(main, rejects)
-    return table.read()
+    return traffic.read()

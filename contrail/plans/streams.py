@@ -30,7 +30,8 @@ from contrail.operators import ingest as ing
 from contrail.operators import weblogs as wl
 from contrail.operators import words as wd
 from contrail.operators import sketches as sk
-from contrail.sinks.snapshots import BatchPublisher, MergingPublisher, SnapshotTable
+from contrail.sinks.keyed import KeyedPublisher, KeyedTable
+from contrail.sinks.snapshots import BatchPublisher, SnapshotTable
 from contrail.sources.replay import (land_in_order, longest_slice_seconds, replay_stream,
                                      table_stream, time_range)
 from contrail.sources.tables import read_table, table_path
@@ -73,6 +74,10 @@ class Job:
     def table(self, spark: SparkSession, name: str) -> SnapshotTable:
         return SnapshotTable(spark, f"{self.store}/{name}")
 
+    def keyed_table(self, spark: SparkSession, name: str, key: list[str] | None = None,
+                    fold=None) -> KeyedTable:
+        return KeyedTable(spark, f"{self.store}/{name}", key, fold)
+
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
@@ -185,13 +190,8 @@ def stream_frequent_ips(spark: SparkSession, tables_dir: str,
     job = job.located(spark, "stream_frequent_ips")
     reqs = accepted_stream(job.feed(spark, tables_dir, "access_log_lines").stream(),
                      ing.ACCESS_LOG)
-    table = job.table(spark, "frequent_ips")
-    table.ensure(reqs.select("ip_address").schema)
-    publish = MergingPublisher(table, key=["ip_address"], job=job.checkpoint("frequent_ips"),
-                               transform=lambda updates: wl.frequent_ips(updates, threshold))
-    run_foreach_batch(wl.requests_by_ip(reqs), job.checkpoint("frequent_ips"), publish,
-                      output_mode="update", processing_time=job.interval)
-    return table.read()
+    return _publish_updates(spark, job, wl.requests_by_ip(reqs), "ip_address", "frequent_ips",
+                            lambda updates: wl.frequent_ips(updates, threshold))
 
 
 def stream_seeded_word_counts(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
@@ -202,8 +202,6 @@ def stream_seeded_word_counts(spark: SparkSession, tables_dir: str, job: Job = J
     job = job.located(spark, "stream_seeded_word_counts")
     seed = read_table(spark, tables_dir, "seed_words").select(
         "word", F.col("n").cast("bigint").alias("n"))
-    table = job.table(spark, "word_counts")
-    table.publish(seed, version=0)
     lines = job.feed(spark, tables_dir, "text_lines").stream()
 
     def with_seed(updates: DataFrame) -> DataFrame:
@@ -211,11 +209,7 @@ def stream_seeded_word_counts(spark: SparkSession, tables_dir: str, job: Job = J
         return seeded.select("word", (F.col("n") + F.coalesce("seed_n", F.lit(0)))
                              .cast("bigint").alias("n"))
 
-    run_foreach_batch(wd.word_counts(lines), job.checkpoint("word_counts"),
-                      MergingPublisher(table, key=["word"], transform=with_seed,
-                                       job=job.checkpoint("word_counts"), start=seed),
-                      output_mode="update", processing_time=job.interval)
-    return table.read()
+    return _publish_updates(spark, job, wd.word_counts(lines), "word", "word_counts", with_seed, seed)
 
 
 def seeded_word_count_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
@@ -233,7 +227,7 @@ def stream_running_arrivals(spark: SparkSession, tables_dir: str, job: Job = Job
 def stream_endpoint_counts(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """All-time requests per endpoint for endpoint sets too large to re-emit every
     batch: the aggregate runs in update mode, so a micro-batch carries only the
-    endpoints it touched, and each is merged into the previous snapshot."""
+    endpoints it touched, and only these are written."""
     job = job.located(spark, "stream_endpoint_counts")
     reqs = accepted_stream(job.feed(spark, tables_dir, "access_log_lines").stream(),
                      ing.ACCESS_LOG)
@@ -241,19 +235,23 @@ def stream_endpoint_counts(spark: SparkSession, tables_dir: str, job: Job = Job(
 
 
 def stream_requests_by_ip(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
-    """All-time requests per client address, merged like the endpoint counts."""
+    """All-time requests per client address, published like the endpoint counts."""
     job = job.located(spark, "stream_requests_by_ip")
     reqs = accepted_stream(job.feed(spark, tables_dir, "access_log_lines").stream(),
                            ing.ACCESS_LOG)
     return _publish_updates(spark, job, wl.requests_by_ip(reqs), "ip_address", "requests_by_ip")
 
 
-def _publish_updates(spark: SparkSession, job: Job, counts: DataFrame, key: str,
-                     name: str) -> DataFrame:
-    table = job.table(spark, name)
-    table.ensure(counts.schema)
+def _publish_updates(spark: SparkSession, job: Job, counts: DataFrame, key: str, name: str,
+                     transform=None, start: DataFrame | None = None) -> DataFrame:
+    """Run counts per ``key`` in update mode and append the changed rows of each batch."""
+    table = job.keyed_table(spark, name, [key])
+    if start is None:
+        table.full.ensure((transform(counts) if transform else counts).schema)
+    else:
+        table.full.publish(start, version=0)
     run_foreach_batch(counts, job.checkpoint(name),
-                      MergingPublisher(table, key=[key], job=job.checkpoint(name)),
+                      KeyedPublisher(table, job.checkpoint(name), transform, start),
                       output_mode="update", processing_time=job.interval)
     return table.read()
 

@@ -123,6 +123,12 @@ class SnapshotTable:
         return self.spark.read.parquet(*self._complete_attempts(f"{_PREFIX}*").values())
 
 
+    def read_since(self, version: int) -> DataFrame | None:
+        """All complete versions after ``version`` together; None if there are none."""
+        later = [path for v, path in self._complete_attempts(f"{_PREFIX}*").items() if v > version]
+        return self.spark.read.parquet(*later) if later else None
+
+
 def drain(batch: DataFrame) -> None:
     """Process a micro-batch without writing it anywhere. A stateful query commits
     its state only for partitions that were run, so a batch that is not published
@@ -141,22 +147,26 @@ class BatchPublisher:
         self.transform = transform
         self.cluster_by = cluster_by
         self.job = job
+        self.known: tuple[int, int] | None = None  # newest batch and version
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if max(self.table.job_batches(self.job), default=-1) >= batch_id:
+        newest, version = self.known or (max(self.table.job_batches(self.job), default=-1),
+                                         self.table.latest_version() or 0)
+        if newest >= batch_id:
             drain(batch)
             return
         out = self.transform(batch) if self.transform else batch
-        self.table.publish(out, cluster_by=self.cluster_by, batch=(self.job, batch_id))
+        self.table.publish(out, version + 1, self.cluster_by, batch=(self.job, batch_id))
+        self.known = batch_id, version + 1
 
 
 class MergingPublisher:
-    """A ``foreachBatch`` function for update-mode streams: each micro-batch holds
-    only the keys that changed, and the new snapshot is the job's previous one with those
-    keys replaced. The state store then emits changed keys only, which matters when
-    the keys number in the millions. ``merge(previous, batch)`` may replace the
-    default key replacement (for example with a mergeable minimum). The first batch of a
-    job (see :class:`BatchPublisher`) is merged into ``start``, if given."""
+    """A ``foreachBatch`` function for small tables of update-mode streams: each
+    micro-batch holds only the keys that changed, and the new snapshot is the job's previous
+    one with those keys replaced. ``merge(previous, batch)`` may replace the default key
+    replacement (for example with the first k of both). The first batch of a job (see
+    :class:`BatchPublisher`) is merged into ``start``, if given. Tables of many keys are
+    :class:`~contrail.sinks.keyed.KeyedTable`, which are not rewritten."""
 
     def __init__(self, table: SnapshotTable, key: list[str] | None = None, merge=None,
                  transform=None, job: str = "", start: DataFrame | None = None):
