@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from contrail.llm.common import materialise
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-MAX_PIECES = 300_000  # distinct pieces that a worker remembers
+MAX_PIECES = 800_000  # distinct pieces that a worker remembers
 BLOCK_CHARS = 1 << 20  # text that is aligned at once; a longer text is a block of its own
 JOINED = 200  # pieces encoded as one string
 COMMON_LINKS = 500_000  # most links that are broadcast, 17 bytes each
