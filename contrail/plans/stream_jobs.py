@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import flights as fl
@@ -16,12 +16,14 @@ from contrail.operators import ingest as ing
 from contrail.operators import journeys as jr
 from contrail.operators import traffic as tr
 from contrail.operators import weblogs as wl
-from contrail.operators.aggregate import DELAY, exact, mean
+from contrail.operators.aggregate import DELAY, count_by, exact, mean, sum_count
+from contrail.operators.ranking import top_k, top_k_per_group
 from contrail.plans.streams import Feed, Job, Replay, legs_stream
 from contrail.sinks import serving as sv
 from contrail.sinks.keyed import KeyedPublisher
 from contrail.sinks.snapshots import BatchPublisher, MergingPublisher
-from contrail.streaming.runner import await_all, run_foreach_batch, run_to_files
+from contrail.streaming.console import LINES, labelled, preview, report_lines
+from contrail.streaming.runner import run_foreach_batch
 
 # -- board jobs ---------------------------------------------------------------
 
@@ -67,16 +69,15 @@ class BoardJob:
         """Run both queries, concurrently, until the input present is processed or, with
         an interval, until they are stopped."""
         classified = ing.classify(self.source.stream(), ing.ONTIME)
-        rejects = run_to_files(ing.rejected_rows(classified, ing.ONTIME),
-                               self.job.checkpoint("rejects"), f"{self.job.folder}/rejects",
-                               processing_time=self.job.interval, wait=False)
+        rejects = self.job.keep_rejects(classified, ing.ONTIME)
         stats_fn = BOARDS[self.board][0]
         stats = stats_fn(ing.accepted_rows(ing.classify(self.source.stream(), ing.ONTIME),
                                            ing.ONTIME))
-        board = run_foreach_batch(stats, self.job.checkpoint(self.board), self.publisher(),
+        publish = self.job.watched(self.publisher(), lambda: preview(self.board, self.read()))
+        board = run_foreach_batch(stats, self.job.checkpoint(self.board), publish,
                                   output_mode="complete", processing_time=self.job.interval,
                                   wait=False)
-        await_all(board, rejects)
+        self.job.wait(self.spark, board, rejects)
 
     def read(self) -> DataFrame:
         return self.table.read().orderBy(*sv.CLUSTERING[self.board])
@@ -148,9 +149,7 @@ def access_log_report_job(spark: SparkSession, tables_dir: str, job: Job = Job()
     job = job.located(spark, "access_log_report_job")
     replay = job.feed(spark, tables_dir, "access_log_lines")
     classified = ing.classify(replay.stream(), ing.ACCESS_LOG)
-    rejects = run_to_files(ing.rejected_rows(classified, ing.ACCESS_LOG),
-                           job.checkpoint("rejects"), f"{job.folder}/rejects",
-                           processing_time=job.interval, wait=False)
+    rejects = job.keep_rejects(classified, ing.ACCESS_LOG)
     reqs = ing.accepted_rows(ing.classify(replay.stream(), ing.ACCESS_LOG), ing.ACCESS_LOG)
     kinds = F.array(
         F.struct(F.lit("size").alias("kind"), F.lit(None).cast("string").alias("key")),
@@ -187,12 +186,80 @@ def access_log_report_job(spark: SparkSession, tables_dir: str, job: Job = Job()
             report(changed, batch_id)
         changed.unpersist()
 
-    report = run_foreach_batch(stats, label, publish, output_mode="update",
+    shown = job.watched(publish, lambda: labelled(log_report_lines(spark, job)))
+    report = run_foreach_batch(stats, label, shown, output_mode="update",
                                processing_time=job.interval, wait=False)
-    await_all(report, rejects)
+    job.wait(spark, report, rejects)
     return size_table.read()
 
 
+def log_report_lines(spark: SparkSession, job: Job) -> DataFrame:
+    """The reports that :func:`access_log_report_job` published to the job's store, as lines."""
+    read = lambda name: job.table(spark, name).read()
+    number = lambda order: F.row_number().over(Window.orderBy(order))  # short reports
+    size, n = read("size_stats"), F.col("n")
+    return (report_lines(size, "Content Size", F.lit(1), "Avg: ", F.col("avg_size"), ", Min: ",
+                         F.col("min_size"), ", Max: ", F.col("max_size"))
+            .unionByName(report_lines(read("response_codes"), "Response code counts",
+                                      number("response_code"), "(", F.col("response_code"), ",", n, ")"))
+            .unionByName(report_lines(read("frequent_ips"), "All IPAddresses > 10 times",
+                                      number("ip_address"), F.col("ip_address")))
+            .unionByName(report_lines(read("top_endpoints"), "Top Endpoints", F.col("rank"), "(",
+                                      F.col("endpoint"), ",", n, ")")))
+
+
+def airport_report_lines(counts: DataFrame, k: int = fl.DEFAULT_K) -> DataFrame:
+    """The busiest airports as lines, from counts per ``label`` and ``airport``."""
+    top = top_k_per_group(counts, ["label"], [F.desc("n"), "airport"], k)
+    return top.select("label", F.col("rank").cast("int").alias("line_no"), F.concat(
+        F.lit("("), "airport", F.lit(","), F.col("n").cast("string"), F.lit(")")).alias("text"))
+
+
+def carrier_report_lines(totals: DataFrame, k: int = fl.DEFAULT_K) -> DataFrame:
+    """The most punctual carriers as lines, from exact sums ``total`` per carrier. Mean and sum
+    are rounded half up from their decimal values."""
+    top = top_k(totals.withColumn("avg_delay", mean("total")), [F.col("avg_delay"), F.col("carrier")], k)
+    shown = lambda value: F.round(value, 2).cast("decimal(38,2)")
+    total, n = F.col("total"), F.col("n")
+    average = F.coalesce(shown(total.try_cast(DELAY) / n), shown(total / n))
+    return report_lines(top, "Top 10 Carriers by arrival Performance", F.col("rank"), "(",
+                        F.col("carrier"), ",Avg: ", average, ", Sum: ", shown(total), ", Size: ", n, ")")
+
+
+def console_reports_job(spark: SparkSession, tables_dir: str, job: Job = Job(show=print)) -> DataFrame:
+    """Stream the route feed, the on-time feed and the access log, show the labelled reports of
+    each after every batch, and return the lines of the last ones: ``label, line_no, text``.
+
+    All reports cover all records so far. The job runs each stream in a folder of its own, so
+    with an interval, start the three streams' own jobs instead."""
+    job = job.located(spark, "console_reports_job")
+
+    def run(table: str, fmt: ing.LineFormat, totals, lines) -> DataFrame:
+        own = replace(job, folder=f"{job.folder}/{table}", store=f"{job.store}/{table}")
+        feed = own.feed(spark, tables_dir, table)
+        accepted = ing.accepted_rows(ing.classify(feed.stream(), fmt), fmt)
+        reports, label = own.table(spark, "reports"), own.checkpoint("reports")
+        reports.publish(spark.createDataFrame([], LINES), version=0)
+        publish = own.watched(BatchPublisher(reports, lines, job=label), lambda: labelled(reports.read()))
+        rejects = own.keep_rejects(ing.classify(feed.stream(), fmt), fmt)
+        main = run_foreach_batch(totals(accepted), label, publish, output_mode="complete", wait=False)
+        own.wait(spark, main, rejects)
+        return reports.read()
+
+    ends = F.array(*(F.struct(F.lit(f"Top 10 Airport (by {name})").alias("label"),
+                              F.col(column).alias("airport"))
+                     for name, column in (("Origin", "origin"), ("Destination", "dest"))))
+    airports = run("airport_pair_feed", ing.AIRPORT_PAIRS,
+                   lambda pairs: count_by(pairs.select(F.inline(ends)), "label", "airport"),
+                   airport_report_lines)
+    carriers = run("flight_feed", ing.ONTIME_STRICT_CARRIER,
+                   lambda ontime: sum_count(ontime, ["carrier"], {"total": "arr_delay"}),
+                   carrier_report_lines)
+    logs = replace(job, folder=f"{job.folder}/access_log_lines", store=f"{job.store}/access_log_lines")
+    access_log_report_job(spark, tables_dir, logs)
+    return airports.unionByName(carriers).unionByName(log_report_lines(spark, logs))
+
+
 def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
     """The route_schedule job as a stream: journeys found by the stream-stream join
     are folded, batch by batch, into one journey per (route, delay) (a minimum, so
@@ -201,9 +268,7 @@ def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = J
     job = job.located(spark, "route_schedule_stream_job")
     replay = job.feed(spark, tables_dir, "schedule_feed")
     classified = ing.classify(replay.stream(), ing.SCHEDULE)
-    rejects = run_to_files(ing.rejected_rows(classified, ing.SCHEDULE),
-                           job.checkpoint("rejects"), f"{job.folder}/rejects",
-                           processing_time=job.interval, wait=False)
+    rejects = job.keep_rejects(classified, ing.SCHEDULE)
     r = jr.DOCUMENTED
     pairs = jr.first_legs(legs_stream(replay), r).join(
         jr.second_legs(legs_stream(replay), r), on=["hub", "date2"], how="inner")
@@ -221,9 +286,10 @@ def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = J
             serving.publish(sv.route_schedule_rows(best.read()), batch=(label, batch_id),
                             cluster_by=sv.CLUSTERING["route_schedule"])
 
-    main = run_foreach_batch(journeys, job.checkpoint("journeys"), handle,
+    shown = job.watched(handle, lambda: preview("route_schedule", serving.read()))
+    main = run_foreach_batch(journeys, job.checkpoint("journeys"), shown,
                              output_mode="append", processing_time=job.interval, wait=False)
-    await_all(main, rejects)
+    job.wait(spark, main, rejects)
     return serving.read().orderBy(*sv.CLUSTERING["route_schedule"])
 
 
@@ -241,9 +307,8 @@ def live_rankings_job(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_
     routes = job.feed(spark, tables_dir, "airport_pair_feed")
     flights = replace(job, source=ontime_source).feed(spark, tables_dir, "flight_feed")
     feeds = ((routes, ing.AIRPORT_PAIRS), (flights, ing.ONTIME_STRICT_CARRIER))
-    rejects = [run_to_files(ing.rejected_rows(ing.classify(feed.stream(), fmt), fmt),
-                            job.checkpoint(f"rejects_{fmt.name}"), f"{job.folder}/rejects/{fmt.name}",
-                            processing_time=job.interval, wait=False) for feed, fmt in feeds]
+    rejects = [job.keep_rejects(ing.classify(feed.stream(), fmt), fmt, f"rejects_{fmt.name}",
+                                f"rejects/{fmt.name}") for feed, fmt in feeds]
     pairs, ontime = (ing.accepted_rows(ing.classify(feed.stream(), fmt), fmt)
                      for feed, fmt in feeds)
     ends = F.array(F.struct(F.lit("departures").alias("ranking"), F.col("origin").alias("member")),
@@ -257,9 +322,10 @@ def live_rankings_job(spark: SparkSession, tables_dir: str, k: int = fl.DEFAULT_
     table = job.table(spark, "rankings")
     publish = BatchPublisher(table, lambda t: fl.with_rankings(t.withColumn("avg_delay", mean()), k),
                              job=job.checkpoint("rankings"))
+    publish = job.watched(publish, lambda: preview("rankings", table.read()))
     main = run_foreach_batch(totals, job.checkpoint("rankings"), publish, output_mode="complete",
                              processing_time=job.interval, wait=False)
-    await_all(main, *rejects)
+    job.wait(spark, main, *rejects)
     return table.read()
 
 
@@ -273,9 +339,7 @@ def traffic_monitor_job(spark: SparkSession, tables_dir: str, job: Job = Job())
     time among them, are appended to ``rejects``."""
     job = job.located(spark, "traffic_monitor_job")
     feed = job.feed(spark, tables_dir, "access_log_lines")
-    rejects = run_to_files(ing.rejected_rows(tr.classify_timed(feed.stream()), ing.ACCESS_LOG),
-                           job.checkpoint("rejects"), f"{job.folder}/rejects",
-                           processing_time=job.interval, wait=False)
+    rejects = job.keep_rejects(tr.classify_timed(feed.stream()), ing.ACCESS_LOG)
     requests = tr.classify_timed(feed.stream()).where(F.col("status") == ing.ACCEPTED)
     clients = job.keyed_table(spark, "client_hours", ["server", "hour", "ip_address"])
     traffic = job.keyed_table(spark, "traffic", ["server", "hour"])
@@ -293,7 +357,8 @@ def traffic_monitor_job(spark: SparkSession, tables_dir: str, job: Job = Job())
         add_hours(tr.hourly_traffic(hours), batch_id)
         changed.unpersist()
 
-    main = run_foreach_batch(tr.client_hours(requests), label, publish, output_mode="update",
+    shown = job.watched(publish, lambda: preview("traffic", traffic.read()))
+    main = run_foreach_batch(tr.client_hours(requests), label, shown, output_mode="update",
                              processing_time=job.interval, wait=False)
-    await_all(main, rejects)
+    job.wait(spark, main, rejects)
     return traffic.read()

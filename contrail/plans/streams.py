@@ -19,6 +19,7 @@ published there; a source, and the job reads that stream, for example Kafka
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,8 @@ from contrail.sinks.snapshots import BatchPublisher, SnapshotTable
 from contrail.sources.replay import (land_in_order, longest_slice_seconds, replay_stream,
                                      table_stream, time_range)
 from contrail.sources.tables import read_table, table_path
-from contrail.streaming.runner import run_foreach_batch, run_to_files, written_rows
+from contrail.streaming import console
+from contrail.streaming.runner import await_all, run_foreach_batch, run_to_files, written_rows
 
 DEFAULT_SLICES = 4
 ORDER_COLUMN = {"flight_feed": "ingested_at", "schedule_feed": "ingested_at",
@@ -57,12 +59,15 @@ class Job:
     ``folder`` holds checkpoints and rejects, ``store`` the published tables (the folder,
     unless given). ``source`` returns a new stream with the feed's columns on each call.
     ``interval``, such as ``10 seconds``, keeps the job running until it is stopped.
+    ``show``, such as ``print``, receives the published rows as text after every batch, and
+    how many lines of it were accepted and rejected.
     """
 
     folder: str | None = None
     store: str | None = None
     source: Callable[[], DataFrame] | None = None
     interval: str | None = None
+    show: Callable[[str], None] | None = None
 
     def located(self, spark: SparkSession, name: str) -> "Job":
         folder = (self.folder or run_folder(spark, name)).rstrip("/")
@@ -81,6 +86,42 @@ class Job:
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
+    def watched(self, handler, text: Callable[[], str]):
+        """A ``foreachBatch`` function that also shows ``text()`` once the batch is published."""
+        if self.show is None:
+            return handler
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            handler(batch, batch_id)
+            self.show(text())
+        return handle
+
+    def keep_rejects(self, classified: DataFrame, fmt: ing.LineFormat, name: str = "rejects",
+                     path: str = "rejects"):
+        """Start a query that appends the rejected lines of a stream to ``path`` in the folder."""
+        if self.show:
+            classified = console.count_lines(classified, fmt.name)
+        return run_to_files(ing.rejected_rows(classified, fmt), self.checkpoint(name),
+                            f"{self.folder}/{path}", processing_time=self.interval, wait=False)
+
+    @contextmanager
+    def line_counts(self, spark: SparkSession):
+        """While it is open, the counts of accepted and rejected lines are shown."""
+        if self.show is None:
+            yield
+            return
+        listener = console.LineCounts(self.show)
+        spark.streams.addListener(listener)
+        try:
+            yield
+        finally:
+            spark.streams.removeListener(listener)
+
+    def wait(self, spark: SparkSession, *queries) -> None:
+        """Wait for the queries of the job and raise the first failure."""
+        with self.line_counts(spark):
+            await_all(*queries)
+
 
 class Replay:
     """A table landed in time-ordered slices under ``run/landing`` and read back
@@ -115,8 +156,9 @@ class Replay:
 def _publish_running(spark: SparkSession, job: Job, running: DataFrame, transform=None,
                      name: str = "published", cluster_by=None) -> SnapshotTable:
     table = job.table(spark, name)
+    publish = BatchPublisher(table, transform, cluster_by, job.checkpoint(name))
     run_foreach_batch(running, job.checkpoint(name),
-                      BatchPublisher(table, transform, cluster_by, job.checkpoint(name)),
+                      job.watched(publish, lambda: console.preview(name, table.read())),
                       output_mode="complete", processing_time=job.interval)
     return table
 
@@ -250,8 +292,9 @@ def _publish_updates(spark: SparkSession, job: Job, counts: DataFrame, key: str,
         table.full.ensure((transform(counts) if transform else counts).schema)
     else:
         table.full.publish(start, version=0)
+    publish = KeyedPublisher(table, job.checkpoint(name), transform, start)
     run_foreach_batch(counts, job.checkpoint(name),
-                      KeyedPublisher(table, job.checkpoint(name), transform, start),
+                      job.watched(publish, lambda: console.preview(name, table.read())),
                       output_mode="update", processing_time=job.interval)
     return table.read()
 

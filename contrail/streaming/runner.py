@@ -59,15 +59,6 @@ def written_rows(stream: DataFrame, path: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def run_to_console(stream: DataFrame, checkpoint: str, output_mode: str = "update",
-                   rows: int = 10, processing_time: str | None = None, wait: bool = True):
-    """Print up to ``rows`` rows of every micro-batch, for watching a job."""
-    writer = (stream.writeStream.format("console").outputMode(output_mode)
-              .option("numRows", rows).option("truncate", False)
-              .option("checkpointLocation", checkpoint))
-    return _finish(_trigger(writer, processing_time).start(), wait)
-
-
 def await_all(*queries) -> None:
     """Wait for queries started with ``wait=False`` and raise the first failure."""
     for query in queries:
