@@ -81,12 +81,41 @@ def path_templates(pages: DataFrame) -> DataFrame:
     return rows.select("host", "path", "template")
 
 
+def merge_alike(branches: DataFrame) -> DataFrame:
+    """Add ``cluster`` to branches (``host, depth, template, bad, n``): the same for those
+    of one host and depth that are merged.
+
+    Clusters are ordered by their share of blocked pages. In each pass every second one is
+    merged with its neighbour if the two, each counted as a whole, differ by less than chance
+    explains; the passes take turns and end when neither finds a pair."""
+    key = ["host", "depth", "cluster"]
+    rows, passes, idle = materialise(branches.withColumn("cluster", F.col("template"))), 0, 0
+    while idle < 2:
+        clusters = rows.groupBy(key).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+        clusters = clusters.withColumn("share", (F.col("bad") + 0.5) / (F.col("n") + 1))
+        place = F.row_number().over(Window.partitionBy("host", "depth").orderBy("share", "cluster"))
+        one = F.struct("share", "cluster", "n")
+        pairs = clusters.withColumn("pair", F.floor((place + passes % 2) / 2)).groupBy(
+            "host", "depth", "pair").agg(F.min(one).alias("a"), F.max(one).alias("b"))
+        n_a, n_b = F.col("a.n"), F.col("b.n")
+        pooled = (F.col("a.share") * n_a + F.col("b.share") * n_b) / (n_a + n_b)
+        error = F.sqrt(pooled * (1 - pooled) * (1 / n_a + 1 / n_b))
+        alike = (F.col("a.cluster") != F.col("b.cluster")) & (
+            F.col("b.share") - F.col("a.share") <= DIFFERENT * error)
+        merged = materialise(pairs.filter(alike).select(
+            "host", "depth", F.col("b.cluster").alias("cluster"), F.col("a.cluster").alias("into")))
+        passes, idle = passes + 1, idle + 1 if merged.isEmpty() else 0
+        if not idle:
+            rows = materialise(rows.join(small_side(merged), key, "left").withColumn(
+                "cluster", F.coalesce("into", "cluster")).drop("into"))
+    return rows
+
+
 def branch_purity(labelled: DataFrame) -> DataFrame:
     """Per host and template the smoothed share of blocked pages, ``purity``.
 
     ``labelled`` has ``host``, ``template``, and the counts ``good`` and ``bad``. Branches
-    of one host and depth are ordered by their share of blocked pages and merged with the
-    one before as long as the two differ by less than chance explains.
+    that :func:`merge_alike` puts together are counted together.
     """
     total = labelled.agg(F.sum("bad").alias("b"), F.sum("good").alias("g")).select(
         ((F.col("b") + 1) / (F.col("b") + F.col("g") + 2)).alias("everywhere"))
@@ -97,20 +126,11 @@ def branch_purity(labelled: DataFrame) -> DataFrame:
     shared = shared.select("template", (
         (F.col("all_bad") + PRIOR * everywhere) / (F.col("all_bad") + F.col("all_good") + PRIOR))
         .alias("elsewhere"))
-    depth = F.size(F.split("template", "/"))
-    n = F.col("good") + F.col("bad")
-    share = (F.col("bad") + 0.5) / (n + 1)
-    rows = labelled.withColumns({"depth": depth, "n": n, "bad_share": share}).filter("n > 0")
-    order = Window.partitionBy("host", "depth").orderBy("bad_share", "template")
-    before_n, before = F.lag("n").over(order), F.lag("bad_share").over(order)
-    pooled = (before * before_n + F.col("bad_share") * F.col("n")) / (before_n + F.col("n"))
-    error = F.sqrt(pooled * (1 - pooled) * (1 / before_n + 1 / F.col("n")))
-    apart = F.coalesce((F.col("bad_share") - before) > DIFFERENT * error, F.lit(False))
-    rows = rows.withColumn("apart", apart.cast("int")).withColumn(
-        "cluster", F.sum("apart").over(order))
-    merged = Window.partitionBy("host", "depth", "cluster")
-    rows = rows.select("host", "template", F.sum("bad").over(merged).alias("bad"),
-                       F.sum("n").over(merged).alias("n"))
+    rows = merge_alike(labelled.withColumns({
+        "depth": F.size(F.split("template", "/")), "n": F.col("good") + F.col("bad")}).filter("n > 0"))
+    merged = rows.groupBy("host", "depth", "cluster").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    rows = rows.select("host", "depth", "cluster", "template").join(merged, ["host", "depth", "cluster"])
+    rows = rows.select("host", "template", "bad", "n")
     own = labelled.select("host", "template").join(rows, ["host", "template"], "left").join(
         shared, "template")
     return own.select("host", "template", (

@@ -190,3 +190,12 @@ def test_bad_branch_is_blocked_beyond_its_rules(spark):
     assert got["http://a.net/x/222"].rule is None and got["http://a.net/x/222"].verdict == "block"
     assert got["http://a.net/y/222"].verdict == "allow"
     assert got["http://a.net/x/222"].template == "/x/*"
+
+
+def test_small_steps_do_not_join_opposite_branches(spark):
+    branches = [("h", f"/{bad:02}", 10 - bad, bad) for bad in range(11)] + [("other", "/00", 10, 0)]
+    rows = spark.createDataFrame(branches, "host string, template string, good long, bad long")
+    purity = {(r.host, r.template): r.purity for r in ut.branch_purity(rows).collect()}
+    assert purity["h", "/00"] < 0.25 and purity["h", "/10"] > 0.75
+    assert len({round(purity["h", f"/{bad:02}"], 1) for bad in range(11)}) < 11
+    assert purity["other", "/00"] < 0.2
