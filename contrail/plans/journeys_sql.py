@@ -132,3 +132,36 @@ FROM conn
 QUALIFY row_number() OVER (PARTITION BY origin, hub, dest, date1
   ORDER BY arr_delay1, dep_minute1, carrier1, arr_delay2, dep_minute2, carrier2) = 1
 """
+
+# Connections of 30 to 239 minutes per hub and planned transfer time, and those missed.
+MISSED_CONNECTIONS = LEGS_CTE + """
+, timed AS (SELECT *, (flight_date - DATE '1970-01-01') * 1440 AS midnight FROM legs)
+, pairs AS (
+  SELECT a.dest AS hub, a.arr_delay, b.dep_delay, b.midnight + b.dep_minute - a.midnight - a.arr_minute
+         - CASE WHEN a.arr_minute < a.dep_minute THEN 1440 ELSE 0 END AS gap
+  FROM timed a JOIN timed b ON a.dest = b.origin AND b.flight_date - a.flight_date BETWEEN 0 AND 2
+  WHERE a.arr_minute IS NOT NULL AND gap >= 30 AND gap < 240
+)
+SELECT hub, CAST(gap - gap % 15 AS INTEGER) AS gap_from, count(*) AS n,
+       count(*) FILTER (WHERE gap - arr_delay + dep_delay < 30) AS n_missed,
+       n_missed / n AS missed_share
+FROM pairs GROUP BY ALL
+"""
+
+# Earliest arrivals per day and pair of airports, and the fewest flights that reach them.
+EARLIEST_ARRIVALS = LEGS_CTE.replace("WITH parts", "WITH RECURSIVE parts", 1) + """
+, flights AS (
+  SELECT DISTINCT flight_date, origin, dest, dep_minute,
+         arr_minute + CASE WHEN arr_minute < dep_minute THEN 1440 ELSE 0 END AS arrival
+  FROM legs WHERE arr_minute IS NOT NULL
+), trips AS (
+  SELECT flight_date, origin, dest, arrival, 1 AS legs FROM flights
+  UNION
+  SELECT t.flight_date, t.origin, f.dest, f.arrival, t.legs + 1
+  FROM trips t JOIN flights f ON f.flight_date = t.flight_date AND f.origin = t.dest
+                              AND f.dep_minute >= t.arrival + 30
+)
+SELECT flight_date, origin, dest, CAST(min(arrival) AS INTEGER) AS arrival,
+       CAST(arg_min(legs, (arrival, legs)) AS INTEGER) AS legs
+FROM trips WHERE origin <> dest GROUP BY ALL
+"""
