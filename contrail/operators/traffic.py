@@ -79,3 +79,32 @@ def client_sessions(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
         _bytes("bytes")).select(
         "ip_address", F.timestamp_seconds("start").alias("session_start"),
         F.timestamp_seconds("end").alias("session_end"), "n", "n_endpoints", "bytes")
+
+
+def failures(requests: DataFrame) -> DataFrame:
+    """Failed requests (status 400 to 499) per client, time and endpoint."""
+    return requests.where(F.col("response_code").between(400, 499)).groupBy(
+        "ip_address", "request_time", "endpoint").agg(F.count(F.lit(1)).alias("n"))
+
+
+def failing_clients(failed: DataFrame, minutes: int = 10) -> DataFrame:
+    """Per client of :func:`failures`: how many there are, the ``peak`` of them within
+    ``minutes``, when it was first reached, and how many endpoints they ask for.
+
+    A crawler may cause a large part of all failures, so time is cut into stretches that are
+    counted apart. Failures near the end of a stretch also count for the start of the next."""
+    width = minutes * 60
+    length = max(3600, width)
+    at, own = F.unix_seconds("request_time"), F.floor(F.col("at") / length)
+    seconds = failed.groupBy("ip_address", at.alias("at")).agg(F.sum("n").alias("n"))
+    reach = F.sequence(own, F.floor((F.col("at") + (width - 1)) / length))
+    seconds = seconds.withColumn("own", own).withColumn("stretch", F.explode(reach))
+    recent = Window.partitionBy("ip_address", "stretch").orderBy("at").rangeBetween(1 - width, 0)
+    bursts = seconds.withColumn("burst", F.sum("n").over(recent)).where("stretch = own")
+    clients = bursts.groupBy("ip_address").agg(
+        F.sum("n").alias("n"), F.max(F.struct("burst", -F.col("at"))).alias("top"))
+    endpoints = failed.groupBy("ip_address", "endpoint").agg(F.lit(1)).groupBy("ip_address").agg(
+        F.count(F.lit(1)).alias("n_endpoints"))
+    return clients.join(endpoints, "ip_address").select(
+        "ip_address", "n", F.col("top.burst").alias("peak"),
+        F.timestamp_seconds(-F.col("top.col2")).alias("peak_at"), "n_endpoints")

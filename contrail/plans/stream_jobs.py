@@ -23,6 +23,8 @@ from contrail.sinks import serving as sv
 from contrail.sinks.keyed import KeyedPublisher
 from contrail.sinks.snapshots import BatchPublisher, MergingPublisher
 from contrail.streaming.console import LINES, labelled, preview, report_lines
+from contrail.streaming.legs import LegStore
+from contrail.streaming.resize import PARTITIONS, ResizableCounts
 from contrail.streaming.runner import run_foreach_batch
 
 # -- board jobs ---------------------------------------------------------------
@@ -261,7 +263,7 @@ def console_reports_job(spark: SparkSession, tables_dir: str, job: Job = Job(sho
 
 
 def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = Job()) -> DataFrame:
-    """The route_schedule job as a stream: journeys found by the stream-stream join
+    """The route_schedule job as a stream: journeys found among stored legs
     are folded, batch by batch, into one journey per (route, delay) (a minimum, so
     the fold does not depend on the batch cuts), and the serving table is published
     after each batch. Schedule rejects are appended to ``rejects``."""
@@ -269,10 +271,7 @@ def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = J
     replay = job.feed(spark, tables_dir, "schedule_feed")
     classified = ing.classify(replay.stream(), ing.SCHEDULE)
     rejects = job.keep_rejects(classified, ing.SCHEDULE)
-    r = jr.DOCUMENTED
-    pairs = jr.first_legs(legs_stream(replay), r).join(
-        jr.second_legs(legs_stream(replay), r), on=["hub", "date2"], how="inner")
-    journeys = jr.score(pairs.select(*jr.CONNECTION_COLUMNS), r)
+    store = LegStore(spark, f"{job.folder}/legs")
     best = job.keyed_table(spark, "best_per_route_delay", fold=jr.route_schedule)
     serving = job.table(spark, "route_schedule")
     serving.ensure(sv.SCHEMAS["route_schedule"])
@@ -281,13 +280,13 @@ def route_schedule_stream_job(spark: SparkSession, tables_dir: str, job: Job = J
     add = KeyedPublisher(best, label, jr.route_schedule)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        add(batch, batch_id)
+        add(store.journeys(batch, batch_id), batch_id)
         if max(serving.job_batches(label), default=-1) < batch_id:
             serving.publish(sv.route_schedule_rows(best.read()), batch=(label, batch_id),
                             cluster_by=sv.CLUSTERING["route_schedule"])
 
     shown = job.watched(handle, lambda: preview("route_schedule", serving.read()))
-    main = run_foreach_batch(journeys, job.checkpoint("journeys"), shown,
+    main = run_foreach_batch(legs_stream(replay), job.checkpoint("journeys"), shown,
                              output_mode="append", processing_time=job.interval, wait=False)
     job.wait(spark, main, rejects)
     return serving.read().orderBy(*sv.CLUSTERING["route_schedule"])
@@ -362,3 +361,57 @@ def traffic_monitor_job(spark: SparkSession, tables_dir: str, job: Job = Job())
                              processing_time=job.interval, wait=False)
     job.wait(spark, main, rejects)
     return traffic.read()
+
+
+def failing_clients_job(spark: SparkSession, tables_dir: str, minutes: int = 10, limit: int = 10,
+                        job: Job = Job()) -> DataFrame:
+    """Clients whose requests fail in bursts, as when someone guesses passwords or probes for
+    pages, published to the table ``clients`` after every batch.
+
+    A line counts at its request time, so a late one corrects its client's peak: each batch
+    works out anew the clients for which it has failures. Once a peak exceeds ``limit``, the
+    client is added to the table ``alerts``. Rejected lines, those without a real time among
+    them, are appended to ``rejects``."""
+    job = job.located(spark, "failing_clients_job")
+    feed = job.feed(spark, tables_dir, "access_log_lines")
+    rejects = job.keep_rejects(tr.classify_timed(feed.stream()), ing.ACCESS_LOG)
+    failed = tr.failures(tr.classify_timed(feed.stream()).where(F.col("status") == ing.ACCEPTED))
+    seen = job.keyed_table(spark, "failures", ["ip_address", "request_time", "endpoint"])
+    clients, alerts = job.keyed_table(spark, "clients", ["ip_address"]), job.table(spark, "alerts")
+    clients.full.ensure(tr.failing_clients(failed.limit(0), minutes).schema)
+    label = job.checkpoint("failures")
+    add_failures, add_clients = KeyedPublisher(seen, label), KeyedPublisher(clients, label)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        add_failures(changed, batch_id)
+        touched = seen.read().join(changed.select("ip_address").distinct(), "ip_address", "left_semi")
+        add_clients(tr.failing_clients(touched, minutes), batch_id)
+        changed.unpersist()
+        if batch_id not in alerts.job_batches(label):
+            new, known = clients.read().where(F.col("peak") > limit), alerts.read_job(label)
+            if known is not None:
+                new = new.join(known, "ip_address", "left_anti")
+            alerts.publish(new, batch=(label, batch_id))
+
+    shown = job.watched(publish, lambda: preview("clients", clients.read()))
+    main = run_foreach_batch(failed, label, shown, output_mode="update",
+                             processing_time=job.interval, wait=False)
+    job.wait(spark, main, rejects)
+    return clients.read()
+
+
+def resize_stream_state_job(spark: SparkSession, tables_dir: str, partitions: int | None = None,
+                            factor: int = 4) -> DataFrame:
+    """Requests per client address, counted by a stream that is stopped after half of the log
+    and goes on with ``factor`` times as many state partitions. It reads no line twice (see
+    :class:`~contrail.streaming.resize.ResizableCounts`, which a live job uses directly)."""
+    place = Job().located(spark, "resize_stream_state_job")
+    partitions = partitions or int(spark.conf.get(PARTITIONS))
+    replay = Replay(spark, tables_dir, "access_log_lines", place.folder)
+    counts = ResizableCounts(spark, place.folder, place.keyed_table(spark, "requests_by_ip", ["ip_address"]),
+                             ing.ACCESS_LOG, "ip_address", partitions)
+    half = replay.slices // 2
+    counts.run(replay.land(0, half).stream())
+    counts.resize(partitions * factor)
+    return counts.run(replay.land(half, None).stream())

@@ -84,3 +84,14 @@ SELECT ip_address, min(sent_at) AS session_start, max(sent_at) AS session_end, c
        count(DISTINCT endpoint) AS n_endpoints, CAST(sum(content_size) AS DECIMAL(38,0)) AS bytes
 FROM numbered GROUP BY ip_address, visit
 """
+
+# Clients with failed requests and the most of them within 10 minutes.
+FAILING_CLIENTS = _TIMED_CTE + """
+, failures AS (
+  SELECT *, count(*) OVER (PARTITION BY ip_address ORDER BY sent_at
+                           RANGE BETWEEN INTERVAL 599 SECOND PRECEDING AND CURRENT ROW) AS burst
+  FROM timed WHERE response_code BETWEEN 400 AND 499)
+SELECT ip_address, count(*) AS n, max(burst) AS peak, arg_min(sent_at, (-burst, sent_at)) AS peak_at,
+       count(DISTINCT endpoint) AS n_endpoints
+FROM failures GROUP BY ip_address
+"""

@@ -122,11 +122,21 @@ class SnapshotTable:
         """All complete versions together, for a table to which each version adds rows."""
         return self.spark.read.parquet(*self._complete_attempts(f"{_PREFIX}*").values())
 
+    def read_between(self, first: int, last: int | None = None) -> DataFrame | None:
+        """Complete versions from ``first`` to ``last`` together; None if there are none."""
+        found = [path for v, path in self._complete_attempts(f"{_PREFIX}*").items()
+                 if v >= first and (last is None or v <= last)]
+        return self.spark.read.parquet(*found) if found else None
 
     def read_since(self, version: int) -> DataFrame | None:
         """All complete versions after ``version`` together; None if there are none."""
-        later = [path for v, path in self._complete_attempts(f"{_PREFIX}*").items() if v > version]
-        return self.spark.read.parquet(*later) if later else None
+        return self.read_between(version + 1)
+
+    def read_job(self, job: str) -> DataFrame | None:
+        """All that a streaming job has published, for a table to which each batch adds rows."""
+        attempts = self._complete_attempts(f"{_PREFIX}*")
+        found = [attempts[v] for v in self.job_batches(job).values()]
+        return self.spark.read.parquet(*found) if found else None
 
 
 def drain(batch: DataFrame) -> None:
