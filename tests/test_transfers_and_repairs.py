@@ -69,6 +69,17 @@ def test_trips_with_many_changes(spark):
     assert transfers.earliest_arrivals(legs_of(spark, *chain).where("false")).count() == 0
 
 
+def test_longer_trips_need_no_more_jobs(spark):
+    jobs = {}
+    for n in (2, 14):
+        chain = [(1, f"A{i:02}", f"A{i + 1:02}", 90 * i, 90 * i + 50) for i in range(n)]
+        spark.sparkContext.setJobGroup(f"trips-{n}", "")
+        assert len(transfers.earliest_arrivals(legs_of(spark, *chain)).collect()) == n * (n + 1) // 2
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trips-{n}"))
+    spark.sparkContext.setJobGroup("other", "")
+    assert jobs[14] == jobs[2]
+
+
 def test_only_known_faults_are_repaired(spark):
     # Made-up lines, and the delays after repair.
     day = "2021,3,14,2021-03-14"
