@@ -19,6 +19,7 @@ DIMENSIONS = 3
 RANK_BITS, TIE_BITS = 20, 42  # a coordinate: position in its dimension, then a hash
 DIGIT = 16  # bits of a coordinate that one pass of the median search settles
 CELLS_PER_SHARD = 256  # at least so many cells make up a shard
+SORTED_CELLS = 1 << 19  # a box of so many cells, of 48 bytes each, is sorted in one task
 LENGTH_CLASSES = 2  # per doubling of the text length
 SLOT_BUCKETS = 4096
 
@@ -74,9 +75,8 @@ def _medians(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """Per box (``box``, ``dimension``, ``goal`` bytes) the ``cut``: the largest coordinate
     prefix such that the points up to it hold about ``goal`` bytes. Each pass sums bytes
     by the next sixteen bits of the coordinate and keeps the value where the goal falls."""
-    at = F.element_at(F.array(*(F.col(f"d{d}") for d in range(DIMENSIONS))), F.col("dimension") + 1)
     rows = points.join(small_side(boxes.select("box", "dimension")), "box").select(
-        "box", "bytes", at.alias("place"))
+        "box", "bytes", _at_dimension().alias("place"))
     found = boxes.select("box", "goal", F.lit(0).cast("long").alias("cut"))
     left = RANK_BITS + TIE_BITS
     while left > 0:
@@ -97,30 +97,69 @@ def _medians(points: DataFrame, boxes: DataFrame) -> DataFrame:
                         .alias("cut"))
 
 
+def _at_dimension() -> Column:
+    """The coordinate of a cell in its box's ``dimension``."""
+    return F.element_at(F.array(*(F.col(f"d{d}") for d in range(DIMENSIONS))), F.col("dimension") + 1)
+
+
+def _widest(extent: list[Column]) -> Column:
+    return (F.array_position(F.array(*extent), F.greatest(*extent)) - 1).cast("int")
+
+
+def _halve(cells: DataFrame, right: Column) -> DataFrame:
+    """Move the cells of the boxes' ``right`` sides to boxes of their own."""
+    low = F.floor(F.col("shards") / 2).cast("int")
+    return cells.select(
+        "cell", "bytes", *(f"d{d}" for d in range(DIMENSIONS)),
+        F.when(right, F.col("box") + low).otherwise(F.col("box")).alias("box"),
+        F.when(F.col("shards") == 1, 1).when(right, F.col("shards") - low).otherwise(low)
+        .alias("shards"))
+
+
+def _cut_large_boxes(cells: DataFrame) -> DataFrame:
+    """Cut each box in two, without bringing the cells of a box together."""
+    extent = [F.max(f"d{d}") - F.min(f"d{d}") for d in range(DIMENSIONS)]
+    boxes = materialise(
+        cells.filter("shards > 1").groupBy("box", "shards")
+        .agg(F.sum("bytes").alias("bytes"), _widest(extent).alias("dimension"))
+        .select("box", "dimension",
+                (F.col("bytes") * F.floor(F.col("shards") / 2) / F.col("shards")).alias("goal")))
+    cuts = boxes.join(_medians(cells, boxes), "box").select("box", "dimension", "cut")
+    joined = cells.join(small_side(materialise(cuts)), "box", "left")
+    return materialise(_halve(joined, _at_dimension() > F.col("cut")))
+
+
+def _cut_boxes(cells: DataFrame) -> DataFrame:
+    """Cut each box in two where :func:`_cut_large_boxes` does, by sums over its sorted cells."""
+    box = Window.partitionBy("box")
+    extent = [F.max(f"d{d}").over(box) - F.min(f"d{d}").over(box) for d in range(DIMENSIONS)]
+    goal = F.sum("bytes").over(box) * F.floor(F.col("shards") / 2) / F.col("shards")
+    cells = cells.withColumns({"dimension": _widest(extent), "goal": goal})
+    place = box.orderBy("place")
+    below = place.rangeBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("place", _at_dimension()).withColumns({
+        "upto": F.sum("bytes").over(place),
+        "before": F.coalesce(F.sum("bytes").over(below), F.lit(0))})
+    # The cells at the cut go to the side where they leave the smaller error.
+    nearer = (F.col("goal") - F.col("before")) * 2 < F.col("upto") - F.col("before")
+    right = (F.col("before") > F.col("goal")) | ((F.col("upto") > F.col("goal")) & nearer)
+    return _halve(cells, (F.col("shards") > 1) & right)
+
+
 def _place_cells(cells: DataFrame, shards: int) -> DataFrame:
     """Cut the box of all cells in two, level by level, until each box is one shard.
-    Returns ``cell`` and ``shard``."""
+    Returns ``cell`` and ``shard``.
+
+    Boxes of up to ``SORTED_CELLS`` cells are cut in one Spark job for all levels, so that the
+    driver does not plan and remember several jobs for each doubling of the shards."""
     cells = materialise(cells.withColumns({"box": F.lit(0), "shards": F.lit(shards)}))
-    for _ in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
-        width = [F.max(f"d{d}") - F.min(f"d{d}") for d in range(DIMENSIONS)]
-        widest = F.array_position(F.array(*width), F.greatest(*width)) - 1
-        boxes = materialise(
-            cells.filter("shards > 1").groupBy("box", "shards")
-            .agg(F.sum("bytes").alias("bytes"), widest.cast("int").alias("dimension"))
-            .select("box", "dimension",
-                    (F.col("bytes") * F.floor(F.col("shards") / 2) / F.col("shards"))
-                    .alias("goal")))
-        cuts = boxes.join(_medians(cells, boxes), "box").select("box", "dimension", "cut")
-        place = F.element_at(F.array(*(F.col(f"d{d}") for d in range(DIMENSIONS))),
-                             F.col("dimension") + 1)
-        right = place > F.col("cut")
-        low = F.floor(F.col("shards") / 2).cast("int")
-        cells = materialise(cells.join(small_side(materialise(cuts)), "box", "left").select(
-            "cell", "bytes", *(f"d{d}" for d in range(DIMENSIONS)),
-            F.when(right, F.col("box") + low).otherwise(F.col("box")).alias("box"),
-            F.when(F.col("cut").isNull(), F.col("shards"))
-            .when(right, F.col("shards") - low).otherwise(low).alias("shards")))
-    return cells.select("cell", F.col("box").alias("shard"))
+    levels = math.ceil(math.log2(shards)) if shards > 1 else 0
+    while levels and (cells.filter("shards > 1").groupBy("box").count()
+                      .agg(F.max("count")).first()[0] or 0) > SORTED_CELLS:
+        cells, levels = _cut_large_boxes(cells), levels - 1
+    for _ in range(levels):
+        cells = _cut_boxes(cells)
+    return materialise(cells.select("cell", F.col("box").alias("shard")))
 
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:

@@ -57,3 +57,24 @@ def test_more_text_gives_more_shards(spark, monkeypatch):
             size[r.shard] += len(r.text) + 1
         assert sorted(size) == list(range(-(-count * 301 // 10_000)))
         assert max(size.values()) <= 10_000 + 4 * 301
+
+
+def test_jobs_do_not_grow_with_the_shards(spark):
+    rows = [(i, f"{i:05}" * 30, "en", f"s{i % 7}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    jobs = {}
+    for shards in (2, 64):
+        spark.sparkContext.setJobGroup(f"shards-{shards}", "")
+        assert kd_shards.documents_in_shards(docs, shards).select("shard").distinct().count() == shards
+        jobs[shards] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"shards-{shards}"))
+    spark.sparkContext.setJobGroup("other", "")
+    assert 0 < jobs[64] <= jobs[2] + 12  # one more stage for each level
+
+
+def test_large_boxes_are_cut_at_the_same_places(spark, monkeypatch):
+    rows = [(i, words(i, 5 + i % 60), ["en", "de", None][i % 3], f"s{i % 7}") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    placed = lambda: {r.doc_id: r.shard for r in kd_shards.documents_in_shards(docs, 11).collect()}
+    sorted_in_tasks = placed()
+    monkeypatch.setattr(kd_shards, "SORTED_CELLS", 150)
+    assert placed() == sorted_in_tasks
