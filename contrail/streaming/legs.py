@@ -38,21 +38,40 @@ class LegStore:
         parts = [p for p in parts if p is not None]
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
+    def _store(self, legs: DataFrame, version: int) -> DataFrame:
+        self.batches.publish(self._by_date(legs), version=version)
+        return self.batches.read(version)
+
+    @staticmethod
+    def _partner_days(legs: DataFrame, gap: int):
+        """The condition that a flight leaves ``gap`` days before (1) or after (-1) one of ``legs``."""
+        # A batch has no more dates than the calendar.
+        days = [r[0] for r in legs.select("flight_date").distinct().collect()]
+        return lambda sign: F.date_add("flight_date", sign * gap).isin(days)
+
+    def schedule(self, legs: DataFrame, batch_id: int) -> DataFrame:
+        """Store the flights of a batch and return one journey per route and delay
+        (:func:`~contrail.operators.journeys.route_schedule`) of those that they complete."""
+        version = batch_id + 1
+        new = self._store(legs, version)
+        met = new.withColumn(jr.FRESH, F.lit(True))
+        if version > 1:
+            on = self._partner_days(new, self.rules.gap_days)
+            met = met.unionByName(self._earlier(version).where(on(1) | on(-1))
+                                  .withColumn(jr.FRESH, F.lit(False)))
+        return jr.route_schedule_from_legs(met, self.rules)
+
     def journeys(self, legs: DataFrame, batch_id: int) -> DataFrame:
         """Store the flights of a batch and return the scored journeys that they complete."""
         version, rules = batch_id + 1, self.rules
-        self.batches.publish(self._by_date(legs), version=version)
-        new = self.batches.read(version)
+        new = self._store(legs, version)
         first, second = jr.first_legs(new, rules), jr.second_legs(new, rules)
         keys = ["hub", "date2"]
         pairs = first.join(second, keys).select(*jr.CONNECTION_COLUMNS)
         if version > 1:
-            earlier, day = self._earlier(version), F.col("flight_date")
-            # A batch has no more dates than the calendar.
-            days = [r[0] for r in new.select("flight_date").distinct().collect()]
-            on = lambda gap: F.date_add(day, gap).isin(days)
-            before = jr.first_legs(earlier.where(on(rules.gap_days)), rules)
-            after = jr.second_legs(earlier.where(on(-rules.gap_days)), rules)
+            earlier, on = self._earlier(version), self._partner_days(new, rules.gap_days)
+            before = jr.first_legs(earlier.where(on(1)), rules)
+            after = jr.second_legs(earlier.where(on(-1)), rules)
             for one, other in ((first, after), (before, second)):
                 pairs = pairs.unionByName(one.join(other, keys).select(*jr.CONNECTION_COLUMNS))
         return jr.score(pairs, rules)

@@ -30,6 +30,9 @@ def test_stored_legs_find_each_journey_once(spark, sf01, scratch_dir):
     # A batch that is delivered again gives the same journeys.
     last = spark_rows(store.journeys(part, batch))
     assert_same_rows(last, found[len(found) - len(last):])
+    # Reduced before they are returned, they give the same schedule.
+    assert_same_rows(spark_rows(store.schedule(part, batch)), spark_rows(jr.route_schedule(
+        store.journeys(part, batch))))
 
 
 def test_resized_state_matches_reference_sql(spark, sf01, duck_sf01):
