@@ -6,6 +6,8 @@ sorted by date, and a batch reads only the dates on which its own flights find p
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,10 @@ class LegStore:
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def _store(self, legs: DataFrame, version: int) -> DataFrame:
+        # Sorting by range reads its input twice, and the lines are costly to parse.
+        legs = legs.persist()
         self.batches.publish(self._by_date(legs), version=version)
+        legs.unpersist()
         return self.batches.read(version)
 
     @staticmethod
@@ -62,16 +67,19 @@ class LegStore:
         return jr.route_schedule_from_legs(met, self.rules)
 
     def journeys(self, legs: DataFrame, batch_id: int) -> DataFrame:
-        """Store the flights of a batch and return the scored journeys that they complete."""
+        """Store the flights of a batch and return the scored journeys that they complete.
+
+        The number of tasks follows the journeys, which outnumber the flights by far."""
         version, rules = batch_id + 1, self.rules
-        new = self._store(legs, version)
-        first, second = jr.first_legs(new, rules), jr.second_legs(new, rules)
-        keys = ["hub", "date2"]
-        pairs = first.join(second, keys).select(*jr.CONNECTION_COLUMNS)
+        new = met = self._store(legs, version)
+        sides = [(new, new)]
         if version > 1:
             earlier, on = self._earlier(version), self._partner_days(new, rules.gap_days)
-            before = jr.first_legs(earlier.where(on(1)), rules)
-            after = jr.second_legs(earlier.where(on(-1)), rules)
-            for one, other in ((first, after), (before, second)):
-                pairs = pairs.unionByName(one.join(other, keys).select(*jr.CONNECTION_COLUMNS))
-        return jr.score(pairs, rules)
+            before, after = earlier.where(on(1)), earlier.where(on(-1))
+            sides += [(new, after), (before, new)]
+            met = new.unionByName(earlier.where(on(1) | on(-1)))
+        keys, tasks = ["hub", "date2"], jr.pairing_tasks(met, rules, jr.WRITTEN_JOURNEYS)
+        pairs = [jr.first_legs(a, rules).repartition(tasks, *keys)
+                 .join(jr.second_legs(b, rules).repartition(tasks, *keys), keys)
+                 .select(*jr.CONNECTION_COLUMNS) for a, b in sides]
+        return jr.score(reduce(DataFrame.unionByName, pairs), rules)

@@ -35,6 +35,22 @@ def test_stored_legs_find_each_journey_once(spark, sf01, scratch_dir):
         store.journeys(part, batch))))
 
 
+def test_flights_are_parsed_once_and_paired_on_every_core(spark, sf01, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jr, "SMALL_CELL", 1)
+    legs = journeys.legs(spark, sf01).limit(4000)
+    rows, read = legs.collect(), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    part = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), legs.schema)
+    found = LegStore(spark, scratch_dir).journeys(part, 0)
+    assert read.value == len(rows)
+    assert found.count() > 16
+    assert found.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+
+
 def test_resized_state_matches_reference_sql(spark, sf01, duck_sf01):
     assert_same_rows(spark_rows(stream_jobs.resize_stream_state_job(spark, sf01, 2)),
                      duck_rows(duck_sf01, weblogs_sql.REQUESTS_BY_IP))
