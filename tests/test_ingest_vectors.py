@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from contrail.functions import parsing, patterns
 from contrail.operators import ingest as ing
 
 
@@ -137,3 +139,19 @@ def test_law_headers_accepted_rejected(spark):
     counts = ing.validation_counts(df.union(df.limit(1)), ing.ONTIME, "f").collect()[0]
     assert counts.headers + counts.accepted + counts.rejected == counts.rows == 6
     assert counts.repeated == 1
+
+
+def test_both_readings_of_a_line_give_the_same_groups(spark):
+    # Made-up lines, most with stray quotes, spaces, line breaks or text after the last field.
+    start, end = '2021,3,14,7,"Q Q","KIX","OSL",', '"0936",8.00,"1052",0.50,0.00,1.00'
+    lines = [start + end, start + end + ' 7,x', start + end + '\nmore', start + end + ',"A","B",' + end,
+             start.replace("Q Q", 'Q"Q') + end, start.replace("Q Q", "Q Q") + end,
+             start.replace("KIX", 'K","IX') + end, start.replace("KIX", "K IX") + end, start + '"09"', ""]
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    n = 13
+    greedy = F.regexp_replace("value", patterns.SCHEDULE + r"[\s\S]*",
+                              "".join(f"{parsing.SEPARATOR}${i}" for i in range(1, n + 1)))
+    both = df.select(parsing.joined_groups(F.col("value"), patterns.SCHEDULE, n), greedy).collect()
+    assert [r[0] for r in both] == [r[1] for r in both]
+    plain = df.where(F.col("value").rlike(parsing.plain_reading(patterns.SCHEDULE)))
+    assert plain.count() == 3
