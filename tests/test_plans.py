@@ -3,11 +3,16 @@ operators, pruned scans and pushed filters."""
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
+from contrail.operators import journeys as jr
 from contrail.plans import flights as fq
 from contrail.plans import journeys as jq
 from contrail.plans import serving as sq
 from contrail.plans import weblogs as wq
 from contrail.plans import words as tq
+from tests.compare import assert_same_rows, spark_rows
 
 
 def plan(df) -> str:
@@ -56,3 +61,21 @@ def test_word_count_pre_aggregates(spark, sf01):
     p = plan(tq.word_counts(spark, sf01))
     assert p.count("HashAggregate") >= 2
     assert_spark_only(p)
+
+
+def test_schedule_legs_travel_as_numbers(spark, sf01):
+    plan = jr.route_schedule_from_legs(jq.legs(spark, sf01))._jdf.queryExecution().optimizedPlan()
+    packed = re.findall(r"collect_list\((\w+)", plan.toString())
+    assert packed and all(name in ("leg1", "leg2") for name in packed)
+
+
+def test_packed_legs_keep_unknown_delays_and_equal_labels(spark, sf01):
+    # Made-up flights: A-B to C and A to B-C share a label, and one delay is unknown.
+    day = lambda d: dt.date(2021, 3, d)
+    rows = [(1, day(1), "QQ", "A-B", "H", 600, 0, 700, 5), (2, day(1), "PP", "A", "H", 610, 0, 700, 5),
+            (3, day(1), "QQ", "A", "H", 620, 0, 700, None), (4, day(3), "RR", "H", "C", 800, 0, 900, 7),
+            (5, day(3), "SS", "H", "B-C", 810, 0, 900, 7), (6, day(3), "SS", "H", "C", 820, 0, 900, -9)]
+    legs = spark.createDataFrame(rows, jq.legs(spark, sf01).schema)
+    expected = spark_rows(jr.route_schedule(jr.scored_journeys(legs)))
+    assert len(expected) > 3
+    assert_same_rows(spark_rows(jr.route_schedule_from_legs(legs)), expected)
