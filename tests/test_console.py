@@ -47,3 +47,15 @@ def test_any_job_shows_its_rows_and_line_counts(spark, scratch_dir):
     stream_jobs.origin_carrier_board_job(spark, scratch_dir, job)
     assert "origin_airline\nKIX, QQ, 3.0" in shown
     assert any(text.endswith("2 accepted, 1 rejected") for text in shown)
+
+
+def test_batches_of_a_short_query_are_counted_once(spark, scratch_dir, monkeypatch):
+    # As if the query had ended before the listener was added.
+    monkeypatch.setattr(type(spark.streams), "addListener", lambda *_: None)
+    monkeypatch.setattr(type(spark.streams), "removeListener", lambda *_: None)
+    line = '2021,3,14,2021-03-14,"QQ","KIX","OSL",4,5.00'
+    write_feed(spark, scratch_dir, "flight_feed", [line, "junk"])
+    shown = []
+    job = streams.Job(folder=f"{scratch_dir}/job", show=shown.append)
+    stream_jobs.origin_carrier_board_job(spark, scratch_dir, job)
+    assert len([text for text in shown if text.endswith("1 accepted, 1 rejected")]) == 1
